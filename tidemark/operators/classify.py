@@ -14,20 +14,13 @@ def _hundredths(x: Column) -> Column:
     return (x / F.lit(100.0)).cast("double")
 
 
-def text_class(text: Column, classes=rules.TEXT_CLASSES) -> tuple[Column, Column]:
-    """(class, confidence) of free text from prioritized keyword lists.
-
-    ``hits`` counts distinct keywords found as substrings of the lower-cased
-    text; the first class with a hit wins.  Confidence is
-    ``min(base + 0.05 (hits - 1), 0.95)``, computed in whole hundredths.
-    """
-    lowered = F.lower(text)
+def _class_from_hits(text: Column, hits: list[Column], classes=rules.TEXT_CLASSES
+                     ) -> tuple[Column, Column]:
     kind = None
     conf = None
-    for name, base, keywords in classes:
-        hits = count_contained(lowered, keywords)
-        c = F.least(F.lit(base) + F.lit(rules.TEXT_STEP) * (hits - 1), F.lit(rules.TEXT_CAP))
-        cond = hits > 0
+    for (name, base, _), h in zip(classes, hits):
+        c = F.least(F.lit(base) + F.lit(rules.TEXT_STEP) * (h - 1), F.lit(rules.TEXT_CAP))
+        cond = h > 0
         kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
         conf = F.when(cond, c) if conf is None else conf.when(cond, c)
     empty = text.isNull() | (text == "")
@@ -40,12 +33,34 @@ def text_class(text: Column, classes=rules.TEXT_CLASSES) -> tuple[Column, Column
     return kind, _hundredths(conf)
 
 
+def text_class(text: Column, classes=rules.TEXT_CLASSES) -> tuple[Column, Column]:
+    """(class, confidence) of free text from prioritized keyword lists.
+
+    ``hits`` counts distinct keywords found as substrings of the lower-cased
+    text; the first class with a hit wins.  Confidence is
+    ``min(base + 0.05 (hits - 1), 0.95)``, computed in whole hundredths.
+    """
+    lowered = F.lower(text)
+    return _class_from_hits(text, [count_contained(lowered, kw) for _, _, kw in classes], classes)
+
+
+def with_text_class(df: DataFrame, text_col: str, classes=rules.TEXT_CLASSES) -> DataFrame:
+    """Adds ``event_type`` and ``confidence`` of the text in ``text_col``.
+
+    The lower-cased text and each class's hit count are projected as their
+    own columns first, so every expression stays small enough for generated
+    code.
+    """
+    staged = df.withColumn("_lc", F.lower(F.col(text_col)))
+    hit_cols = {f"_hits_{name}": count_contained(F.col("_lc"), kw) for name, _, kw in classes}
+    staged = staged.withColumns(hit_cols)
+    kind, conf = _class_from_hits(F.col(text_col), [F.col(c) for c in hit_cols], classes)
+    return staged.withColumns({"event_type": kind, "confidence": conf}).drop("_lc", *hit_cols)
+
+
 def classify_text(df: DataFrame, col: str) -> DataFrame:
     """Adds ``event_type`` and ``confidence`` from the text in ``col``."""
-    lowered = F.lower(F.col(col))
-    staged = df.withColumn("_text_lc", lowered)
-    kind, conf = text_class(F.col("_text_lc"))
-    return staged.withColumns({"event_type": kind, "confidence": conf}).drop("_text_lc")
+    return with_text_class(df, col)
 
 
 def cameo_class(code: Column) -> tuple[Column, Column]:

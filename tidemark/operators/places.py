@@ -206,35 +206,65 @@ _JS_SPACE = r"[\t\n\x0B\f\r \xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F
 
 def browser_regex(pattern: str, ignore_case: bool = True) -> str:
     """A browser-style pattern as a Java pattern: ASCII word boundaries and
-    browser white space."""
-    out = pattern.replace(r"\b", _ASCII_BOUNDARY).replace(r"\s", _JS_SPACE)
+    browser white space.  A leading boundary before a word character only
+    needs the look-behind half."""
+    body = pattern
+    lead = ""
+    if body.startswith(r"\b("):
+        lead = rf"(?<!{_ASCII_WORD})"
+        body = body[2:]
+    out = lead + body.replace(r"\b", _ASCII_BOUNDARY).replace(r"\s", _JS_SPACE)
     return ("(?i)" if ignore_case else "") + out
 
 
-def infer_point(lat: Column, lon: Column, title: Column, raw_text: Column, country: Column,
-                patterns=rules.TEXT_PLACE_PATTERNS,
-                centres=rules.COUNTRY_CENTRES) -> tuple[Column, Column, Column]:
-    """(lat, lon, via) for the dashboard: existing, first text pattern, or
-    country centre."""
-    hay = F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(raw_text, F.lit("")))
-    p_lat = None
-    p_lon = None
-    for pat, (plon, plat) in patterns:
-        cond = hay.rlike(browser_regex(pat))
-        p_lat = F.when(cond, F.lit(plat)) if p_lat is None else p_lat.when(cond, F.lit(plat))
-        p_lon = F.when(cond, F.lit(plon)) if p_lon is None else p_lon.when(cond, F.lit(plon))
-    cc = F.upper(F.coalesce(country, F.lit("")))
+def _first_pattern(hay: Column, patterns, offset: int) -> Column:
+    first = None
+    for idx, (pat, _) in enumerate(patterns):
+        cond = hay.rlike(browser_regex(pat, ignore_case=False))
+        val = F.lit(offset + idx)
+        first = F.when(cond, val) if first is None else first.when(cond, val)
+    return first
+
+
+def infer_geo(df: DataFrame, patterns=rules.TEXT_PLACE_PATTERNS,
+              centres=rules.COUNTRY_CENTRES, group: int = 20) -> DataFrame:
+    """Adds ``lat``, ``lon`` and ``via`` for the dashboard map.
+
+    Existing coordinates are kept; else the first ordered text pattern that
+    matches title, space, text gives its point; else the country centre.
+    Patterns are only tried for rows without coordinates, after one combined
+    pattern has shown that some pattern matches; they are tried in groups,
+    each its own projection, so generated code stays small.
+    """
+    has = F.col("geo.lat").isNotNull() & F.col("geo.lon").isNotNull()
+    # The patterns are lower case, so matching them case-sensitively against
+    # the lower-cased text is a case-insensitive match, and cheaper.
+    hay = F.lower(F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "),
+                           F.coalesce(F.col("raw_text"), F.lit(""))))
+    any_pat = "|".join(f"(?:{browser_regex(p, False)})" for p, _ in patterns)
+    staged = df.withColumn("_hay", F.when(~has & hay.rlike(any_pat), hay))
+    parts = []
+    for g in range(0, len(patterns), group):
+        name = f"_pidx{g}"
+        staged = staged.withColumn(name, _first_pattern(F.col("_hay"), patterns[g:g + group], g))
+        parts.append(name)
+    points = F.array(*[F.array(F.lit(float(lo)), F.lit(float(la))) for _, (lo, la) in patterns])
+    staged = staged.withColumn("_ppt", F.get(points, F.coalesce(*[F.col(c) for c in parts])))
+    cc = F.upper(F.coalesce(F.col("geo.country_code"), F.lit("")))
     centre = F.create_map(
         *[x for code, (clon, clat) in sorted(centres.items())
           for x in (F.lit(code), F.array(F.lit(float(clon)), F.lit(float(clat))))]
     )
-    c_pt = F.try_element_at(centre, cc)
-    has = lat.isNotNull() & lon.isNotNull()
-    out_lat = F.when(has, lat).otherwise(F.coalesce(p_lat, F.get(c_pt, 1)))
-    out_lon = F.when(has, lon).otherwise(F.coalesce(p_lon, F.get(c_pt, 0)))
-    via = (
-        F.when(has, F.lit("existing"))
-        .when(p_lat.isNotNull(), F.lit("pattern"))
-        .when(c_pt.isNotNull(), F.lit("centre"))
+    staged = staged.withColumn("_cpt", F.when(~has, F.try_element_at(centre, cc)))
+    out = staged.withColumns(
+        {
+            "lat": F.when(has, F.col("geo.lat")).otherwise(
+                F.coalesce(F.get("_ppt", 1), F.get("_cpt", 1))).cast("double"),
+            "lon": F.when(has, F.col("geo.lon")).otherwise(
+                F.coalesce(F.get("_ppt", 0), F.get("_cpt", 0))).cast("double"),
+            "via": F.when(has, F.lit("existing"))
+            .when(F.col("_ppt").isNotNull(), F.lit("pattern"))
+            .when(F.col("_cpt").isNotNull(), F.lit("centre")),
+        }
     )
-    return out_lat.cast("double"), out_lon.cast("double"), via
+    return out.drop("_hay", "_ppt", "_cpt", *parts)

@@ -15,7 +15,7 @@ from tidemark.operators.classify import (
     enrichment_text,
     metadata_value,
     severity,
-    text_class,
+    with_text_class,
 )
 from tidemark.operators.dedup import ARRIVAL, dedupe_hash, first_per_key
 from tidemark.operators.gates import is_fresh, is_latin, latin_letters, latin_sample, non_latin_letters
@@ -84,8 +84,10 @@ def enrich(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     entities = F.when(F.col("_structured"), empty).otherwise(F.coalesce(F.col("entities"), empty))
     geo, _ = located_geo(F.col("geo"), F.col("entities"), F.col("best"))
-    t_kind, t_conf = text_class(F.lower(F.col("_text")))
-    t_kind = F.when(F.col("_text") == "", F.lit(rules.TEXT_DEFAULT[0])).otherwise(t_kind)
+    joined = with_text_class(joined, "_text").withColumnsRenamed(
+        {"event_type": "_t_kind", "confidence": "_t_conf"}
+    )
+    t_kind, t_conf = F.col("_t_kind"), F.col("_t_conf")
     c_kind, c_conf = cameo_class(metadata_value("event_code"))
     a_kind, a_conf = acled_class(metadata_value("event_type"))
     src = F.col("source")

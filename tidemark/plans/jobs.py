@@ -8,20 +8,31 @@ arguments with the defaults of the standard reports.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import parse_iso_instant
 from tidemark.operators import classify as C
+from tidemark.operators import dashboard as DB
+from tidemark.operators import latency as L
 from tidemark.operators import dedup as D
 from tidemark.operators import gates as G
 from tidemark.operators import places as P
 from tidemark.operators import store as S
+from tidemark.plans import backfill as BF
 from tidemark.plans import consumer as K
+from tidemark.plans import producers as PR
 from tidemark.schemas import ENVELOPE_KEY
-from tidemark.session import ensure_utc, table_path
+from tidemark.session import ensure_utc, scratch_dir, table_path
+from tidemark.sources import conflict as CF
+from tidemark.sources import exports as EX
+from tidemark.sources import feeds as FD
 from tidemark.sources import places as GZ
+from tidemark.sources import posts as PS
 from tidemark.sources import raw as R
+from tidemark.sources import wiki as WK
 
 AS_OF = "2026-12-31T00:00:00Z"
 
@@ -232,3 +243,221 @@ def bucket_events_job(spark: SparkSession, base: str, region: str = "europe",
 
 def newest_per_bucket_job(spark: SparkSession, base: str, n: int = 76) -> DataFrame:
     return S.newest_per_bucket(event_rows(spark, base), n)
+
+
+# -- live working set ------------------------------------------------------
+
+def live_events(spark: SparkSession, base: str) -> DataFrame:
+    return R.read_live_events(_table(spark, base, "enriched_messages"))
+
+
+def working_set(spark: SparkSession, base: str) -> DataFrame:
+    return DB.merge_live_history(live_events(spark, base), event_rows(spark, base))
+
+
+def dedup_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    return D.dedup_ids(live_events(spark, base)).select("event_id", "kafka_partition", "kafka_offset")
+
+
+def merge_live_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return working_set(spark, base).select(*DB.WORKING_SET)
+
+
+def filter_facets_job(spark: SparkSession, base: str, types=("conflict", "terrorism"),
+                      sources=("gdelt", "rss")) -> DataFrame:
+    return DB.filter_facets(working_set(spark, base), set(types), set(sources)).select("event_id")
+
+
+def search_location_job(spark: SparkSession, base: str, q: str = " VELNA ") -> DataFrame:
+    return DB.search_location(working_set(spark, base), q).select("event_id")
+
+
+def feed_top_job(spark: SparkSession, base: str, q: str = "velna", order: str = "newest",
+                 n: int = 200) -> DataFrame:
+    found = DB.search_location(working_set(spark, base), q)
+    return DB.feed_top(found, order, n).select("event_id", F.col("rank").cast("int"))
+
+
+def live_tail_job(spark: SparkSession, base: str, n: int = 5000) -> DataFrame:
+    return DB.live_tail(live_events(spark, base), n).select(
+        "kafka_partition", "kafka_offset", "event_id", F.col("pos").cast("int")
+    )
+
+
+def to_feed_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return DB.to_feed(working_set(spark, base), as_of)
+
+
+def classify_fallback_job(spark: SparkSession, base: str) -> DataFrame:
+    live = live_events(spark, base)
+    code = F.coalesce(C.metadata_value("event_code"), C.metadata_value("EventCode"))
+    kind = C.fallback_class(F.col("source"), F.col("event_type"), C.metadata_value("event_type"),
+                            code, F.col("title"), F.col("raw_text"))
+    return live.select("kafka_partition", "kafka_offset", kind.alias("event_type"))
+
+
+def source_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return DB.source_counts(working_set(spark, base))
+
+
+def feed_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    return DB.feed_stats(working_set(spark, base))
+
+
+def heat_grid_job(spark: SparkSession, base: str, cell_deg: float = 1.0) -> DataFrame:
+    return DB.heat_grid(working_set(spark, base), cell_deg)
+
+
+def link_consecutive_job(spark: SparkSession, base: str, n: int = 200) -> DataFrame:
+    return DB.link_consecutive(D.dedup_ids(live_events(spark, base)), n)
+
+
+def events_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
+    return DB.events_per_minute(D.dedup_ids(live_events(spark, base)))
+
+
+def infer_geo_job(spark: SparkSession, base: str) -> DataFrame:
+    return P.infer_geo(live_events(spark, base)).select(
+        "kafka_partition", "kafka_offset", "lat", "lon", "via"
+    )
+
+
+def live_frames_job(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
+    return DB.live_frames(live_events(spark, base), size)
+
+
+def cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    return DB.cap_rate(envelopes(spark, base)).select(*ENVELOPE_KEY, "source", "window_start")
+
+
+def distinct_stories_approx_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    flagged = K.flag_envelopes(envelopes(spark, base), as_of)
+    checked = flagged.filter(F.col("_fresh") & F.col("_latin"))
+    return checked.groupBy("source", F.to_date("ingest_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.approx_count_distinct("dedupe_hash", 0.01).alias("stories"),
+    )
+
+
+# -- places upkeep ---------------------------------------------------------
+
+def merge_learned_places_job(spark: SparkSession, base: str) -> DataFrame:
+    return P.merge_learned_places(GZ.learned_layer(_table(spark, base, "places")),
+                                  _table(spark, base, "place_lookups"))
+
+
+def unresolved_places_job(spark: SparkSession, base: str) -> DataFrame:
+    return P.unresolved_places(live_events(spark, base), gazetteer(spark, base),
+                               _table(spark, base, "place_lookups"))
+
+
+def geocode_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    return P.geocode_coverage(live_events(spark, base), gazetteer(spark, base))
+
+
+# -- latency probes --------------------------------------------------------
+
+def reconcile_delivery_job(spark: SparkSession, base: str) -> DataFrame:
+    return L.reconcile_delivery(_table(spark, base, "probe_log"))
+
+
+def latency_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return L.latency_summary(reconcile_delivery_job(spark, base))
+
+
+def latency_percentiles_approx_job(spark: SparkSession, base: str) -> DataFrame:
+    return L.latency_percentiles_approx(reconcile_delivery_job(spark, base))
+
+
+# -- sources and producers -------------------------------------------------
+
+BACKFILL_START = datetime(2026, 10, 1, 0, 0, tzinfo=timezone.utc)
+BACKFILL_END = datetime(2026, 12, 31, 23, 45, tzinfo=timezone.utc)
+
+
+def _instant(as_of: str) -> datetime:
+    return datetime.fromisoformat(as_of.replace("Z", "+00:00")).astimezone(timezone.utc)
+
+
+def scan_export_archives_job(spark: SparkSession, base: str) -> DataFrame:
+    return EX.scan_export_archives(_table(spark, base, "export_files"))
+
+
+def select_new_exports_job(spark: SparkSession, base: str) -> DataFrame:
+    return EX.select_new_exports(_table(spark, base, "export_manifests"))
+
+
+def scan_conflict_pages_job(spark: SparkSession, base: str) -> DataFrame:
+    return CF.scan_conflict_pages(_table(spark, base, "conflict_pages"))
+
+
+def scan_feed_entries_job(spark: SparkSession, base: str) -> DataFrame:
+    return FD.scan_feed_entries(_table(spark, base, "feed_documents"))
+
+
+def scan_post_commits_job(spark: SparkSession, base: str) -> DataFrame:
+    return PS.scan_post_commits(_table(spark, base, "post_commits"))
+
+
+def scan_change_log_job(spark: SparkSession, base: str) -> DataFrame:
+    return WK.scan_change_log(_table(spark, base, "wiki_changes"))
+
+
+def ingest_coded_exports_job(spark: SparkSession, base: str) -> DataFrame:
+    return PR.ingest_coded_exports(_table(spark, base, "export_manifests"),
+                                   _table(spark, base, "export_files"))
+
+
+def ingest_conflict_pages_job(spark: SparkSession, base: str, as_of: str = AS_OF,
+                              previous_mark: str | None = None) -> DataFrame:
+    return PR.ingest_conflict_pages(_table(spark, base, "conflict_pages"), _instant(as_of),
+                                    previous_mark)
+
+
+def conflict_high_water_mark_job(spark: SparkSession, base: str, as_of: str = AS_OF,
+                                 previous_mark: str | None = None) -> DataFrame:
+    return PR.conflict_high_water_mark(_table(spark, base, "conflict_pages"), _instant(as_of),
+                                       previous_mark)
+
+
+def ingest_feeds_job(spark: SparkSession, base: str) -> DataFrame:
+    return PR.ingest_feeds(_table(spark, base, "feed_documents"))
+
+
+def ingest_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    return PR.ingest_posts(_table(spark, base, "post_commits"))
+
+
+def ingest_wiki_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    return PR.ingest_wiki_changes(_table(spark, base, "wiki_changes"))
+
+
+def backfill_exports_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
+                         end: datetime = BACKFILL_END) -> DataFrame:
+    return BF.backfill_exports(spark, _table(spark, base, "export_files"), start, end)
+
+
+def backfill_summary_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
+                         end: datetime = BACKFILL_END) -> DataFrame:
+    return BF.backfill_summary(spark, _table(spark, base, "export_files"), start, end)
+
+
+def resume_backfill_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
+                        end: datetime = BACKFILL_END, stop_after_batches: int = 3) -> DataFrame:
+    """Runs a backfill that stops after some batches, restarts it with the
+    same arguments, and returns the finished result."""
+    files = _table(spark, base, "export_files")
+    runner = BF.ResumableBackfill(spark, scratch_dir(spark, "backfill"))
+    runner.run(files, start, end, stop_after_batches=stop_after_batches)
+    runner.run(files, start, end)
+    return runner.result()
+
+
+def upsert_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Merges this run's stored rows into the event table (history kept
+    read-only, new versions appended to a run folder) and returns the
+    table as read latest-wins."""
+    table = S.EventTable(spark, scratch_dir(spark, "event-table"),
+                         history=[table_path(base, "event_store")])
+    S.upsert_events(table, to_stored_job(spark, base, as_of))
+    return table.latest().drop("write_version")

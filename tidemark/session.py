@@ -39,3 +39,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of one named Parquet table inside a table folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the Python functions of a module to workers by value.
+
+    Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` then run
+    on executors that do not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
