@@ -140,10 +140,16 @@ def consumer_funnel(envelopes: DataFrame, as_of: str | datetime) -> DataFrame:
     )
 
 
-def publish_enriched(enriched: DataFrame, topic: str = "enriched.events") -> DataFrame:
-    """One message per enriched row: the whole record as JSON, nulls kept."""
+def publish_enriched(enriched: DataFrame, topic: str = "enriched.events",
+                     keep: list[str] | None = None) -> DataFrame:
+    """One message per enriched row: the whole record as JSON, nulls kept.
+
+    ``keep`` names extra columns to carry next to the message.
+    """
     value = F.to_json(
         F.struct(*ENVELOPE_FIELDS, "event_type", "confidence", "severity", "entities", "dedupe_hash"),
         {"ignoreNullFields": "false"},
     )
-    return enriched.select(F.lit(topic).alias("topic"), "event_id", value.alias("value"))
+    return enriched.select(
+        F.lit(topic).alias("topic"), "event_id", value.alias("value"), *(keep or [])
+    )

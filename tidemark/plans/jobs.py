@@ -25,7 +25,7 @@ from tidemark.plans import backfill as BF
 from tidemark.plans import consumer as K
 from tidemark.plans import producers as PR
 from tidemark.schemas import ENVELOPE_KEY
-from tidemark.session import ensure_utc, scratch_dir, table_path
+from tidemark.session import ensure_utc, scratch_dir, stream_source_path, table_path
 from tidemark.sources import conflict as CF
 from tidemark.sources import exports as EX
 from tidemark.sources import feeds as FD
@@ -33,6 +33,8 @@ from tidemark.sources import places as GZ
 from tidemark.sources import posts as PS
 from tidemark.sources import raw as R
 from tidemark.sources import wiki as WK
+from tidemark.streaming import consumer as SC
+from tidemark.streaming import live as SL
 
 AS_OF = "2026-12-31T00:00:00Z"
 
@@ -461,3 +463,66 @@ def upsert_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> Dat
                          history=[table_path(base, "event_store")])
     S.upsert_events(table, to_stored_job(spark, base, as_of))
     return table.latest().drop("write_version")
+
+
+# -- streaming -------------------------------------------------------------
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Runs the streaming consumer over the raw topic dump until drained and
+    returns one row per surviving story hash."""
+    root = scratch_dir(spark, "stream-events")
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
+    _run(SC.start_consumer(spark, msgs, gazetteer(spark, base), as_of, f"{root}/table",
+                           f"{root}/enriched", f"{root}/checkpoint"))
+    feed = spark.read.parquet(f"{root}/enriched")
+    return feed.select("dedupe_hash", "source", "event_id", "event_type", "severity")
+
+
+def stream_dedup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming content dedup (no gates) drained into a table."""
+    root = scratch_dir(spark, "stream-dedup")
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
+    SC.use_rocksdb_state(spark)
+    deduped = SC.stream_dedup(SC.stream_envelopes(msgs))
+    q = (deduped.select("dedupe_hash", "source", "event_id").writeStream.format("parquet")
+         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
+         .trigger(availableNow=True).start())
+    _run(q)
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_source_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_dir(spark, "stream-source-counts")
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
+    _run(SL.start_source_counts(spark, msgs, f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_dir(spark, "stream-cap-rate")
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
+    SC.use_rocksdb_state(spark)
+    capped = SL.stream_cap_rate(SC.stream_envelopes(msgs))
+    q = (capped.writeStream.format("parquet").option("path", f"{root}/out")
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    _run(q)
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_feed_dedup_job(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_dir(spark, "stream-feed-dedup")
+    docs = SL.read_feed_stream(spark, stream_source_path(base, "feed_documents"))
+    SC.use_rocksdb_state(spark)
+    out = SL.stream_feed_dedup(docs).select(
+        "event_id", "source_url", F.col("metadata")["feed_name"].alias("feed_name"), "ingest_ts"
+    )
+    q = (out.writeStream.format("parquet").option("path", f"{root}/out")
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    _run(q)
+    return spark.read.parquet(f"{root}/out")

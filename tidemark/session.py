@@ -41,6 +41,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_source_path(base_dir: str, name: str) -> str:
+    """A pattern the streaming file source can watch for a named table.
+
+    The table may be a single landed file or a folder of files; the pattern
+    names it exactly, and new files landed under the folder are picked up.
+    """
+    path = os.path.join(base_dir, f"{name}[.]parquet")
+    if os.path.isdir(os.path.join(base_dir, f"{name}.parquet")):
+        path = os.path.join(base_dir, f"{name}.parquet")
+    return path
+
+
 def ship_by_value(module_name: str) -> None:
     """Send the Python functions of a module to workers by value.
 
