@@ -2,8 +2,8 @@
 
 They are independent restatements used to test the Spark jobs on the
 bundled tables (registered as views under their table names).  A file may
-use ``{envelopes}``, the shared common-table expressions that type the raw
-topic dump.
+use ``{envelopes}`` or ``{live}``, shared common-table expressions that
+type the raw topic dump or the enriched topic and its working set.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ def _text(name: str) -> str:
 def statement(name: str) -> str:
     """The statement for one query, with shared parts filled in."""
     body = _text(name)
-    if "{envelopes}" in body:
-        body = body.replace("{envelopes}", _text("_envelopes").split("\n", 2)[2].strip())
+    for part in ("envelopes", "live"):
+        if "{" + part + "}" in body:
+            shared = _text("_" + part).split("\n", 2)[2].strip()
+            body = body.replace("{" + part + "}", shared)
     return body
 
 
