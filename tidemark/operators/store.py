@@ -110,7 +110,7 @@ class EventTable:
 
     def writes(self) -> DataFrame | None:
         frames = [self.spark.read.parquet(p) for p in self.history]
-        if self._exists(self.path):
+        if self._exists(f"{self.path.rstrip('/')}/_SUCCESS"):
             frames.append(self.spark.read.parquet(self.path))
         if not frames:
             return None

@@ -132,7 +132,7 @@ class ResumableBackfill:
         return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath)
 
     def done_slots(self) -> DataFrame:
-        if self._exists(self.done_path):
+        if self._exists(f"{self.done_path}/_SUCCESS"):
             return self.spark.read.parquet(self.done_path)
         return self.spark.createDataFrame([], "stamp_text string")
 
@@ -168,7 +168,7 @@ class ResumableBackfill:
         return ran
 
     def result(self) -> DataFrame:
-        if not self._exists(self.lines_path):
+        if not self._exists(f"{self.lines_path}/_SUCCESS"):
             return self.spark.createDataFrame([], ", ".join(
                 ["region string", "time_bucket string", "event_time timestamp", "event_id string",
                  "source string", "event_type string", "title string", "raw_text string",
