@@ -16,44 +16,36 @@ _ISO = (
 _CANONICAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
 
 
-def _group(col: Column, i: int) -> Column:
-    return F.regexp_extract(col, _ISO, i)
-
-
 def parse_iso_instant(col: Column) -> Column:
     """ISO-8601 text to a timestamp; null when it is not a date or date-time.
 
     Accepts ``2026-04-03``, ``20260403T143000``, ``2026-04-03T14:30:00Z``,
     ``…+02:00``, fractions and basic offsets.  Anything else, an empty string
-    or null gives null.
+    or null gives null.  The common shape is cast directly; other shapes are
+    rewritten once into ``y|m|d|H|M|S|fraction|offset`` and rebuilt.
     """
     s = col
-    year, month, day = _group(s, 1), _group(s, 2), _group(s, 3)
-    hour = F.coalesce(F.nullif(_group(s, 4), F.lit("")), F.lit("00"))
-    minute = F.coalesce(F.nullif(_group(s, 5), F.lit("")), F.lit("00"))
-    second = F.coalesce(F.nullif(_group(s, 6), F.lit("")), F.lit("00"))
-    frac = _group(s, 7)
+    p = F.split(F.regexp_replace(s, _ISO, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1)
+
+    def part(i: int, default: str) -> Column:
+        return F.coalesce(F.nullif(F.get(p, i), F.lit("")), F.lit(default))
+
+    frac = F.get(p, 6)
     frac = F.when(frac == "", F.lit("")).otherwise(
         F.concat(F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0"))
     )
-    off = _group(s, 8)
-    off_digits = F.regexp_replace(off, ":", "")
+    off = F.regexp_replace(F.get(p, 7), ":", "")
     offset = (
         F.when((off == "") | (off == "Z"), F.lit("+00:00"))
-        .when(
-            F.length(off_digits) == 3,
-            F.concat(off_digits, F.lit(":00")),
-        )
-        .otherwise(
-            F.concat(F.substring(off_digits, 1, 3), F.lit(":"), F.substring(off_digits, 4, 2))
-        )
+        .when(F.length(off) == 3, F.concat(off, F.lit(":00")))
+        .otherwise(F.concat(F.substring(off, 1, 3), F.lit(":"), F.substring(off, 4, 2)))
     )
     text = F.concat(
-        year, F.lit("-"), month, F.lit("-"), day, F.lit("T"),
-        hour, F.lit(":"), minute, F.lit(":"), second, frac, offset,
+        F.get(p, 0), F.lit("-"), F.get(p, 1), F.lit("-"), F.get(p, 2), F.lit("T"),
+        part(3, "00"), F.lit(":"), part(4, "00"), F.lit(":"), part(5, "00"), frac, offset,
     )
-    slow = F.when(s.rlike(_ISO), (text).try_cast("timestamp"))
-    return F.when(s.rlike(_CANONICAL), (s).try_cast("timestamp")).otherwise(slow)
+    slow = F.when(s.rlike(_ISO), text.try_cast("timestamp"))
+    return F.when(s.rlike(_CANONICAL), s.try_cast("timestamp")).otherwise(slow)
 
 
 def hour_bucket(ts: Column) -> Column:

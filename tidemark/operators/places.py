@@ -129,14 +129,98 @@ def place_mentions(df: DataFrame, key: list[str], text_col: str, gazetteer: Data
     )
 
 
+# Gazetteers up to this many keys are matched inside each row against a
+# literal key set; larger ones go through the exploded join above.
+MAX_INLINE_KEYS = 50_000
+
+
+def _py_words(key: str) -> int:
+    import re
+
+    return max(1, len([w for w in re.split(r"[^\w]+|_", key) if w]))
+
+
+def _choose(mentions: Column) -> tuple[Column, Column]:
+    """(entities, best name) from matched mention structs (i, w, txt).
+
+    Longest first, then earliest: a mention is kept unless it overlaps one
+    already kept; kept mentions in text order; first spelling of each name
+    ignoring case; best is the longest entity, the earlier on ties.
+    """
+    ranked = F.sort_array(F.transform(mentions, lambda m: F.struct(
+        (-F.length(m["txt"])).alias("neg_len"), m["i"].alias("i"), m["w"].alias("w"),
+        m["txt"].alias("txt"))))
+    kept = F.aggregate(
+        ranked,
+        F.array().cast("array<struct<neg_len:int,i:int,w:int,txt:string>>"),
+        lambda acc, x: F.when(
+            F.exists(acc, lambda y: (y["i"] <= x["i"] + x["w"] - 1) & (x["i"] <= y["i"] + y["w"] - 1)),
+            acc,
+        ).otherwise(F.concat(acc, F.array(x))),
+    )
+    in_order = F.transform(F.sort_array(F.transform(
+        kept, lambda x: F.struct(x["i"].alias("i"), x["txt"].alias("txt")))), lambda x: x["txt"])
+    return in_order, in_order
+
+
+def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
+                        gazetteer: DataFrame) -> DataFrame:
+    """Adds ``entities`` and ``best`` (name, lat, lon, country_code) of the
+    place mentions in ``text_col``; rows without a mention get [] and null.
+
+    A gazetteer of at most ``MAX_INLINE_KEYS`` keys (checked) is matched in
+    each row: word spans are intersected with the literal key set, so no row
+    leaves its partition.  A larger one is matched with an exploded
+    broadcast-or-shuffle join and regrouped by ``key``.
+    """
+    keys = [r["key"] for r in gazetteer.select("key").limit(MAX_INLINE_KEYS + 1).collect()]
+    if len(keys) > MAX_INLINE_KEYS:
+        found = place_mentions(df.select(*key, text_col), key, text_col, gazetteer)
+        out = df.join(found, key, "left")
+        return out.withColumn(
+            "entities", F.coalesce(F.col("entities"), F.array().cast("array<string>"))
+        )
+    keys = sorted({k for k in keys if k})
+    k = max([_py_words(x) for x in keys] or [1])
+    text = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, MAX_TEXT_CHARS)
+    staged = df.withColumn("_cands", _candidates(text, k))
+    staged = staged.withColumn(
+        "_hits",
+        F.array_intersect(F.transform("_cands", lambda c: F.lower(c["txt"])),
+                          F.array(*[F.lit(x) for x in keys]) if keys else F.array().cast("array<string>")),
+    )
+    matched = F.filter("_cands", lambda c: F.array_contains(F.col("_hits"), F.lower(c["txt"])))
+    staged = staged.withColumn("_m", F.when(F.size("_hits") > 0, matched))
+    entities, _ = _choose(F.col("_m"))
+    staged = staged.withColumn(
+        "entities", F.coalesce(_first_spelling(entities), F.array().cast("array<string>"))
+    ).drop("_cands", "_hits", "_m")
+    best_name = F.get(F.sort_array(F.transform(
+        "entities", lambda x, idx: F.struct((-F.length(x)).alias("neg_len"), idx.alias("idx"),
+                                            x.alias("name")))), 0)["name"]
+    staged = staged.withColumn("_best_name", best_name).withColumn("_best_key", F.lower("_best_name"))
+    gaz = bounded(gazetteer.select(
+        F.col("key").alias("_gkey"), F.col("lat").alias("_glat"), F.col("lon").alias("_glon"),
+        F.col("country_code").alias("_gcc")))
+    joined = staged.join(gaz, staged["_best_key"] == gaz["_gkey"], "left")
+    best = F.when(F.col("_gkey").isNotNull(), F.struct(
+        F.col("_best_name").alias("name"), F.col("_glat").alias("lat"), F.col("_glon").alias("lon"),
+        F.col("_gcc").alias("country_code")))
+    return joined.withColumn("best", best).drop("_best_name", "_best_key", "_gkey", "_glat", "_glon", "_gcc")
+
+
+def _first_spelling(names: Column) -> Column:
+    """Keep the first of names equal ignoring case, in order."""
+    return F.filter(
+        names,
+        lambda x, idx: ~F.exists(F.slice(names, 1, idx), lambda y: F.lower(y) == F.lower(x)),
+    )
+
+
 def extract_places(df: DataFrame, key: list[str], text_col: str,
                    gazetteer: DataFrame) -> DataFrame:
     """Adds ``entities``: gazetteer names mentioned in the text, in text order."""
-    found = place_mentions(df, key, text_col, gazetteer).select(*key, "entities")
-    out = df.join(found, key, "left")
-    return out.withColumn(
-        "entities", F.coalesce(F.col("entities"), F.array().cast("array<string>"))
-    )
+    return with_place_mentions(df, key, text_col, gazetteer).drop("best")
 
 
 def geocode_names(df: DataFrame, name_col: str, gazetteer: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import rules
@@ -17,9 +17,9 @@ from tidemark.operators.classify import (
     severity,
     with_text_class,
 )
-from tidemark.operators.dedup import ARRIVAL, dedupe_hash, first_per_key
+from tidemark.operators.dedup import ARRIVAL, dedupe_hash
 from tidemark.operators.gates import is_fresh, is_latin, latin_letters, latin_sample, non_latin_letters
-from tidemark.operators.places import located_geo, place_mentions
+from tidemark.operators.places import located_geo, with_place_mentions
 from tidemark.schemas import ENVELOPE_FIELDS, ENVELOPE_KEY
 
 ENRICHED_COLUMNS = (
@@ -53,11 +53,20 @@ def flag_envelopes(envelopes: DataFrame, as_of: str | datetime, gates: bool = Tr
 
 
 def survivors(envelopes: DataFrame, as_of: str | datetime, gates: bool = True) -> DataFrame:
-    """Envelopes passing both gates and first to arrive with their story hash."""
-    flagged = flag_envelopes(envelopes, as_of, gates)
-    checked = flagged.filter(F.col("_fresh") & F.col("_latin"))
-    order = [F.col(c).asc_nulls_last() for c in ARRIVAL] + [F.col("topic")]
-    return first_per_key(checked, ["dedupe_hash"], order)
+    """Envelopes passing both gates and first to arrive with their story hash.
+
+    Per hash, rows passing both gates sort first, then by arrival; the first
+    row is kept when it passes.  That is the first passing arrival of every
+    hash, and the gate flags stay plain columns of one projection.
+    """
+    flagged = flag_envelopes(envelopes, as_of, gates).withColumn(
+        "_pass", F.col("_fresh") & F.col("_latin")
+    )
+    w = Window.partitionBy("dedupe_hash").orderBy(
+        F.col("_pass").desc(), *[F.col(c).asc_nulls_last() for c in ARRIVAL], F.col("topic")
+    )
+    first = flagged.withColumn("_rn", F.row_number().over(w))
+    return first.filter((F.col("_rn") == 1) & F.col("_pass")).drop("_rn", "_pass")
 
 
 def enrich(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -75,12 +84,8 @@ def enrich(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
             "_text": enrichment_text(F.col("raw_text"), F.col("title")),
         }
     )
-    match_key = ["dedupe_hash"] + ENVELOPE_KEY
-    free = staged.select(
-        *match_key, F.when(~F.col("_structured"), F.col("_text")).alias("_mtext")
-    )
-    mentions = place_mentions(free, match_key, "_mtext", gazetteer)
-    joined = staged.join(mentions, match_key, "left")
+    staged = staged.withColumn("_mtext", F.when(~F.col("_structured"), F.col("_text")))
+    joined = with_place_mentions(staged, ["dedupe_hash"] + ENVELOPE_KEY, "_mtext", gazetteer)
     empty = F.array().cast("array<string>")
     entities = F.when(F.col("_structured"), empty).otherwise(F.coalesce(F.col("entities"), empty))
     geo, _ = located_geo(F.col("geo"), F.col("entities"), F.col("best"))

@@ -44,8 +44,8 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def envelopes(spark: SparkSession, base: str) -> DataFrame:
-    return R.read_raw_envelopes(_table(spark, base, "raw_messages"))
+def envelopes(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
+    return R.read_raw_envelopes(_table(spark, base, "raw_messages"), distinct)
 
 
 def gazetteer(spark: SparkSession, base: str) -> DataFrame:
@@ -171,9 +171,7 @@ def geocode_entities_job(spark: SparkSession, base: str) -> DataFrame:
     env = envelopes(spark, base).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
-    found = P.place_mentions(env.select(*ENVELOPE_KEY, "_text"), ENVELOPE_KEY, "_text",
-                             gazetteer(spark, base))
-    joined = env.join(found, ENVELOPE_KEY, "left")
+    joined = P.with_place_mentions(env, ENVELOPE_KEY, "_text", gazetteer(spark, base))
     geo, matched = P.located_geo(F.col("geo"), F.col("entities"), F.col("best"))
     return joined.select(
         *ENVELOPE_KEY,
@@ -197,11 +195,14 @@ def assign_region_job(spark: SparkSession, base: str) -> DataFrame:
 # -- consumer --------------------------------------------------------------
 
 def process_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return K.process_events(envelopes(spark, base), gazetteer(spark, base), as_of)
+    # Re-read copies share their story hash, so the hash dedup removes them
+    # too and the message-level distinct (a full shuffle) is not needed.
+    return K.process_events(envelopes(spark, base, distinct=False), gazetteer(spark, base), as_of)
 
 
 def process_events_ungated_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return K.process_events(envelopes(spark, base), gazetteer(spark, base), as_of, gates=False)
+    return K.process_events(envelopes(spark, base, distinct=False), gazetteer(spark, base), as_of,
+                            gates=False)
 
 
 def to_stored_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

@@ -13,10 +13,11 @@ from tidemark.schemas import ENRICHED_ENVELOPE, ENVELOPE, MESSAGE_KEY
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, kafka_partition, kafka_offset).
 
-    A consumer re-read delivers the whole row twice, so any copy will do.
-    The aggregate is partial per input partition before the shuffle.
+    A consumer re-read delivers the whole message twice, so the copies are
+    equal and a plain hash-based distinct over the message columns removes
+    them (partially in every map task, before the shuffle).
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.select(*MESSAGE_KEY, "ingest_ts", "value").distinct()
 
 
 def _is_json_object(value: Column) -> Column:
@@ -33,21 +34,31 @@ def _typed(messages: DataFrame, schema) -> DataFrame:
     )
 
 
-def read_raw_envelopes(messages: DataFrame) -> DataFrame:
+def _expanded(typed: DataFrame, keep: list, schema) -> DataFrame:
+    """The parsed members as columns, produced by a generator.
+
+    Filters and projections downstream then read the parsed columns; the
+    optimizer cannot inline the JSON parse into them (which would parse the
+    value once per member reference).
+    """
+    return typed.filter("_is_object").select(*keep, F.inline(F.array(F.col("_env"))))
+
+
+def read_raw_envelopes(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed envelopes with arrival order from a raw topic dump.
 
     Members are read with the declared envelope schema: a member of the wrong
     JSON type becomes null or, for text members, its JSON text.  Values that
     are not JSON objects are left out (see ``quarantined_messages``).
+
+    ``distinct=False`` keeps consumer re-reads; callers that deduplicate by
+    story hash anyway (the consumer) skip a shuffle that way, because both
+    copies of a message carry the same hash and the same arrival order.
     """
-    typed = _typed(distinct_messages(messages), ENVELOPE)
-    return typed.filter("_is_object").select(
-        "topic",
-        "kafka_partition",
-        F.col("kafka_offset").alias("seq"),
-        "ingest_ts",
-        *[F.col(f"_env.{c}").alias(c) for c in ENVELOPE.fieldNames()],
-    )
+    base = distinct_messages(messages) if distinct else messages
+    typed = _typed(base, ENVELOPE)
+    keep = ["topic", "kafka_partition", F.col("kafka_offset").alias("seq"), "ingest_ts"]
+    return _expanded(typed, keep, ENVELOPE)
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -63,12 +74,7 @@ def read_live_events(messages: DataFrame) -> DataFrame:
     (ingest_ts, kafka_partition, kafka_offset).
     """
     typed = _typed(distinct_messages(messages), ENRICHED_ENVELOPE)
-    return typed.filter("_is_object").select(
-        *MESSAGE_KEY,
-        "ingest_ts",
-        "value",
-        *[F.col(f"_env.{c}").alias(c) for c in ENRICHED_ENVELOPE.fieldNames()],
-    )
+    return _expanded(typed, [*MESSAGE_KEY, "ingest_ts", "value"], ENRICHED_ENVELOPE)
 
 
 def _member_type(variant: Column, member: str) -> Column:
