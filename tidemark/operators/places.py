@@ -352,3 +352,69 @@ def infer_geo(df: DataFrame, patterns=rules.TEXT_PLACE_PATTERNS,
         }
     )
     return out.drop("_hay", "_ppt", "_cpt", *parts)
+
+
+def merge_learned_places(learned: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The learned overlay after adding resolved lookups.
+
+    ``learned`` has key, lat, lon (one row per key); every lookup with both
+    coordinates is added under its stripped, lower-cased name.  A lookup
+    beats the overlay and a later lookup an earlier one (ties: larger lat,
+    then larger lon).  Misses are not kept; country codes are null.
+    """
+    old = learned.select(
+        "key", F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"),
+                        F.col("lat"), F.col("lon")).alias("_p")
+    )
+    new = lookups.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        strip_lower(F.col("name")).alias("key"),
+        F.struct(F.lit(1).alias("src"), F.col("looked_up_at").alias("at"),
+                 F.col("lat"), F.col("lon")).alias("_p"),
+    )
+    both = old.unionByName(new)
+    return both.groupBy("key").agg(F.max("_p").alias("_p")).select(
+        "key", "_p.lat", "_p.lon", F.lit(None).cast("string").alias("country_code")
+    )
+
+
+def entity_occurrences(live: DataFrame) -> DataFrame:
+    """One row per entity name of every live event, with the message key."""
+    return live.select(
+        "topic", "kafka_partition", "kafka_offset", F.explode("entities").alias("name")
+    )
+
+
+def unresolved_places(live: DataFrame, gazetteer: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Entity names neither the gazetteer nor any past lookup can answer,
+    with their occurrences and the number of messages naming them."""
+    occ = entity_occurrences(live).withColumn("key", strip_lower(F.col("name")))
+    occ = occ.filter(F.col("key").isNotNull() & (F.col("key") != ""))
+    known = bounded(gazetteer.select("key"))
+    asked = lookups.select(strip_lower(F.col("name")).alias("key")).distinct()
+    left = occ.join(known, "key", "left_anti").join(asked, "key", "left_anti")
+    return left.groupBy("key").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_distinct("topic", "kafka_partition", "kafka_offset").alias("messages"),
+    )
+
+
+def geocode_coverage(live: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Gazetteer size by winning layer, and entity lookups answered by the
+    base layer, the learned layer or not at all, in one aggregation."""
+    occ = entity_occurrences(live).withColumn("_key", strip_lower(F.col("name")))
+    gaz = bounded(gazetteer.select(F.col("key").alias("_gkey"), F.col("layer").alias("_layer")))
+    hits = occ.join(gaz, (occ["_key"] == gaz["_gkey"]) & (occ["_key"] != ""), "left").select(
+        F.lit("lookup").alias("_kind"), F.col("_layer")
+    )
+    rows = gazetteer.select(F.lit("key").alias("_kind"), F.col("layer").alias("_layer")).unionByName(hits)
+    is_key = F.col("_kind") == "key"
+    is_lookup = F.col("_kind") == "lookup"
+    return rows.agg(
+        F.count_if(is_key).alias("gazetteer_size"),
+        F.count_if(is_key & (F.col("_layer") == "base")).alias("base_keys"),
+        F.count_if(is_key & (F.col("_layer") == "learned")).alias("learned_keys"),
+        F.count_if(is_lookup).alias("lookups"),
+        F.count_if(is_lookup & (F.col("_layer") == "base")).alias("by_base"),
+        F.count_if(is_lookup & (F.col("_layer") == "learned")).alias("by_learned"),
+        F.count_if(is_lookup & F.col("_layer").isNull()).alias("missed"),
+    )
