@@ -163,8 +163,25 @@ def _choose(mentions: Column) -> tuple[Column, Column]:
     return in_order, in_order
 
 
+class PlaceIndex:
+    """A gazetteer prepared for matching: its keys (when the set is small
+    enough to match inside rows), their longest word count, and the lookup
+    table, with the broadcast decision made once.  Build it once per job or
+    stream and reuse it across micro-batches."""
+
+    def __init__(self, gazetteer: DataFrame, max_inline_keys: int = MAX_INLINE_KEYS):
+        keys = [r["key"] for r in gazetteer.select("key").limit(max_inline_keys + 1).collect()]
+        self.gazetteer = gazetteer
+        self.inline = len(keys) <= max_inline_keys
+        self.keys = sorted({k for k in keys if k}) if self.inline else []
+        self.k = max([_py_words(x) for x in self.keys] or [1])
+        self.lookup = bounded(gazetteer.select(
+            F.col("key").alias("_gkey"), F.col("lat").alias("_glat"), F.col("lon").alias("_glon"),
+            F.col("country_code").alias("_gcc")))
+
+
 def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
-                        gazetteer: DataFrame) -> DataFrame:
+                        gazetteer: "DataFrame | PlaceIndex") -> DataFrame:
     """Adds ``entities`` and ``best`` (name, lat, lon, country_code) of the
     place mentions in ``text_col``; rows without a mention get [] and null.
 
@@ -173,15 +190,14 @@ def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
     leaves its partition.  A larger one is matched with an exploded
     broadcast-or-shuffle join and regrouped by ``key``.
     """
-    keys = [r["key"] for r in gazetteer.select("key").limit(MAX_INLINE_KEYS + 1).collect()]
-    if len(keys) > MAX_INLINE_KEYS:
-        found = place_mentions(df.select(*key, text_col), key, text_col, gazetteer)
+    index = gazetteer if isinstance(gazetteer, PlaceIndex) else PlaceIndex(gazetteer)
+    if not index.inline:
+        found = place_mentions(df.select(*key, text_col), key, text_col, index.gazetteer)
         out = df.join(found, key, "left")
         return out.withColumn(
             "entities", F.coalesce(F.col("entities"), F.array().cast("array<string>"))
         )
-    keys = sorted({k for k in keys if k})
-    k = max([_py_words(x) for x in keys] or [1])
+    keys, k = index.keys, index.k
     text = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, MAX_TEXT_CHARS)
     staged = df.withColumn("_cands", _candidates(text, k))
     staged = staged.withColumn(
@@ -199,9 +215,7 @@ def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
         "entities", lambda x, idx: F.struct((-F.length(x)).alias("neg_len"), idx.alias("idx"),
                                             x.alias("name")))), 0)["name"]
     staged = staged.withColumn("_best_name", best_name).withColumn("_best_key", F.lower("_best_name"))
-    gaz = bounded(gazetteer.select(
-        F.col("key").alias("_gkey"), F.col("lat").alias("_glat"), F.col("lon").alias("_glon"),
-        F.col("country_code").alias("_gcc")))
+    gaz = index.lookup
     joined = staged.join(gaz, staged["_best_key"] == gaz["_gkey"], "left")
     best = F.when(F.col("_gkey").isNotNull(), F.struct(
         F.col("_best_name").alias("name"), F.col("_glat").alias("lat"), F.col("_glon").alias("lon"),

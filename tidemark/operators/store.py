@@ -139,12 +139,22 @@ class EventTable:
         rows = with_event_date(stored.select(*STORED_COLUMNS)).withColumn(
             "write_version", F.lit(version).cast("bigint")
         )
-        (rows.repartition("event_date")
-         .sortWithinPartitions("region", "event_time")
-         .write.mode("append").partitionBy("event_date").parquet(self.path))
+        write_event_rows(rows, self.path, "append")
         return version
 
 
+def write_event_rows(rows: DataFrame, path: str, mode: str) -> None:
+    """Write event-table rows partitioned by event date.
+
+    Rows are first clustered by date so each date folder gets its files from
+    one task, sorted by region and time for row-group pruning, instead of
+    every task writing a small file into every date.
+    """
+    (rows.repartition("event_date")
+     .sortWithinPartitions("region", "event_time")
+     .write.mode(mode).partitionBy("event_date").parquet(path))
+
+
 def upsert_events(table: EventTable, stored: DataFrame) -> DataFrame:
     """Merge a run's rows into the table; the same key overwrites."""
     table.append(stored)

@@ -69,13 +69,14 @@ def survivors(envelopes: DataFrame, as_of: str | datetime, gates: bool = True) -
     return first.filter((F.col("_rn") == 1) & F.col("_pass")).drop("_rn", "_pass")
 
 
-def enrich(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def enrich(rows: DataFrame, gazetteer) -> DataFrame:
     """Classify, locate and score deduplicated envelopes.
 
     Coded sources (``gdelt``, ``acled``) are classified from their codes and
     keep their geo; every other source is read from its text: place mentions,
     then a position from the best mention, then keyword classes.  Coded rows
     carry null text into place matching, so they generate no candidates.
+    ``gazetteer`` is the lookup table or a prepared ``PlaceIndex``.
     """
     structured = F.coalesce(F.col("source").isin(*rules.STRUCTURED_SOURCES), F.lit(False))
     staged = rows.withColumns(

@@ -25,7 +25,7 @@ from tidemark.plans import backfill as BF
 from tidemark.plans import consumer as K
 from tidemark.plans import producers as PR
 from tidemark.schemas import ENVELOPE_KEY
-from tidemark.session import ensure_utc, scratch_dir, stream_source_path, table_path
+from tidemark.session import ensure_utc, scratch_dir, spread, stream_source_path, table_path
 from tidemark.sources import conflict as CF
 from tidemark.sources import exports as EX
 from tidemark.sources import feeds as FD
@@ -45,7 +45,7 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def envelopes(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
-    return R.read_raw_envelopes(_table(spark, base, "raw_messages"), distinct)
+    return R.read_raw_envelopes(spread(_table(spark, base, "raw_messages")), distinct)
 
 
 def gazetteer(spark: SparkSession, base: str) -> DataFrame:
@@ -251,7 +251,7 @@ def newest_per_bucket_job(spark: SparkSession, base: str, n: int = 76) -> DataFr
 # -- live working set ------------------------------------------------------
 
 def live_events(spark: SparkSession, base: str) -> DataFrame:
-    return R.read_live_events(_table(spark, base, "enriched_messages"))
+    return R.read_live_events(spread(_table(spark, base, "enriched_messages")))
 
 
 def working_set(spark: SparkSession, base: str) -> DataFrame:

@@ -64,3 +64,19 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def spread(df, spark: SparkSession | None = None):
+    """Spread an under-split input across the cluster's cores.
+
+    A table landed as a few large files reads as a few tasks, which leaves
+    most cores idle during the CPU-heavy parse.  When the input has fewer
+    partitions than the default parallelism it is redistributed round-robin
+    to that many; an input with enough splits (the normal case at scale) is
+    returned as it is, without a shuffle.
+    """
+    spark = spark or df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
