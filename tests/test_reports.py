@@ -60,3 +60,20 @@ def test_display_fields(spark):
     assert out["e3"]["display_title"] == "GDELT report" and out["e3"]["age"] == "" and out["e3"]["band"] == "low"
     assert out["e4"]["display_title"] == "First one!" and out["e4"]["age"] == "2d ago"
     assert out["e4"]["position"] == [2.0, 1.0]
+
+
+def test_frames_cover_arrival_order(spark):
+    import json
+
+    t0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    # Made-up live events: 130 in one second (a burst) and 7 spread out.
+    rows = [(t0, 0, i, "enriched.events", json.dumps({"event_id": f"e{i}"})) for i in range(130)]
+    rows += [(t0 + dt.timedelta(minutes=i), 1, 1000 + i, "enriched.events",
+              json.dumps({"event_id": f"f{i}"})) for i in range(1, 8)]
+    df = spark.createDataFrame(rows, "ingest_ts timestamp, kafka_partition int, kafka_offset bigint, "
+                                     "topic string, value string")
+    frames = sorted(DB.live_frames(df, 50).collect(), key=lambda r: r["frame_no"])
+    ids = [e["event_id"] for f in frames for e in json.loads(f["value"])["events"]]
+    assert ids == [f"e{i}" for i in range(130)] + [f"f{i}" for i in range(1, 8)]
+    assert all(1 <= f["size"] <= 50 for f in frames)
+    assert all(json.loads(f["value"])["type"] == "events" for f in frames)

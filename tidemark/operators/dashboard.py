@@ -235,22 +235,29 @@ def events_per_minute(kept: DataFrame) -> DataFrame:
     )
 
 
+_LOCAL_BITS = 33
+
+
 def live_frames(live: DataFrame, size: int = 50) -> DataFrame:
     """Live events packed in arrival order into frames of at most ``size``.
 
-    Events are cut into frames within each minute of arrival, so no single
-    task has to order the whole stream; ``frame_no`` combines the minute and
-    the frame within it, and increases with arrival.
+    The events are range-partitioned and sorted by arrival, so each task
+    holds one contiguous stretch of the stream (a burst is split across
+    tasks by the range sampler).  Inside a task the position of a row comes
+    from its place in the sorted partition, and frames of ``size`` are cut
+    from it; ``frame_no`` combines the task and the frame and increases with
+    arrival.
     """
-    minute = F.unix_seconds(F.date_trunc("minute", "ingest_ts")) / 60
-    staged = live.withColumn("_minute", minute.cast("bigint"))
-    w = Window.partitionBy("_minute").orderBy(*arrival_order())
-    numbered = staged.withColumn(
-        "_frame", F.floor((F.row_number().over(w) - 1) / size).cast("bigint")
+    order = ["ingest_ts", "kafka_partition", "kafka_offset", "topic"]
+    ranged = live.repartitionByRange(*order).sortWithinPartitions(*order)
+    mid = F.monotonically_increasing_id()
+    numbered = ranged.withColumn("_mid", mid).select(
+        "value", *order,
+        (F.shiftright("_mid", _LOCAL_BITS) * F.lit(1 << 27)
+         + F.floor((F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)) / size)).cast("bigint").alias("frame_no"),
     )
-    order = F.struct("ingest_ts", "kafka_partition", "kafka_offset", "topic", "value")
-    frames = numbered.groupBy("_minute", "_frame").agg(
-        F.sort_array(F.collect_list(order)).alias("_evs")
+    frames = numbered.groupBy("frame_no").agg(
+        F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("_evs")
     )
     value = F.concat(
         F.lit('{"type": "events", "events": ['),
@@ -258,9 +265,7 @@ def live_frames(live: DataFrame, size: int = 50) -> DataFrame:
         F.lit("]}"),
     )
     return frames.select(
-        (F.col("_minute") * F.lit(10_000_000) + F.col("_frame")).alias("frame_no"),
-        F.size("_evs").cast("int").alias("size"),
-        value.alias("value"),
+        "frame_no", F.size("_evs").cast("int").alias("size"), value.alias("value"),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.broadcast import bounded
+
 
 def reconcile_delivery(probes: DataFrame, timeout_s: int = 30) -> DataFrame:
     """Per sent probe, milliseconds until its first landing within the timeout.
@@ -39,26 +41,50 @@ def _r2(c: Column) -> Column:
     return F.round(c, 2).cast("double")
 
 
+def ranked_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Adds ``_i`` (0-based position of ``value`` within its group, ties in
+    an arbitrary order) and ``_n`` (group size), without a per-group sort.
+
+    The rows are range-partitioned on (group, value), so a group holding a
+    large share of the rows spreads over several tasks.  Each task's row
+    positions come from its sorted partition; a small table of per-task,
+    per-group counts turns them into positions within the whole group.
+    """
+    ranged = df.repartitionByRange(group, value).sortWithinPartitions(group, value)
+    mid = F.monotonically_increasing_id()
+    placed = ranged.withColumn("_mid", mid).withColumns(
+        {"_task": F.shiftright("_mid", 33), "_local": F.col("_mid").bitwiseAND((1 << 33) - 1)}
+    )
+    per_task = placed.groupBy("_task", group).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_local").alias("_first")
+    )
+    w = Window.partitionBy(group).orderBy("_task")
+    offsets = per_task.select(
+        "_task", group, "_first",
+        (F.sum("_c").over(w) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(Window.partitionBy(group)).alias("_n"),
+    )
+    joined = placed.join(bounded(offsets), ["_task", group])
+    return joined.select(
+        *df.columns,
+        (F.col("_before") + F.col("_local") - F.col("_first")).alias("_i"),
+        "_n",
+    )
+
+
 def latency_summary(deliveries: DataFrame) -> DataFrame:
     """Per run: measured and missed counts, miss %, min, max, mean, and the
     median, p95 and p99 taken as ``sorted[floor(n p)]`` (p95 needs 20 rows,
     p99 100)."""
-    measured = deliveries.filter(F.col("latency_ms").isNotNull())
-    w_n = Window.partitionBy("run_id")
-    w_o = Window.partitionBy("run_id").orderBy("latency_ms")
-    ranked = measured.withColumns(
-        {"_n": F.count(F.lit(1)).over(w_n), "_i": F.row_number().over(w_o) - 1}
-    )
+    measured = deliveries.filter(F.col("latency_ms").isNotNull()).select("run_id", "latency_ms")
+    ranked = ranked_within_groups(measured, "run_id", "latency_ms")
+    i, n = F.col("_i"), F.col("_n")
     picks = ranked.filter(
-        (F.col("_i") == F.floor(F.col("_n") / 2))
-        | (F.col("_i") == F.floor(F.col("_n") * 0.95))
-        | (F.col("_i") == F.floor(F.col("_n") * 0.99))
+        (i == F.floor(n / 2)) | (i == F.floor(n * 0.95)) | (i == F.floor(n * 0.99))
     ).groupBy("run_id").agg(
-        F.max(F.when(F.col("_i") == F.floor(F.col("_n") / 2), F.col("latency_ms"))).alias("median_ms"),
-        F.max(F.when((F.col("_i") == F.floor(F.col("_n") * 0.95)) & (F.col("_n") >= 20),
-                     F.col("latency_ms"))).alias("p95_ms"),
-        F.max(F.when((F.col("_i") == F.floor(F.col("_n") * 0.99)) & (F.col("_n") >= 100),
-                     F.col("latency_ms"))).alias("p99_ms"),
+        F.max(F.when(i == F.floor(n / 2), F.col("latency_ms"))).alias("median_ms"),
+        F.max(F.when((i == F.floor(n * 0.95)) & (n >= 20), F.col("latency_ms"))).alias("p95_ms"),
+        F.max(F.when((i == F.floor(n * 0.99)) & (n >= 100), F.col("latency_ms"))).alias("p99_ms"),
     )
     counts = deliveries.groupBy("run_id").agg(
         F.count("latency_ms").alias("measured"),

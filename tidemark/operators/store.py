@@ -146,11 +146,12 @@ class EventTable:
 def write_event_rows(rows: DataFrame, path: str, mode: str) -> None:
     """Write event-table rows partitioned by event date.
 
-    Rows are first clustered by date so each date folder gets its files from
-    one task, sorted by region and time for row-group pruning, instead of
-    every task writing a small file into every date.
+    Rows are clustered by date so a date folder gets a few large files
+    instead of a small file from every task; the rebalance lets adaptive
+    execution split a date holding a large share of the rows across several
+    tasks.  Files are sorted by region and time for row-group pruning.
     """
-    (rows.repartition("event_date")
+    (rows.hint("rebalance", "event_date")
      .sortWithinPartitions("region", "event_time")
      .write.mode(mode).partitionBy("event_date").parquet(path))
 
