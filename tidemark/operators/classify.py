@@ -132,7 +132,8 @@ def enrichment_text(raw_text: Column, title: Column) -> Column:
 
 
 def _whole_word_any(text: Column, words: list[str]) -> Column:
-    pattern = r"\b(" + "|".join(words) + r")\b"
+    # Word boundaries as browsers draw them: ASCII letters, digits and "_".
+    pattern = r"(?<![A-Za-z0-9_])(" + "|".join(words) + r")(?![A-Za-z0-9_])"
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 

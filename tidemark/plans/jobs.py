@@ -336,10 +336,16 @@ def cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
 def distinct_stories_approx_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     flagged = K.flag_envelopes(envelopes(spark, base), as_of)
     checked = flagged.filter(F.col("_fresh") & F.col("_latin"))
-    return checked.groupBy("source", F.to_date("ingest_ts").alias("day")).agg(
+    # An HLL sketch per group: exact while a group is small (list and set
+    # modes), about 0.8% relative error once it is large, a fixed-size
+    # buffer per group either way, and mergeable into weekly or monthly
+    # figures without rereading the envelopes.
+    sketches = checked.groupBy("source", F.to_date("ingest_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("envelopes"),
-        F.approx_count_distinct("dedupe_hash", 0.01).alias("stories"),
+        F.hll_sketch_agg("dedupe_hash", 14).alias("_sketch"),
     )
+    return sketches.select("source", "day", "envelopes",
+                           F.hll_sketch_estimate("_sketch").alias("stories"))
 
 
 # -- places upkeep ---------------------------------------------------------
