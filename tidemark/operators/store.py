@@ -125,7 +125,18 @@ class EventTable:
             raise FileNotFoundError(self.path)
         return compact_event_store(w)
 
+    def _versions_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_versions"
+
     def next_version(self) -> int:
+        """One above every version written so far.
+
+        Each append records its version in a small side table, so only the
+        first append after creation scans the history's version column.
+        """
+        if self._exists(f"{self._versions_path()}/_SUCCESS"):
+            top = self.spark.read.parquet(self._versions_path()).agg(F.max("version")).first()[0]
+            return int(top) + 1
         w = self.writes()
         if w is None:
             return 1
@@ -140,6 +151,9 @@ class EventTable:
             "write_version", F.lit(version).cast("bigint")
         )
         write_event_rows(rows, self.path, "append")
+        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
+            self._versions_path()
+        )
         return version
 
 
