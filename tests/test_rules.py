@@ -197,3 +197,35 @@ def test_gazetteer_layers(spark):
     rows = {r["key"]: r for r in load_gazetteer(places).collect()}
     assert (rows["kyiv"]["lat"], rows["kyiv"]["layer"]) == (2.0, "learned")
     assert rows["gaza"]["country_code"] == "PS"
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [("3266A33A-0000-4206-86F3-0000000000E6", "3266a33a-0000-4206-86f3-0000000000e6"),
+     ("{3266a33a-0000-4206-86f3-0000000000e6}", "3266a33a-0000-4206-86f3-0000000000e6"),
+     ("urn:uuid:3266a33a0000420686f30000000000e6", "3266a33a-0000-4206-86f3-0000000000e6"),
+     ("3266a33a-00004206-86f3-0000000000e6", None), ("not-a-uuid", None), ("", None), (None, None)],
+)
+def test_uuid_texts(spark, text, expected):
+    from tidemark.functions import canonical_uuid
+
+    assert one(spark, canonical_uuid(F.col("v")), text) == expected
+
+
+def test_stored_rows_replace_bad_ids(spark):
+    from tidemark.operators.store import to_stored
+
+    rows = [("raw.rss", 0, 1, "not-a-uuid"), ("raw.rss", 0, 2, None),
+            ("raw.rss", 0, 3, "3266A33A-0000-4206-86F3-0000000000E6")]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, seq long, event_id string").select(
+        "*", F.lit("rss").alias("source"), F.lit(None).cast("string").alias("timestamp"),
+        F.current_timestamp().alias("ingest_ts"), F.lit(None).cast("string").alias("title"),
+        F.lit(None).cast("string").alias("raw_text"), F.lit(None).cast("string").alias("source_url"),
+        F.lit(None).cast("string").alias("event_type"), F.lit(None).cast("double").alias("confidence"),
+        F.lit(None).cast("int").alias("severity"),
+        F.struct(F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
+                 F.lit(None).cast("string").alias("country_code"),
+                 F.lit(None).cast("string").alias("location_name")).alias("geo"))
+    ids = [r["event_id"] for r in to_stored(df).collect()]
+    assert ids[2] == "3266a33a-0000-4206-86f3-0000000000e6"
+    assert all(len(i) == 36 and i.count("-") == 4 for i in ids) and len(set(ids)) == 3

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A UUID text: 32 hex digits, bare or grouped 8-4-4-4-12, optionally in
+# braces or after ``urn:uuid:``, in any case.
+_UUID_TEXT = (
+    r"^(?i)(?:urn:uuid:)?\{?([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+    r"|[0-9a-f]{32})\}?$"
+)
+
+
 def _uuid_hexits(col: Column) -> Column:
-    """The 32 hex digits of a UUID text, read the way Python's ``UUID`` does:
-    ``urn:`` and ``uuid:`` removed, braces stripped from both ends, dashes
-    dropped.  Null when what is left is not exactly 32 hex digits."""
-    body = F.replace(F.replace(col, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
-    body = F.regexp_replace(body, r"^[{}]+|[{}]+$", "")
-    body = F.replace(body, F.lit("-"), F.lit(""))
-    return F.when(body.rlike(r"^[0-9a-fA-F]{32}$"), F.lower(body))
+    """The 32 hex digits (lower case) of a UUID text, else null."""
+    return F.when(
+        col.rlike(_UUID_TEXT),
+        F.lower(F.replace(F.regexp_extract(col, _UUID_TEXT, 1), F.lit("-"), F.lit(""))),
+    )
 
 
 def is_uuid_text(col: Column) -> Column:
@@ -27,12 +33,12 @@ def canonical_uuid(col: Column) -> Column:
 
 
 def _dashed(h: Column) -> Column:
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
+    """8-4-4-4-12 grouping of 32 hex digits (null stays null)."""
+    return F.concat(
+        F.substring(h, 1, 8), F.lit("-"),
+        F.substring(h, 9, 4), F.lit("-"),
+        F.substring(h, 13, 4), F.lit("-"),
+        F.substring(h, 17, 4), F.lit("-"),
         F.substring(h, 21, 12),
     )
 
