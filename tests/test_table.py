@@ -42,3 +42,19 @@ def test_resumed_backfill_equals_one_run(spark, data_dir):
     resumed = sorted(map(tuple, runner.result().collect()))
     whole = sorted(map(tuple, backfill_exports(spark, files, start, end).collect()))
     assert resumed == whole and len(whole) > 0
+
+
+def test_learned_layer_round_trip(spark, data_dir):
+    from tidemark.operators.places import merge_learned_places, write_learned_layer
+    from tidemark.sources.places import learned_layer
+
+    base = os.path.join(data_dir, "sf0.01")
+    places = spark.read.parquet(os.path.join(base, "places.parquet"))
+    lookups = spark.read.parquet(os.path.join(base, "place_lookups.parquet"))
+    overlay = merge_learned_places(learned_layer(places), lookups)
+    path = os.path.join(tempfile.mkdtemp(prefix="learned-"), "layer")
+    write_learned_layer(overlay, path)
+    back = spark.read.parquet(path)
+    assert back.count() == overlay.count() == back.select("pos").distinct().count()
+    again = merge_learned_places(learned_layer(back), lookups.limit(0))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, overlay.collect()))

@@ -391,6 +391,21 @@ def merge_learned_places(learned: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def write_learned_layer(overlay: DataFrame, path: str) -> None:
+    """Write the new learned layer as gazetteer rows (layer ``learned``,
+    ``pos`` in key order) into its own folder."""
+    from tidemark.operators.latency import ranked_within_groups
+
+    # Positions follow key order; they are numbered per range partition and
+    # offset by a small per-task count table, not in one task.
+    numbered = ranked_within_groups(overlay.withColumn("_layer", F.lit("learned")), "_layer", "key")
+    rows = numbered.select(
+        F.col("key").alias("name"), F.col("_layer").alias("layer"), F.col("_i").cast("int").alias("pos"),
+        "lat", "lon", "country_code",
+    )
+    rows.write.mode("overwrite").parquet(path)
+
+
 def entity_occurrences(live: DataFrame) -> DataFrame:
     """One row per entity name of every live event, with the message key."""
     return live.select(

@@ -62,6 +62,25 @@ def publish_raw(envelopes: DataFrame, topic: str) -> DataFrame:
     return envelopes.select(F.lit(topic).alias("topic"), "event_id", "ingest_ts", value.alias("value"))
 
 
+def union_sources(*envelopes: DataFrame) -> DataFrame:
+    """Bag union of the producers' envelopes (columns matched by name)."""
+    out = envelopes[0]
+    for df in envelopes[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def write_topic(messages: DataFrame, path: str, run_id: str) -> str:
+    """Land one run's topic messages in their own folder.
+
+    Each run writes ``run_id=<id>`` with overwrite, so a replayed run
+    replaces what it wrote instead of adding copies.  Returns the folder.
+    """
+    target = f"{path.rstrip('/')}/run_id={run_id}"
+    messages.write.mode("overwrite").parquet(target)
+    return target
+
+
 # -- coded event exports ---------------------------------------------------
 
 def _field(i: int) -> Column:
@@ -221,10 +240,13 @@ def feed_envelopes(entries: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feeds(docs: DataFrame) -> DataFrame:
+def ingest_feeds(docs: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """New feed entries, each key once across feeds and polls (earliest
-    fetch, then feed name, then position)."""
+    fetch, then feed name, then position).  Keys in ``seen`` (a ``key``
+    column from earlier runs) are not emitted again."""
     keyed = feed_entry_keys(docs)
+    if seen is not None:
+        keyed = keyed.join(seen.select("key"), "key", "left_anti")
     first = first_per_key(keyed, ["key"], [F.col("fetched_at"), F.col("feed_name"), F.col("pos")])
     return feed_envelopes(first)
 
