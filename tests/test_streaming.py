@@ -86,3 +86,16 @@ def test_stream_cap_rate_drops_excess(spark):
     q.awaitTermination()
     got = sorted((r["source"], r["seq"]) for r in spark.read.parquet(os.path.join(src, "out")).collect())
     assert got == [("bluesky", 0), ("bluesky", 1), ("bluesky", 2), ("rss", 20), ("wikipedia", 10)]
+
+
+def test_stream_minutes_and_frames_match_batch(spark, data_dir):
+    import json
+
+    base = os.path.join(data_dir, "sf0.001")
+    streamed = sorted(map(tuple, jobs.stream_events_per_minute_job(spark, base).collect()))
+    batch = sorted(map(tuple, jobs.events_per_minute_job(spark, base).collect()))
+    assert streamed == batch
+    frames = jobs.stream_live_frames_job(spark, base).collect()
+    keys = [(e["event_id"]) for f in frames for e in json.loads(f["value"])["events"]]
+    assert len(keys) == jobs.live_events(spark, base).count()
+    assert all(1 <= f["size"] <= 50 for f in frames)

@@ -533,3 +533,48 @@ def stream_feed_dedup_job(spark: SparkSession, base: str) -> DataFrame:
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
     return spark.read.parquet(f"{root}/out")
+
+
+# -- operational reports ---------------------------------------------------
+
+def quarantined_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw messages whose value is not a JSON object, with coordinates."""
+    return R.quarantined_messages(_table(spark, base, "raw_messages"))
+
+
+def export_archive_status_job(spark: SparkSession, base: str) -> DataFrame:
+    """Landed export archives by decode status (ok, empty, broken)."""
+    return EX.archive_status_counts(_table(spark, base, "export_files"))
+
+
+def rejected_feed_documents_job(spark: SparkSession, base: str) -> DataFrame:
+    """Feed documents per feed that are not well-formed or of no known format."""
+    return FD.rejected_documents(_table(spark, base, "feed_documents"))
+
+
+def backfill_slot_status_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
+                             end: datetime = BACKFILL_END) -> DataFrame:
+    """Per backfill slot: archives found, archives decoded and lines written."""
+    return BF.slot_status(spark, _table(spark, base, "export_files"), start, end)
+
+
+def stream_events_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per-minute counts of kept live events from the enriched stream, with
+    checkpointed counts; idle minutes are filled in when read."""
+    root = scratch_dir(spark, "stream-per-minute")
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
+    _run(SL.start_events_per_minute(spark, msgs, f"{root}/out", f"{root}/checkpoint"))
+    counts = spark.read.parquet(f"{root}/out")
+    span = counts.agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
+    spine = span.filter(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
+    return spine.join(counts, "minute_start", "left").select(
+        "minute_start", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"))
+
+
+def stream_live_frames_job(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
+    """Socket frames packed per micro-batch of the enriched stream."""
+    root = scratch_dir(spark, "stream-frames")
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
+    _run(SL.start_live_frames(spark, msgs, f"{root}/out", f"{root}/checkpoint", size))
+    return spark.read.parquet(f"{root}/out").select("batch_id", "frame_no", "size", "value")
