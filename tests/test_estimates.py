@@ -78,3 +78,14 @@ def test_feed_top_orders_by_instant(spark):
     assert newest == [("b", 1), ("d", 2), ("a", 3)]
     oldest = [r["event_id"] for r in DB.feed_top(df, "oldest", 4).orderBy("rank").collect()]
     assert oldest == ["a", "b", "d", "c"]
+
+
+def test_funnel_by_source_adds_up(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    whole = jobs.consumer_funnel_job(spark, base).first().asDict()
+    parts = jobs.consumer_funnel_by_source_job(spark, base).collect()
+    for col in whole:
+        assert sum(r[col] for r in parts) == whole[col]
+    for r in parts:
+        assert r["processed"] == r["stale"] + r["non_latin"] + r["dedup_checked"]
+        assert r["dedup_checked"] == r["duplicates"] + r["written"]

@@ -123,12 +123,16 @@ def process_events(envelopes: DataFrame, gazetteer: DataFrame, as_of: str | date
     return enrich(survivors(envelopes, as_of, gates), gazetteer)
 
 
-def consumer_funnel(envelopes: DataFrame, as_of: str | datetime) -> DataFrame:
+def consumer_funnel(envelopes: DataFrame, as_of: str | datetime,
+                    by: list[str] | None = None) -> DataFrame:
     """Processed, stale, non-Latin, dedup-checked, duplicate, distinct-key and
-    written counts of one run, in one aggregation."""
+    written counts of one run, in one aggregation; ``by`` splits them by
+    columns (``source`` keeps the laws per group, as the story hash
+    includes the source)."""
     flagged = flag_envelopes(envelopes, as_of, gates=True)
     checked = F.col("_fresh") & F.col("_latin")
-    agg = flagged.agg(
+    grouped = flagged.groupBy(*by) if by else flagged
+    agg = grouped.agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(~F.col("_fresh")).alias("stale"),
         F.count_if(F.col("_fresh") & ~F.col("_latin")).alias("non_latin"),
@@ -136,11 +140,13 @@ def consumer_funnel(envelopes: DataFrame, as_of: str | datetime) -> DataFrame:
         F.count_distinct(F.when(checked, F.col("dedupe_hash"))).alias("distinct_keys"),
     )
     return agg.select(
+        *(by or []),
         "processed", "stale", "non_latin", "dedup_checked",
         (F.col("dedup_checked") - F.col("distinct_keys")).alias("duplicates"),
         "distinct_keys",
         F.col("distinct_keys").alias("written"),
     ).select(
+        *(by or []),
         *[F.col(c).cast("bigint") for c in
           ["processed", "stale", "non_latin", "dedup_checked", "duplicates", "distinct_keys", "written"]]
     )

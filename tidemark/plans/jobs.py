@@ -578,3 +578,8 @@ def stream_live_frames_job(spark: SparkSession, base: str, size: int = 50) -> Da
     msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
     _run(SL.start_live_frames(spark, msgs, f"{root}/out", f"{root}/checkpoint", size))
     return spark.read.parquet(f"{root}/out").select("batch_id", "frame_no", "size", "value")
+
+
+def consumer_funnel_by_source_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """The consumer funnel per source: which feed loses envelopes at which gate."""
+    return K.consumer_funnel(envelopes(spark, base), as_of, by=["source"])
