@@ -23,6 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, local runs) may use a folder of
+        # its own; it is recorded in the session so every job reuses it.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
