@@ -109,3 +109,15 @@ def test_geocode_names(spark):
     df = spark.createDataFrame([("KYIV",), ("  kyiv ",), ("Gaza",), ("",), (None,), ("Atlantis",)], "n string")
     out = [(r["lat"], r["country_code"]) for r in P.geocode_names(df, "n", gazetteer(spark)).collect()]
     assert out.count((50.4501, "UA")) == 2 and (31.3547, "PS") in out and out.count((None, None)) == 3
+
+
+def test_join_path_equals_in_row_path(spark):
+    texts = ["Shelling near Port Velna, then Velna and VELNA again.",
+             "St. Orlan Bay and Ka'lun and Nor-Vessa; Kavelna is not Velna2.",
+             "New Port Velna", "", None, "Aden then Khartoum, kyiv and Gaza"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    inline = P.with_place_mentions(df, ["id"], "t", gazetteer(spark))
+    joined = P.with_place_mentions(df, ["id"], "t", P.PlaceIndex(gazetteer(spark), max_inline_keys=0))
+    a = {r["id"]: (r["entities"], r["best"]) for r in inline.collect()}
+    b = {r["id"]: (r["entities"], r["best"]) for r in joined.collect()}
+    assert a == b

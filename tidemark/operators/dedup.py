@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import hour_bucket, parse_iso_instant, strip
+from tidemark.operators.gates import filter_located
 
 
 def dedupe_key_text(title: Column, raw_text: Column) -> Column:
@@ -61,9 +62,8 @@ def dedup_ids(live: DataFrame) -> DataFrame:
 
     An unlocated copy never claims the id.
     """
-    located = live.filter(
-        F.col("geo.lat").isNotNull() & F.col("geo.lon").isNotNull()
-        & F.col("event_id").isNotNull() & (F.col("event_id") != "")
+    located = filter_located(live).filter(
+        F.col("event_id").isNotNull() & (F.col("event_id") != "")
     )
     return first_per_key(
         located,

@@ -131,3 +131,8 @@ def is_conflict_code(code: Column, goldstein: Column) -> Column:
 def is_located(lat: Column, lon: Column) -> Column:
     """Both coordinates present; zero is a valid coordinate."""
     return lat.isNotNull() & lon.isNotNull()
+
+
+def filter_located(df: DataFrame, geo: str = "geo") -> DataFrame:
+    """Rows whose place has both coordinates (zero is valid)."""
+    return df.filter(is_located(F.col(f"{geo}.lat"), F.col(f"{geo}.lon")))

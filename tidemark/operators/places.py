@@ -124,8 +124,11 @@ def place_mentions(df: DataFrame, key: list[str], text_col: str, gazetteer: Data
         ),
         0,
     )
+    best = F.struct(best["name"].alias("name"), best["lat"].alias("lat"), best["lon"].alias("lon"),
+                    best["country_code"].alias("country_code"))
     return staged.select(
-        *key, F.transform("_d", lambda x: x["txt"]).alias("entities"), best.alias("best")
+        *key, F.transform("_d", lambda x: x["txt"]).alias("entities"),
+        F.when(F.size("_d") > 0, best).alias("best"),
     )
 
 

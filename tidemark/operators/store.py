@@ -157,15 +157,18 @@ class EventTable:
         return version
 
 
-def write_event_rows(rows: DataFrame, path: str, mode: str) -> None:
+def write_event_rows(rows: DataFrame, path: str, mode: str, rebalance: bool = True) -> None:
     """Write event-table rows partitioned by event date.
 
     Rows are clustered by date so a date folder gets a few large files
     instead of a small file from every task; the rebalance lets adaptive
     execution split a date holding a large share of the rows across several
     tasks.  Files are sorted by region and time for row-group pruning.
+    Micro-batches of a stream run without adaptive execution, so they use a
+    plain hash clustering by date (``rebalance=False``).
     """
-    (rows.hint("rebalance", "event_date")
+    clustered = rows.hint("rebalance", "event_date") if rebalance else rows.repartition("event_date")
+    (clustered
      .sortWithinPartitions("region", "event_time")
      .write.mode(mode).partitionBy("event_date").parquet(path))
 
