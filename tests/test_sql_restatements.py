@@ -6,9 +6,9 @@ import pytest
 
 import frames
 from tidemark.plans import jobs
-from tidemark.plans import sql as reference
+from tidemark.plans import sql as restated
 
-NAMES = reference.available()
+NAMES = restated.available()
 
 
 @pytest.fixture(scope="module")
@@ -17,9 +17,9 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference(spark, data_dir, duck, name):
+def test_job_matches_restatement(spark, data_dir, duck, name):
     df = getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.01"))
     cols = df.columns
     got = frames.spark_rows(df, cols)
-    want = frames.duck_rows(duck, reference.statement(name), cols)
+    want = frames.duck_rows(duck, restated.statement(name), cols)
     assert got == want, (sum((got - want).values()), sum((want - got).values()))
