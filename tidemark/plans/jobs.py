@@ -452,13 +452,14 @@ def backfill_summary_job(spark: SparkSession, base: str, start: datetime = BACKF
 
 
 def resume_backfill_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
-                        end: datetime = BACKFILL_END, stop_after_batches: int = 3) -> DataFrame:
+                        end: datetime = BACKFILL_END, batch_days: int = 30,
+                        stop_after_batches: int = 1) -> DataFrame:
     """Runs a backfill that stops after some batches, restarts it with the
     same arguments, and returns the finished result."""
     files = _table(spark, base, "export_files")
     runner = BF.ResumableBackfill(spark, scratch_dir(spark, "backfill"))
-    runner.run(files, start, end, stop_after_batches=stop_after_batches)
-    runner.run(files, start, end)
+    runner.run(files, start, end, batch_slots=96 * batch_days, stop_after_batches=stop_after_batches)
+    runner.run(files, start, end, batch_slots=96 * batch_days)
     return runner.result()
 
 
