@@ -90,9 +90,24 @@ def validate_envelopes(messages: DataFrame) -> DataFrame:
     ``bad_url`` and ``bad_metadata``.  ``valid`` is true with no errors.
     """
     msgs = distinct_messages(messages)
-    v = F.try_parse_json("value")
-    keys = F.json_object_keys("value")
-    geo_keys = F.json_object_keys(F.get_json_object("value", "$.geo"))
+    # Two parses per message: members as raw JSON texts (which also tells an
+    # absent member from a null one) and a variant for member types.
+    members = ["event_id", "source", "timestamp", "geo", "title", "source_url", "metadata"]
+    parsed = msgs.select(
+        *MESSAGE_KEY,
+        F.json_object_keys("value").isNotNull().alias("_object"),
+        F.from_json("value", "map<string,string>").alias("_m"),
+        F.try_parse_json("value").alias("_v"),
+    )
+    staged = parsed.select(
+        *MESSAGE_KEY,
+        F.when(F.col("_object"), F.map_keys("_m")).alias("_keys"),
+        F.map_keys(F.from_json(F.col("_m")["geo"], "map<string,string>")).alias("_geo_keys"),
+        F.col("_m")["event_id"].alias("_id"),
+        F.col("_m")["source"].alias("_source"),
+        F.col("_m")["timestamp"].alias("_ts"),
+        *[_member_type(F.col("_v"), m).alias(f"_t_{m}") for m in members],
+    )
 
     def has(k: str) -> Column:
         return F.array_contains(F.col("_keys"), k)
@@ -100,17 +115,6 @@ def validate_envelopes(messages: DataFrame) -> DataFrame:
     def typ(m: str) -> Column:
         return F.col(f"_t_{m}")
 
-    members = ["event_id", "source", "timestamp", "geo", "title", "source_url", "metadata"]
-    staged = msgs.select(
-        *MESSAGE_KEY,
-        keys.alias("_keys"),
-        geo_keys.alias("_geo_keys"),
-        F.get_json_object("value", "$.event_id").alias("_id"),
-        F.get_json_object("value", "$.source").alias("_source"),
-        F.get_json_object("value", "$.timestamp").alias("_ts"),
-        *[_member_type(v, m).alias(f"_t_{m}") for m in members],
-    )
-
     def err(cond: Column, code: str) -> Column:
         return F.when(cond, F.lit(code))
 
