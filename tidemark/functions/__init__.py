@@ -9,6 +9,8 @@ from tidemark.functions.text import (
     nonempty,
     percent_encode,
     regex_escape,
+    sql_literal,
+    sql_map,
     strip,
     strip_lower,
 )
@@ -35,6 +37,8 @@ __all__ = [
     "percent_encode",
     "regex_escape",
     "stamp_to_timestamp",
+    "sql_literal",
+    "sql_map",
     "strip",
     "strip_lower",
     "uuid5",

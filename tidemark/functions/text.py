@@ -43,14 +43,35 @@ def contains_any(lowered: Column, keywords: list[str]) -> Column:
     return cond
 
 
-def count_contained(lowered: Column, keywords: list[str]) -> Column:
-    """Number of distinct keywords found as substrings."""
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def count_contained(lowered: Column | str, keywords: list[str]) -> Column:
+    """Number of distinct keywords found as substrings.
+
+    Given a column name, the sum is built as one SQL expression (one call to
+    the JVM instead of several per keyword); plan building matters because a
+    stream rebuilds its plan every micro-batch.
+    """
+    kws = list(dict.fromkeys(keywords))
+    if isinstance(lowered, str):
+        ref = "`" + lowered.replace("`", "``") + "`"
+        terms = " + ".join(f"CAST(contains({ref}, {sql_literal(k)}) AS INT)" for k in kws)
+        return F.expr(f"({terms or '0'})")
     total = F.lit(0)
-    for kw in dict.fromkeys(keywords):
+    for kw in kws:
         total = total + lowered.contains(kw).cast("int")
     return total
 
 
+def sql_map(pairs: dict) -> Column:
+    """A literal string-to-string map, built as one SQL expression."""
+    items = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in sorted(pairs.items()))
+    return F.expr(f"map({items})")
+
+
 def code_point_class(ranges: list[tuple[int, int]]) -> str:
     """A Java character class for the given inclusive code-point ranges."""
     parts = "".join(f"\\x{{{lo:04X}}}-\\x{{{hi:04X}}}" for lo, hi in ranges)

@@ -14,7 +14,7 @@ def _hundredths(x: Column) -> Column:
     return (x / F.lit(100.0)).cast("double")
 
 
-def _class_from_hits(text: Column, hits: list[Column], classes=rules.TEXT_CLASSES
+def text_class_from_hits(text: Column, hits: list[Column], classes=rules.TEXT_CLASSES
                      ) -> tuple[Column, Column]:
     kind = None
     conf = None
@@ -41,7 +41,7 @@ def text_class(text: Column, classes=rules.TEXT_CLASSES) -> tuple[Column, Column
     ``min(base + 0.05 (hits - 1), 0.95)``, computed in whole hundredths.
     """
     lowered = F.lower(text)
-    return _class_from_hits(text, [count_contained(lowered, kw) for _, _, kw in classes], classes)
+    return text_class_from_hits(text, [count_contained(lowered, kw) for _, _, kw in classes], classes)
 
 
 def with_text_class(df: DataFrame, text_col: str, classes=rules.TEXT_CLASSES) -> DataFrame:
@@ -52,9 +52,9 @@ def with_text_class(df: DataFrame, text_col: str, classes=rules.TEXT_CLASSES) ->
     code.
     """
     staged = df.withColumn("_lc", F.lower(F.col(text_col)))
-    hit_cols = {f"_hits_{name}": count_contained(F.col("_lc"), kw) for name, _, kw in classes}
+    hit_cols = {f"_hits_{name}": count_contained("_lc", kw) for name, _, kw in classes}
     staged = staged.withColumns(hit_cols)
-    kind, conf = _class_from_hits(F.col(text_col), [F.col(c) for c in hit_cols], classes)
+    kind, conf = text_class_from_hits(F.col(text_col), [F.col(c) for c in hit_cols], classes)
     return staged.withColumns({"event_type": kind, "confidence": conf}).drop("_lc", *hit_cols)
 
 

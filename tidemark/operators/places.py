@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import rules
-from tidemark.functions import strip_lower
+from tidemark.functions import sql_literal, sql_map, strip_lower
 from tidemark.operators.broadcast import bounded
 
 # A word is a run of letters or digits; a mention may start only where a word
@@ -201,29 +201,33 @@ def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
             "entities", F.coalesce(F.col("entities"), F.array().cast("array<string>"))
         )
     keys, k = index.keys, index.k
+    # Few projections on purpose: every DataFrame step re-analyzes the whole
+    # plan on the driver.  Arrays used more than once are projected first so
+    # they are computed once per row.
     text = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, MAX_TEXT_CHARS)
-    staged = df.withColumn("_cands", _candidates(text, k))
-    staged = staged.withColumn(
-        "_hits",
-        F.array_intersect(F.transform("_cands", lambda c: F.lower(c["txt"])),
-                          F.array(*[F.lit(x) for x in keys]) if keys else F.array().cast("array<string>")),
+    cols = df.columns
+    staged = df.select("*", _candidates(text, k).alias("_cands"))
+    literal = (F.expr("array(" + ", ".join(sql_literal(x) for x in keys) + ")") if keys
+               else F.array().cast("array<string>"))
+    staged = staged.select(
+        "*",
+        F.array_intersect(F.transform("_cands", lambda c: F.lower(c["txt"])), literal).alias("_hits"),
     )
     matched = F.filter("_cands", lambda c: F.array_contains(F.col("_hits"), F.lower(c["txt"])))
-    staged = staged.withColumn("_m", F.when(F.size("_hits") > 0, matched))
-    entities, _ = _choose(F.col("_m"))
-    staged = staged.withColumn(
-        "entities", F.coalesce(_first_spelling(entities), F.array().cast("array<string>"))
-    ).drop("_cands", "_hits", "_m")
+    entities, _ = _choose(F.when(F.size("_hits") > 0, matched))
+    staged = staged.select(
+        *cols, F.coalesce(_first_spelling(entities), F.array().cast("array<string>")).alias("entities")
+    )
     best_name = F.get(F.sort_array(F.transform(
         "entities", lambda x, idx: F.struct((-F.length(x)).alias("neg_len"), idx.alias("idx"),
                                             x.alias("name")))), 0)["name"]
-    staged = staged.withColumn("_best_name", best_name).withColumn("_best_key", F.lower("_best_name"))
+    staged = staged.select("*", best_name.alias("_best_name"))
     gaz = index.lookup
-    joined = staged.join(gaz, staged["_best_key"] == gaz["_gkey"], "left")
+    joined = staged.join(gaz, F.lower(staged["_best_name"]) == gaz["_gkey"], "left")
     best = F.when(F.col("_gkey").isNotNull(), F.struct(
         F.col("_best_name").alias("name"), F.col("_glat").alias("lat"), F.col("_glon").alias("lon"),
         F.col("_gcc").alias("country_code")))
-    return joined.withColumn("best", best).drop("_best_name", "_best_key", "_gkey", "_glat", "_glon", "_gcc")
+    return joined.select(*cols, "entities", best.alias("best"))
 
 
 def _first_spelling(names: Column) -> Column:
@@ -287,7 +291,7 @@ def located_geo(geo: Column, entities: Column, best: Column) -> tuple[Column, Co
 def region_of(code: Column, regions: dict[str, str] = rules.REGION_OF_COUNTRY) -> Column:
     """Upper-cased country code to region; null or empty gives ``unknown``,
     an unmapped code ``other``."""
-    mapping = F.create_map(*[F.lit(x) for kv in sorted(regions.items()) for x in kv])
+    mapping = sql_map(regions)
     return (
         F.when(code.isNull() | (code == ""), F.lit(rules.REGION_UNKNOWN))
         .otherwise(F.coalesce(F.try_element_at(mapping, F.upper(code)), F.lit(rules.REGION_OTHER)))

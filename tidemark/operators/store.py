@@ -22,9 +22,11 @@ def to_stored(enriched: DataFrame) -> DataFrame:
     """Flatten enriched records into event-table rows.
 
     event_time is the parsed timestamp else the arrival time; the hour bucket
-    and region follow from it and from the country code.
+    and region follow from it and from the country code.  A ``_t`` column,
+    when present, is taken as the already parsed timestamp.
     """
-    t = F.coalesce(parse_iso_instant(F.col("timestamp")), F.col("ingest_ts"))
+    parsed = F.col("_t") if "_t" in enriched.columns else parse_iso_instant(F.col("timestamp"))
+    t = F.coalesce(parsed, F.col("ingest_ts"))
     replacement = uuid5(
         _REPLACEMENT_NAMESPACE,
         F.concat_ws(":", F.lit("message"), F.col("topic"), F.col("kafka_partition").cast("string"),

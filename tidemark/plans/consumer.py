@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark import rules
 from tidemark.functions import parse_iso_instant
+from tidemark.functions import count_contained
 from tidemark.operators.classify import (
     acled_class,
     cameo_class,
     enrichment_text,
     metadata_value,
     severity,
-    with_text_class,
+    text_class_from_hits,
 )
 from tidemark.operators.dedup import ARRIVAL, dedupe_hash
 from tidemark.operators.gates import is_fresh, is_latin, latin_letters, latin_sample, non_latin_letters
@@ -69,58 +70,60 @@ def survivors(envelopes: DataFrame, as_of: str | datetime, gates: bool = True) -
     return first.filter((F.col("_rn") == 1) & F.col("_pass")).drop("_rn", "_pass")
 
 
-def enrich(rows: DataFrame, gazetteer) -> DataFrame:
+def enrich(rows: DataFrame, gazetteer, keep: list[str] | None = None) -> DataFrame:
     """Classify, locate and score deduplicated envelopes.
 
     Coded sources (``gdelt``, ``acled``) are classified from their codes and
     keep their geo; every other source is read from its text: place mentions,
     then a position from the best mention, then keyword classes.  Coded rows
     carry null text into place matching, so they generate no candidates.
-    ``gazetteer`` is the lookup table or a prepared ``PlaceIndex``.
+    ``gazetteer`` is the lookup table or a prepared ``PlaceIndex``;
+    ``keep`` names extra input columns to carry through (such as ``_t``,
+    the parsed time, which spares the event-table step a second parse).
     """
     structured = F.coalesce(F.col("source").isin(*rules.STRUCTURED_SOURCES), F.lit(False))
-    staged = rows.withColumns(
-        {
-            "_structured": structured,
-            "_text": enrichment_text(F.col("raw_text"), F.col("title")),
-        }
+    text = enrichment_text(F.col("raw_text"), F.col("title"))
+    # Few projections on purpose: every DataFrame step re-analyzes the whole
+    # plan on the driver, which a stream pays on every micro-batch.
+    staged = rows.select("*", structured.alias("_structured"), text.alias("_text"))
+    staged = staged.select(
+        "*", F.when(~F.col("_structured"), F.col("_text")).alias("_mtext"),
+        F.lower(F.col("_text")).alias("_lc"),
     )
-    staged = staged.withColumn("_mtext", F.when(~F.col("_structured"), F.col("_text")))
     joined = with_place_mentions(staged, ["dedupe_hash"] + ENVELOPE_KEY, "_mtext", gazetteer)
+    hit_cols = {f"_hits_{name}": count_contained("_lc", kw) for name, _, kw in rules.TEXT_CLASSES}
+    joined = joined.select("*", *[c.alias(n) for n, c in hit_cols.items()])
+    t_kind, t_conf = text_class_from_hits(F.col("_text"), [F.col(n) for n in hit_cols])
     empty = F.array().cast("array<string>")
-    entities = F.when(F.col("_structured"), empty).otherwise(F.coalesce(F.col("entities"), empty))
     geo, _ = located_geo(F.col("geo"), F.col("entities"), F.col("best"))
-    joined = with_text_class(joined, "_text").withColumnsRenamed(
-        {"event_type": "_t_kind", "confidence": "_t_conf"}
-    )
-    t_kind, t_conf = F.col("_t_kind"), F.col("_t_conf")
     c_kind, c_conf = cameo_class(metadata_value("event_code"))
     a_kind, a_conf = acled_class(metadata_value("event_type"))
     src = F.col("source")
     kind = F.when(src == "gdelt", c_kind).when(src == "acled", a_kind).otherwise(t_kind)
     conf = F.when(src == "gdelt", c_conf).when(src == "acled", a_conf).otherwise(t_conf)
-    enriched = joined.withColumns(
-        {
-            "geo": F.when(F.col("_structured"), F.col("geo")).otherwise(geo),
-            "entities": entities,
-            "event_type": kind,
-            "confidence": conf,
-        }
-    ).withColumn(
-        "severity",
-        severity(src, metadata_value("goldstein_scale"), metadata_value("fatalities"),
-                 F.col("event_type")),
+    typed = joined.select(
+        "*", kind.alias("_kind"), conf.alias("_conf"),
+        F.when(F.col("_structured"), F.col("geo")).otherwise(geo).alias("_geo"),
+        F.when(F.col("_structured"), empty).otherwise(F.coalesce(F.col("entities"), empty)).alias("_entities"),
+    )
+    sev = severity(src, metadata_value("goldstein_scale"), metadata_value("fatalities"), F.col("_kind"))
+    outputs = {
+        "geo": F.col("_geo"), "entities": F.col("_entities"), "event_type": F.col("_kind"),
+        "confidence": F.col("_conf"), "severity": sev,
+    }
+    return typed.select(
+        *[outputs[c].alias(c) if c in outputs else F.col(c) for c in ENRICHED_COLUMNS], *(keep or [])
     )
-    return enriched.select(*ENRICHED_COLUMNS)
 
 
 def process_events(envelopes: DataFrame, gazetteer: DataFrame, as_of: str | datetime,
-                   gates: bool = True) -> DataFrame:
+                   gates: bool = True, keep_time: bool = False) -> DataFrame:
     """Main consumer: freshness gate, language gate, content dedup, enrichment.
 
     ``gates=False`` runs every envelope straight into the (global) dedup.
+    ``keep_time`` also returns ``_t``, the parsed timestamp.
     """
-    return enrich(survivors(envelopes, as_of, gates), gazetteer)
+    return enrich(survivors(envelopes, as_of, gates), gazetteer, keep=["_t"] if keep_time else None)
 
 
 def consumer_funnel(envelopes: DataFrame, as_of: str | datetime,

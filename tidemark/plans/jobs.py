@@ -206,7 +206,9 @@ def process_events_ungated_job(spark: SparkSession, base: str, as_of: str = AS_O
 
 
 def to_stored_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return S.to_stored(process_events_job(spark, base, as_of))
+    rows = K.process_events(envelopes(spark, base, distinct=False), gazetteer(spark, base), as_of,
+                            keep_time=True)
+    return S.to_stored(rows)
 
 
 def consumer_funnel_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
