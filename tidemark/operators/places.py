@@ -178,9 +178,11 @@ class PlaceIndex:
         self.inline = len(keys) <= max_inline_keys
         self.keys = sorted({k for k in keys if k}) if self.inline else []
         self.k = max([_py_words(x) for x in self.keys] or [1])
-        self.lookup = bounded(gazetteer.select(
+        table = gazetteer.select(
             F.col("key").alias("_gkey"), F.col("lat").alias("_glat"), F.col("lon").alias("_glon"),
-            F.col("country_code").alias("_gcc")))
+            F.col("country_code").alias("_gcc"))
+        # The key count just read is the size check for broadcasting.
+        self.lookup = F.broadcast(table) if self.inline else bounded(table)
 
 
 def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
