@@ -41,3 +41,25 @@ def test_consumer_rows_follow_the_steps(spark, data_dir):
             assert r["geo"] == r["g_geo"]
             bonus = {"terrorism": 2, "conflict": 1}.get(r["event_type"], 0)
             assert r["severity"] == 5 + bonus
+
+
+def test_consumer_run_writes_once_and_counts(spark, data_dir):
+    import tempfile
+
+    from tidemark.operators.store import EventTable
+    from tidemark.plans.consumer import run_consumer
+
+    base = os.path.join(data_dir, "sf0.001")
+    root = tempfile.mkdtemp(prefix="consumer-")
+    table = EventTable(spark, os.path.join(root, "events"))
+    env = jobs.envelopes(spark, base)
+    gaz = jobs.gazetteer(spark, base)
+    funnel = run_consumer(env, gaz, jobs.AS_OF, table, os.path.join(root, "feed"), "run-1")
+    want = jobs.consumer_funnel_job(spark, base).first().asDict()
+    assert funnel == want
+    first = sorted(map(tuple, table.latest().drop("write_version").collect()), key=repr)
+    run_consumer(env, gaz, jobs.AS_OF, table, os.path.join(root, "feed"), "run-1")
+    again = sorted(map(tuple, table.latest().drop("write_version").collect()), key=repr)
+    assert first == again and len(first) == funnel["written"]
+    feed = spark.read.parquet(os.path.join(root, "feed"))
+    assert feed.count() == funnel["written"]

@@ -168,3 +168,51 @@ def publish_enriched(enriched: DataFrame, topic: str = "enriched.events",
     return enriched.select(
         F.lit(topic).alias("topic"), "event_id", value.alias("value"), *(keep or [])
     )
+
+
+def run_consumer(envelopes: DataFrame, gazetteer, as_of: str | datetime, table,
+                 feed_path: str, run_id: str, gates: bool = True) -> dict:
+    """One consumer run: gate, deduplicate and enrich, append the rows to the
+    event table, land the enriched records for ``run_id`` and return the
+    funnel counts.
+
+    ``envelopes`` should be read with the message-level distinct (the
+    default of ``read_raw_envelopes``) so the funnel counts each message
+    once.  The gate counts are observed while the rows flow through the run
+    (no second pass over the input).  The enriched rows are persisted for the two
+    writes and released afterwards.  Rerunning with the same ``run_id``
+    overwrites the landed records, and the table's latest-wins read makes
+    the repeated append invisible.
+    """
+    from pyspark.sql import Observation
+
+    from tidemark.operators.store import to_stored
+    from tidemark.plans.producers import write_topic
+
+    observed = Observation(f"consumer-{run_id}")
+    flagged = flag_envelopes(envelopes, as_of, gates).observe(
+        observed,
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if(~F.col("_fresh")).alias("stale"),
+        F.count_if(F.col("_fresh") & ~F.col("_latin")).alias("non_latin"),
+        F.count_if(F.col("_fresh") & F.col("_latin")).alias("dedup_checked"),
+    ).withColumn("_pass", F.col("_fresh") & F.col("_latin"))
+    w = Window.partitionBy("dedupe_hash").orderBy(
+        F.col("_pass").desc(), *[F.col(c).asc_nulls_last() for c in ARRIVAL], F.col("topic")
+    )
+    kept = flagged.withColumn("_rn", F.row_number().over(w)).filter(
+        (F.col("_rn") == 1) & F.col("_pass")).drop("_rn", "_pass")
+    enriched = enrich(kept, gazetteer, keep=["_t"]).persist()
+    try:
+        table.append(to_stored(enriched))
+        write_topic(publish_enriched(enriched), feed_path, run_id)
+        written = enriched.count()
+    finally:
+        enriched.unpersist()
+    counts = observed.get
+    checked = int(counts["dedup_checked"])
+    return {
+        "processed": int(counts["processed"]), "stale": int(counts["stale"]),
+        "non_latin": int(counts["non_latin"]), "dedup_checked": checked,
+        "duplicates": checked - written, "distinct_keys": written, "written": written,
+    }
