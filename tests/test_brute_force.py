@@ -252,3 +252,98 @@ def test_feed_entries_match_python(spark, data_dir):
         got.add((r["feed_name"], r["fetched_at"], r["pos"], r["id"], r["link"], r["title"], r["summary"],
                  r["published"]))
     assert got == want and len(want) > 0
+
+
+def _py_strip_lower(s):
+    return s.strip().lower() if s is not None else None
+
+
+def _gazetteer_keys(data_dir):
+    best = {}
+    for p in _table(data_dir, "places"):
+        if p["layer"] not in ("base", "learned"):
+            continue
+        rank = (1 if p["layer"] == "learned" else 0, p["pos"])
+        k = p["name"].lower()
+        if k not in best or best[k][0] < rank:
+            best[k] = (rank, p)
+    return {k: v[1] for k, v in best.items()}
+
+
+def _mentions(text, keys):
+    low = text[:5000].lower()
+    found = []
+    for key in keys:
+        start = low.find(key)
+        while start >= 0:
+            s, e = start, start + len(key)
+            if (s == 0 or not low[s - 1].isalnum()) and (e >= len(low) or not low[e].isalnum()):
+                found.append((s, e))
+            start = low.find(key, start + 1)
+    found.sort(key=lambda x: (-(x[1] - x[0]), x[0]))
+    kept = []
+    for s, e in found:
+        if all(e <= a or s >= b for a, b in kept):
+            kept.append((s, e))
+    out, seen = [], set()
+    for s, e in sorted(kept):
+        name = text[s:e]
+        if name.lower() not in seen:
+            seen.add(name.lower())
+            out.append(name)
+    return out
+
+
+def test_place_mentions_on_the_raw_topic(spark, data_dir):
+    keys = _gazetteer_keys(data_dir)
+    want = {}
+    seen = set()
+    for m in _table(data_dir, "raw_messages"):
+        k = (m["topic"], m["kafka_partition"], m["kafka_offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        try:
+            ev = json.loads(m["value"])
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(ev, dict):
+            continue
+        raw, title = ev.get("raw_text"), ev.get("title")
+        raw = raw if isinstance(raw, str) else (None if raw is None else json.dumps(raw))
+        title = title if isinstance(title, str) else (None if title is None else json.dumps(title))
+        text = raw or title or ""
+        want[k] = _mentions(text, keys)
+    got = {(r["topic"], r["kafka_partition"], r["seq"]): r["entities"]
+           for r in jobs.extract_places_job(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert got == want
+
+
+def test_published_records_round_trip(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    rows = {r["event_id"]: r for r in jobs.process_events_job(spark, base).collect()}
+    published = jobs.publish_enriched_job(spark, base).collect()
+    assert len(published) == len(rows)
+    for p in published:
+        value = json.loads(p["value"])
+        r = rows[p["event_id"]]
+        assert p["topic"] == "enriched.events"
+        assert set(value) == {"event_id", "source", "raw_text", "title", "timestamp", "source_url", "geo",
+                              "metadata", "event_type", "confidence", "severity", "entities", "dedupe_hash"}
+        assert (value["dedupe_hash"], value["severity"], value["entities"], value["title"]) == (
+            r["dedupe_hash"], r["severity"], r["entities"], r["title"])
+        assert value["geo"] == (r["geo"].asDict() if r["geo"] is not None else None)
+        assert value["confidence"] == r["confidence"]
+
+
+def test_newest_conflict_europe_from_stored_rows(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    stored = jobs.to_stored_job(spark, base).collect()
+    lo, hi = "2026-12-24T01", "2026-12-31T00"
+    picked = [r for r in stored if r["region"] == "europe" and r["event_type"] == "conflict"
+              and lo <= r["time_bucket"] <= hi]
+    picked.sort(key=lambda r: r["event_id"])
+    picked.sort(key=lambda r: r["event_time"], reverse=True)
+    want = [r["event_id"] for r in picked[:100]]
+    got = [r["event_id"] for r in jobs.newest_conflict_europe_job(spark, base).collect()]
+    assert got == want and len(want) > 0
