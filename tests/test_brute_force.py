@@ -347,3 +347,75 @@ def test_newest_conflict_europe_from_stored_rows(spark, data_dir):
     want = [r["event_id"] for r in picked[:100]]
     got = [r["event_id"] for r in jobs.newest_conflict_europe_job(spark, base).collect()]
     assert got == want and len(want) > 0
+
+
+def test_backfill_summary_matches_python(spark, data_dir):
+    start = dt.datetime(2026, 10, 1, tzinfo=UTC)
+    end = dt.datetime(2026, 12, 31, 23, 45, tzinfo=UTC)
+    n_slots = int((end - start) / dt.timedelta(minutes=15)) + 1
+    per_slot = {}
+    for f in _table(data_dir, "export_files"):
+        stamp = f["file_name"][:14]
+        t = dt.datetime.strptime(stamp, "%Y%m%d%H%M%S").replace(tzinfo=UTC)
+        if not (start <= t <= end) or t.minute % 15 or t.second:
+            continue
+        rows = [1 for _, fields in _archive_lines(f["file_name"], f["body"]) if _coded(fields)]
+        per_slot[stamp] = per_slot.get(stamp, 0) + len(rows)
+    want = (n_slots, n_slots - sum(1 for v in per_slot.values() if v > 0), sum(per_slot.values()))
+    r = jobs.backfill_summary_job(spark, os.path.join(data_dir, "sf0.01")).first()
+    assert (r["slots"], r["empty_slots"], r["events_written"]) == want
+
+
+def test_feed_intake_matches_python(spark, data_dir):
+    entries = []
+    for doc in _table(data_dir, "feed_documents"):
+        for pos, eid, link, title, summary, published in _feed_rows(doc) or []:
+            if not link:
+                continue
+            key = eid if eid else link
+            entries.append(((doc["fetched_at"], doc["feed_name"], pos), key, link, published,
+                            doc["fetched_at"]))
+    entries.sort(key=lambda e: e[0])
+    want = {}
+    for order, key, link, published, fetched in entries:
+        eid = str(uuid.uuid5(NS, "rss:" + key))
+        if eid not in want:
+            t = published if published is not None else fetched.astimezone(UTC).replace(tzinfo=None)
+            want[eid] = (link, t.isoformat())
+    got = {}
+    for r in jobs.ingest_feeds_job(spark, os.path.join(data_dir, "sf0.01")).collect():
+        got[r["event_id"]] = (r["source_url"], r["timestamp"].replace("+00:00", ""))
+    assert got == want and len(want) > 0
+
+
+def test_envelopes_match_python(spark, data_dir):
+    want = {}
+    for m in _table(data_dir, "raw_messages"):
+        try:
+            ev = json.loads(m["value"])
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(ev, dict):
+            continue
+        geo = ev.get("geo") if isinstance(ev.get("geo"), dict) else {}
+        lat = geo.get("lat")
+        want[(m["topic"], m["kafka_partition"], m["kafka_offset"])] = (
+            ev.get("event_id") if isinstance(ev.get("event_id"), str) else None,
+            ev.get("source") if isinstance(ev.get("source"), str) else None,
+            ev.get("raw_text") if isinstance(ev.get("raw_text"), str) else None,
+            ev.get("timestamp") if isinstance(ev.get("timestamp"), str) else None,
+            float(lat) if isinstance(lat, (int, float)) and not isinstance(lat, bool) else None,
+        )
+    got = {}
+    for r in jobs.read_raw_envelopes_job(spark, os.path.join(data_dir, "sf0.01")).collect():
+        got[(r["topic"], r["kafka_partition"], r["seq"])] = (
+            r["event_id"] if r["event_id"] is not None and not r["event_id"].startswith(("{", "[")) else None,
+            r["source"], r["raw_text"], r["timestamp"], r["geo"]["lat"] if r["geo"] is not None else None)
+    # Members of another JSON type are left open; compare the string members
+    # where the value is a string and the number members where it is a number.
+    for k, v in want.items():
+        g = got[k]
+        for a, b in zip(v, g):
+            if a is not None:
+                assert a == b, (k, v, g)
+    assert set(got) == set(want)
