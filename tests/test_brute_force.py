@@ -419,3 +419,42 @@ def test_envelopes_match_python(spark, data_dir):
             if a is not None:
                 assert a == b, (k, v, g)
     assert set(got) == set(want)
+
+
+def test_geocode_entities_on_the_raw_topic(spark, data_dir):
+    keys = _gazetteer_keys(data_dir)
+    want = {}
+    for m in _table(data_dir, "raw_messages"):
+        try:
+            ev = json.loads(m["value"])
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(ev, dict):
+            continue
+        raw, title = ev.get("raw_text"), ev.get("title")
+        raw = raw if isinstance(raw, str) else (None if raw is None else json.dumps(raw))
+        title = title if isinstance(title, str) else (None if title is None else json.dumps(title))
+        ents = _mentions(raw or title or "", keys)
+        geo = ev.get("geo") if isinstance(ev.get("geo"), dict) else None
+        lat = geo.get("lat") if geo else None
+        lon = geo.get("lon") if geo else None
+        num = (int, float)
+        lat = float(lat) if isinstance(lat, num) and not isinstance(lat, bool) else None
+        lon = float(lon) if isinstance(lon, num) and not isinstance(lon, bool) else None
+        cc = geo.get("country_code") if geo else None
+        name = geo.get("location_name") if geo else None
+        matched = None
+        if (not lat or not lon) and ents:
+            best = sorted(ents, key=len, reverse=True)[0]
+            entry = keys[best.lower()]
+            matched = best
+            lat, lon = entry["lat"], entry["lon"]
+            if entry["country_code"] and not cc:
+                cc = entry["country_code"]
+            name = ents[0]
+        want[(m["topic"], m["kafka_partition"], m["kafka_offset"])] = (lat, lon, cc, name, matched)
+    got = {}
+    for r in jobs.geocode_entities_job(spark, os.path.join(data_dir, "sf0.01")).collect():
+        got[(r["topic"], r["kafka_partition"], r["seq"])] = (
+            r["lat"], r["lon"], r["country_code"], r["location_name"], r["matched_name"])
+    assert got == want
