@@ -488,8 +488,11 @@ def stream_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> Dat
     returns one row per surviving story hash."""
     root = scratch_dir(spark, "stream-events")
     msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
+    # The topic dump is landed as one file, so each batch is spread over the
+    # cores before parsing.
     _run(SC.start_consumer(spark, msgs, gazetteer(spark, base), as_of, f"{root}/table",
-                           f"{root}/enriched", f"{root}/checkpoint"))
+                           f"{root}/enriched", f"{root}/checkpoint",
+                           spread_partitions=spark.sparkContext.defaultParallelism))
     feed = spark.read.parquet(f"{root}/enriched")
     return feed.select("dedupe_hash", "source", "event_id", "event_type", "severity")
 
