@@ -63,30 +63,36 @@ def event_rows(spark: SparkSession, base: str) -> DataFrame:
 # -- raw envelopes ---------------------------------------------------------
 
 def read_raw_envelopes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Typed envelopes of the raw topic dump, one per distinct message."""
     return envelopes(spark, base)
 
 
 def validate_envelopes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Schema errors of every distinct raw message."""
     return R.validate_envelopes(_table(spark, base, "raw_messages"))
 
 
 def filter_fresh_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Envelopes that pass the freshness gate at the reporting instant."""
     return G.filter_fresh(envelopes(spark, base), as_of).select(*ENVELOPE_KEY, "event_id", "source")
 
 
 def filter_latin_job(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes written mainly in Latin script, with their letter counts."""
     return G.filter_latin(envelopes(spark, base)).select(
         *ENVELOPE_KEY, "event_id", "latin", "non_latin"
     )
 
 
 def dedup_content_job(spark: SparkSession, base: str) -> DataFrame:
+    """First arrival of every story hash."""
     return D.dedup_content(envelopes(spark, base)).select(*ENVELOPE_KEY, "event_id", "dedupe_hash")
 
 
 # -- classification --------------------------------------------------------
 
 def classify_text_job(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword class and confidence of every envelope's text."""
     env = envelopes(spark, base).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
@@ -94,6 +100,7 @@ def classify_text_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_cameo_job(spark: SparkSession, base: str) -> DataFrame:
+    """Class and confidence of coded events from their event code."""
     env = envelopes(spark, base).filter(F.col("source") == "gdelt")
     kind, conf = C.cameo_class(C.metadata_value("event_code"))
     return env.select(
@@ -105,6 +112,7 @@ def classify_cameo_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_acled_job(spark: SparkSession, base: str) -> DataFrame:
+    """Class and confidence of conflict-data records from their label."""
     env = envelopes(spark, base).filter(F.col("source") == "acled")
     kind, conf = C.acled_class(C.metadata_value("event_type"))
     return env.select(
@@ -116,11 +124,13 @@ def classify_acled_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_severity_job(spark: SparkSession, base: str) -> DataFrame:
+    """Severity of every parsed enriched message, recomputed."""
     live = R.read_live_events(_table(spark, base, "enriched_messages"))
     return C.score_severity(live).select("topic", "kafka_partition", "kafka_offset", "severity")
 
 
 def enrich_structured_job(spark: SparkSession, base: str) -> DataFrame:
+    """Classes and severity of coded and conflict-data envelopes."""
     env = envelopes(spark, base).filter(F.col("source").isin("gdelt", "acled"))
     src = F.col("source")
     c_kind, c_conf = C.cameo_class(C.metadata_value("event_code"))
@@ -143,6 +153,7 @@ def _text_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_text_job(spark: SparkSession, base: str) -> DataFrame:
+    """Places, position, class and severity of free-text envelopes."""
     env = _text_rows(spark, base).withColumn("dedupe_hash", F.lit(""))
     out = K.enrich(env, gazetteer(spark, base))
     return out.select(*ENVELOPE_KEY, "geo", "event_type", "confidence", "severity", "entities")
@@ -151,10 +162,12 @@ def enrich_text_job(spark: SparkSession, base: str) -> DataFrame:
 # -- places ----------------------------------------------------------------
 
 def load_gazetteer_job(spark: SparkSession, base: str) -> DataFrame:
+    """One lookup row per lower-cased place name."""
     return gazetteer(spark, base)
 
 
 def extract_places_job(spark: SparkSession, base: str) -> DataFrame:
+    """Gazetteer place names mentioned in every envelope's text."""
     env = envelopes(spark, base).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
@@ -163,11 +176,13 @@ def extract_places_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geocode_names_job(spark: SparkSession, base: str) -> DataFrame:
+    """Place lookup names resolved through the gazetteer."""
     lookups = _table(spark, base, "place_lookups").select("name", "looked_up_at")
     return P.geocode_names(lookups, "name", gazetteer(spark, base))
 
 
 def geocode_entities_job(spark: SparkSession, base: str) -> DataFrame:
+    """Envelope positions filled from their best place mention."""
     env = envelopes(spark, base).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
@@ -184,6 +199,7 @@ def geocode_entities_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_region_job(spark: SparkSession, base: str) -> DataFrame:
+    """Event-table region of every envelope's country code."""
     env = envelopes(spark, base)
     return env.select(
         *ENVELOPE_KEY,
@@ -195,27 +211,32 @@ def assign_region_job(spark: SparkSession, base: str) -> DataFrame:
 # -- consumer --------------------------------------------------------------
 
 def process_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """The consumer's rows: gated, deduplicated and enriched envelopes."""
     # Re-read copies share their story hash, so the hash dedup removes them
     # too and the message-level distinct (a full shuffle) is not needed.
     return K.process_events(envelopes(spark, base, distinct=False), gazetteer(spark, base), as_of)
 
 
 def process_events_ungated_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """The consumer without the freshness and script gates."""
     return K.process_events(envelopes(spark, base, distinct=False), gazetteer(spark, base), as_of,
                             gates=False)
 
 
 def to_stored_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """The consumer's rows shaped as event-table rows."""
     rows = K.process_events(envelopes(spark, base, distinct=False), gazetteer(spark, base), as_of,
                             keep_time=True)
     return S.to_stored(rows)
 
 
 def consumer_funnel_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Processed, dropped, deduplicated and written counts of the consumer."""
     return K.consumer_funnel(envelopes(spark, base), as_of)
 
 
 def publish_enriched_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Messages of the enriched topic for the consumer's rows."""
     return K.publish_enriched(process_events_job(spark, base, as_of))
 
 
@@ -230,23 +251,28 @@ def newest_conflict_europe_job(spark: SparkSession, base: str, as_of: str = AS_O
 # -- event table -----------------------------------------------------------
 
 def compact_event_store_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest version of every event-table key."""
     return event_rows(spark, base)
 
 
 def to_result_job(spark: SparkSession, base: str) -> DataFrame:
+    """Event-table rows shaped as query results."""
     return S.to_result(event_rows(spark, base))
 
 
 def recent_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Newest events of the last 168 hours, as results."""
     return S.recent_events(event_rows(spark, base), as_of)
 
 
 def bucket_events_job(spark: SparkSession, base: str, region: str = "europe",
                       time_bucket: str = "2026-12-20T14") -> DataFrame:
+    """One region-hour of the event table, newest first."""
     return S.bucket_events(event_rows(spark, base), region, time_bucket)
 
 
 def newest_per_bucket_job(spark: SparkSession, base: str, n: int = 76) -> DataFrame:
+    """Newest rows of every region-hour, ranked."""
     return S.newest_per_bucket(event_rows(spark, base), n)
 
 
@@ -261,39 +287,47 @@ def working_set(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    """First located live copy of every event id."""
     return D.dedup_ids(live_events(spark, base)).select("event_id", "kafka_partition", "kafka_offset")
 
 
 def merge_live_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard working set: live events plus stored history."""
     return working_set(spark, base).select(*DB.WORKING_SET)
 
 
 def filter_facets_job(spark: SparkSession, base: str, types=("conflict", "terrorism"),
                       sources=("gdelt", "rss")) -> DataFrame:
+    """Working-set events of the chosen types and sources."""
     return DB.filter_facets(working_set(spark, base), set(types), set(sources)).select("event_id")
 
 
 def search_location_job(spark: SparkSession, base: str, q: str = " VELNA ") -> DataFrame:
+    """Working-set events whose place matches a search string."""
     return DB.search_location(working_set(spark, base), q).select("event_id")
 
 
 def feed_top_job(spark: SparkSession, base: str, q: str = "velna", order: str = "newest",
                  n: int = 200) -> DataFrame:
+    """Newest working-set events matching a place search, ranked."""
     found = DB.search_location(working_set(spark, base), q)
     return DB.feed_top(found, order, n).select("event_id", F.col("rank").cast("int"))
 
 
 def live_tail_job(spark: SparkSession, base: str, n: int = 5000) -> DataFrame:
+    """The last live events by arrival, numbered in arrival order."""
     return DB.live_tail(live_events(spark, base), n).select(
         "kafka_partition", "kafka_offset", "event_id", F.col("pos").cast("int")
     )
 
 
 def to_feed_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Display fields of the working set."""
     return DB.to_feed(working_set(spark, base), as_of)
 
 
 def classify_fallback_job(spark: SparkSession, base: str) -> DataFrame:
+    """Live events' class, filled from a second rule set when missing."""
     live = live_events(spark, base)
     code = F.coalesce(C.metadata_value("event_code"), C.metadata_value("EventCode"))
     kind = C.fallback_class(F.col("source"), F.col("event_type"), C.metadata_value("event_type"),
@@ -302,40 +336,49 @@ def classify_fallback_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Working-set events per source."""
     return DB.source_counts(working_set(spark, base))
 
 
 def feed_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """Working-set total, active sources and the last live arrival."""
     return DB.feed_stats(working_set(spark, base))
 
 
 def heat_grid_job(spark: SparkSession, base: str, cell_deg: float = 1.0) -> DataFrame:
+    """Severity-weighted working-set density per degree cell."""
     return DB.heat_grid(working_set(spark, base), cell_deg)
 
 
 def link_consecutive_job(spark: SparkSession, base: str, n: int = 200) -> DataFrame:
+    """Links between consecutive recent live events of one source."""
     return DB.link_consecutive(D.dedup_ids(live_events(spark, base)), n)
 
 
 def events_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
+    """Kept live events per minute of arrival, idle minutes included."""
     return DB.events_per_minute(D.dedup_ids(live_events(spark, base)))
 
 
 def infer_geo_job(spark: SparkSession, base: str) -> DataFrame:
+    """Map positions of live events from coordinates, text or country."""
     return P.infer_geo(live_events(spark, base)).select(
         "kafka_partition", "kafka_offset", "lat", "lon", "via"
     )
 
 
 def live_frames_job(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
+    """Live events packed into socket frames of at most 50."""
     return DB.live_frames(live_events(spark, base), size)
 
 
 def cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Social and wiki envelopes kept by the per-period rate cap."""
     return DB.cap_rate(envelopes(spark, base)).select(*ENVELOPE_KEY, "source", "window_start")
 
 
 def distinct_stories_approx_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate distinct stories per source and day."""
     flagged = K.flag_envelopes(envelopes(spark, base), as_of)
     checked = flagged.filter(F.col("_fresh") & F.col("_latin"))
     # An HLL sketch per group: exact while a group is small (list and set
@@ -353,30 +396,36 @@ def distinct_stories_approx_job(spark: SparkSession, base: str, as_of: str = AS_
 # -- places upkeep ---------------------------------------------------------
 
 def merge_learned_places_job(spark: SparkSession, base: str) -> DataFrame:
+    """The learned gazetteer overlay after adding resolved lookups."""
     return P.merge_learned_places(GZ.learned_layer(_table(spark, base, "places")),
                                   _table(spark, base, "place_lookups"))
 
 
 def unresolved_places_job(spark: SparkSession, base: str) -> DataFrame:
+    """Entity names no gazetteer entry or past lookup answers."""
     return P.unresolved_places(live_events(spark, base), gazetteer(spark, base),
                                _table(spark, base, "place_lookups"))
 
 
 def geocode_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    """How entity lookups are answered: base, learned or not at all."""
     return P.geocode_coverage(live_events(spark, base), gazetteer(spark, base))
 
 
 # -- latency probes --------------------------------------------------------
 
 def reconcile_delivery_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latency of every sent probe to its first landing."""
     return L.reconcile_delivery(_table(spark, base, "probe_log"))
 
 
 def latency_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per probe run: counts, miss rate and latency statistics."""
     return L.latency_summary(reconcile_delivery_job(spark, base))
 
 
 def latency_percentiles_approx_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per probe run: approximate latency percentiles."""
     return L.latency_percentiles_approx(reconcile_delivery_job(spark, base))
 
 
@@ -391,65 +440,79 @@ def _instant(as_of: str) -> datetime:
 
 
 def scan_export_archives_job(spark: SparkSession, base: str) -> DataFrame:
+    """Field lists of the lines of every landed export archive."""
     return EX.scan_export_archives(_table(spark, base, "export_files"))
 
 
 def select_new_exports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Export archives announced by the manifest polls, once each."""
     return EX.select_new_exports(_table(spark, base, "export_manifests"))
 
 
 def scan_conflict_pages_job(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the successful conflict-data pages."""
     return CF.scan_conflict_pages(_table(spark, base, "conflict_pages"))
 
 
 def scan_feed_entries_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row per entry of every well-formed feed document."""
     return FD.scan_feed_entries(_table(spark, base, "feed_documents"))
 
 
 def scan_post_commits_job(spark: SparkSession, base: str) -> DataFrame:
+    """Newly created posts with text from the social commits."""
     return PS.scan_post_commits(_table(spark, base, "post_commits"))
 
 
 def scan_change_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """English-wiki change messages and their fields."""
     return WK.scan_change_log(_table(spark, base, "wiki_changes"))
 
 
 def ingest_coded_exports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Conflict envelopes of the announced export archives."""
     return PR.ingest_coded_exports(_table(spark, base, "export_manifests"),
                                    _table(spark, base, "export_files"))
 
 
 def ingest_conflict_pages_job(spark: SparkSession, base: str, as_of: str = AS_OF,
                               previous_mark: str | None = None) -> DataFrame:
+    """Envelopes of the conflict-data records in the pull window."""
     return PR.ingest_conflict_pages(_table(spark, base, "conflict_pages"), _instant(as_of),
                                     previous_mark)
 
 
 def conflict_high_water_mark_job(spark: SparkSession, base: str, as_of: str = AS_OF,
                                  previous_mark: str | None = None) -> DataFrame:
+    """The next cursor of the incremental conflict-data pull."""
     return PR.conflict_high_water_mark(_table(spark, base, "conflict_pages"), _instant(as_of),
                                        previous_mark)
 
 
 def ingest_feeds_job(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes of new feed entries, each key once."""
     return PR.ingest_feeds(_table(spark, base, "feed_documents"))
 
 
 def ingest_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes of keyword-gated, rate-capped new posts."""
     return PR.ingest_posts(_table(spark, base, "post_commits"))
 
 
 def ingest_wiki_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes of keyword-gated English-wiki changes."""
     return PR.ingest_wiki_changes(_table(spark, base, "wiki_changes"))
 
 
 def backfill_exports_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
                          end: datetime = BACKFILL_END) -> DataFrame:
+    """Event-table rows one backfill over the slot range writes."""
     return BF.backfill_exports(spark, _table(spark, base, "export_files"), start, end)
 
 
 def backfill_summary_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
                          end: datetime = BACKFILL_END) -> DataFrame:
+    """Slots, empty slots and events written by a backfill."""
     return BF.backfill_summary(spark, _table(spark, base, "export_files"), start, end)
 
 
@@ -511,6 +574,7 @@ def stream_dedup_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_source_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Running events per source from the enriched stream, drained."""
     root = scratch_dir(spark, "stream-source-counts")
     msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
     _run(SL.start_source_counts(spark, msgs, f"{root}/out", f"{root}/checkpoint"))
@@ -518,6 +582,7 @@ def stream_source_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    """The rate cap on the raw stream with counts kept in state, drained."""
     root = scratch_dir(spark, "stream-cap-rate")
     msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
     SC.use_rocksdb_state(spark)
@@ -529,6 +594,7 @@ def stream_cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_feed_dedup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Feed intake as a stream with checkpointed seen keys, drained."""
     root = scratch_dir(spark, "stream-feed-dedup")
     docs = SL.read_feed_stream(spark, stream_source_path(base, "feed_documents"))
     SC.use_rocksdb_state(spark)
