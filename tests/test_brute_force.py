@@ -12,9 +12,7 @@ import uuid
 import zipfile
 
 import pyarrow.parquet as pq
-import pytest
 
-import frames
 from tidemark import rules
 from tidemark.plans import jobs
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemark import rules
 from tidemark.functions import canonical_uuid, hour_bucket, iso_naive, parse_iso_instant, uuid5
-from tidemark.operators.gates import as_of_literal
 from tidemark.operators.places import region_of
 from tidemark.schemas import STORED_COLUMNS, STORED_KEY
 

@@ -13,7 +13,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import parse_iso_instant
 from tidemark.operators import classify as C
 from tidemark.operators import dashboard as DB
 from tidemark.operators import latency as L
