@@ -229,3 +229,45 @@ def test_stored_rows_replace_bad_ids(spark):
     ids = [r["event_id"] for r in to_stored(df).collect()]
     assert ids[2] == "3266a33a-0000-4206-86f3-0000000000e6"
     assert all(len(i) == 36 and i.count("-") == 4 for i in ids) and len(set(ids)) == 3
+
+
+def _python_instant(text):
+    import datetime as dt
+
+    try:
+        t = dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_iso_parsing_agrees_with_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    digits = st.integers
+    parts = st.tuples(
+        digits(1990, 2030), digits(1, 12), digits(1, 28), st.booleans(), st.booleans(),
+        digits(0, 23), digits(0, 59), digits(0, 59), st.sampled_from(["", ".5", ".123456", ".1234"]),
+        st.sampled_from(["", "Z", "+00:00", "+02:00", "-05:30", "+0130"]),
+    )
+    collected = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(parts)
+    def gather(p):
+        y, mo, d, basic, with_time, h, mi, s, frac, off = p
+        date = f"{y:04d}{mo:02d}{d:02d}" if basic else f"{y:04d}-{mo:02d}-{d:02d}"
+        if not with_time:
+            collected.append(date)
+            return
+        time = f"{h:02d}{mi:02d}{s:02d}" if basic else f"{h:02d}:{mi:02d}:{s:02d}"
+        collected.append(f"{date}T{time}{frac}{off}")
+
+    gather()
+    df = spark.createDataFrame([(t,) for t in collected], "v string")
+    got = {r["v"]: r["t"] for r in df.select("v", parse_iso_instant(F.col("v")).alias("t")).collect()}
+    for text in collected:
+        assert got[text] == _python_instant(text), text
