@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.broadcast import bounded
 
 
 def reconcile_delivery(probes: DataFrame, timeout_s: int = 30) -> DataFrame:
@@ -64,7 +63,10 @@ def ranked_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
         (F.sum("_c").over(w) - F.col("_c")).alias("_before"),
         F.sum("_c").over(Window.partitionBy(group)).alias("_n"),
     )
-    joined = placed.join(bounded(offsets), ["_task", group])
+    # The offset table has one row per (task, group); adaptive execution
+    # broadcasts it once its measured size is known, without a second pass
+    # over the data to count it.
+    joined = placed.join(offsets, ["_task", group])
     return joined.select(
         *df.columns,
         (F.col("_before") + F.col("_local") - F.col("_first")).alias("_i"),
