@@ -11,6 +11,7 @@ from tidemark.functions import parse_iso_instant
 from tidemark.operators.dedup import dedup_ids
 from tidemark.operators.gates import as_of_literal
 from tidemark.operators.store import to_result
+from tidemark.session import materialize
 
 ARRIVAL = ["ingest_ts", "kafka_partition", "kafka_offset"]
 
@@ -223,9 +224,11 @@ def link_consecutive(kept: DataFrame, n: int = 200) -> DataFrame:
 
 def events_per_minute(kept: DataFrame) -> DataFrame:
     """Kept live events per minute of arrival, idle minutes included as 0."""
-    counts = kept.groupBy(F.date_trunc("minute", "ingest_ts").alias("minute_start")).agg(
+    # The per-minute counts feed both the span and the join below; they are
+    # written once so the kept events are not computed twice.
+    counts = materialize(kept.groupBy(F.date_trunc("minute", "ingest_ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("events")
-    )
+    ))
     span = counts.agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
     spine = span.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start")

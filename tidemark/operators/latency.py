@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 
 
 def reconcile_delivery(probes: DataFrame, timeout_s: int = 30) -> DataFrame:
@@ -77,25 +79,52 @@ def ranked_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
 def latency_summary(deliveries: DataFrame) -> DataFrame:
     """Per run: measured and missed counts, miss %, min, max, mean, and the
     median, p95 and p99 taken as ``sorted[floor(n p)]`` (p95 needs 20 rows,
-    p99 100)."""
-    measured = deliveries.filter(F.col("latency_ms").isNotNull()).select("run_id", "latency_ms")
-    ranked = ranked_within_groups(measured, "run_id", "latency_ms")
+    p99 100).
+
+    One range-partitioned pass over the deliveries (timed-out ones sort
+    first within their run) yields both the per-run figures and the
+    positions of the measured latencies, so the probe log is matched once.
+    """
+    rows = deliveries.select("run_id", "latency_ms")
+    ranged = rows.repartitionByRange("run_id", "latency_ms").sortWithinPartitions("run_id", "latency_ms")
+    mid = F.monotonically_increasing_id()
+    # Positions are numbered inside the range partitions, so every branch
+    # below must read the same numbering: it is written once.
+    placed = materialize(ranged.withColumn("_mid", mid).select(
+        "run_id", "latency_ms",
+        F.shiftright("_mid", 33).alias("_task"),
+        F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_local"),
+    ))
+    lat = F.col("latency_ms")
+    per_task = placed.groupBy("_task", "run_id").agg(
+        F.count(lat).alias("_c"),
+        F.count_if(lat.isNull()).alias("_missed"),
+        F.min(F.when(lat.isNotNull(), F.col("_local"))).alias("_first"),
+        F.min(lat).alias("_min"), F.max(lat).alias("_max"), F.sum(lat).alias("_sum"),
+    )
+    w = Window.partitionBy("run_id").orderBy("_task")
+    offsets = per_task.filter(F.col("_c") > 0).select(
+        "_task", "run_id", "_first",
+        (F.sum("_c").over(w) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(Window.partitionBy("run_id")).alias("_n"),
+    )
+    ranked = placed.filter(lat.isNotNull()).join(offsets, ["_task", "run_id"]).select(
+        "run_id", "latency_ms", (F.col("_before") + F.col("_local") - F.col("_first")).alias("_i"), "_n",
+    )
     i, n = F.col("_i"), F.col("_n")
     picks = ranked.filter(
         (i == F.floor(n / 2)) | (i == F.floor(n * 0.95)) | (i == F.floor(n * 0.99))
     ).groupBy("run_id").agg(
-        F.max(F.when(i == F.floor(n / 2), F.col("latency_ms"))).alias("median_ms"),
-        F.max(F.when((i == F.floor(n * 0.95)) & (n >= 20), F.col("latency_ms"))).alias("p95_ms"),
-        F.max(F.when((i == F.floor(n * 0.99)) & (n >= 100), F.col("latency_ms"))).alias("p99_ms"),
+        F.max(F.when(i == F.floor(n / 2), lat)).alias("median_ms"),
+        F.max(F.when((i == F.floor(n * 0.95)) & (n >= 20), lat)).alias("p95_ms"),
+        F.max(F.when((i == F.floor(n * 0.99)) & (n >= 100), lat)).alias("p99_ms"),
     )
-    counts = deliveries.groupBy("run_id").agg(
-        F.count("latency_ms").alias("measured"),
-        F.count_if(F.col("timed_out")).alias("missed"),
-        F.min("latency_ms").alias("min_ms"),
-        F.max("latency_ms").alias("max_ms"),
-        F.avg("latency_ms").alias("mean_ms"),
+    runs = per_task.groupBy("run_id").agg(
+        F.sum("_c").alias("measured"), F.sum("_missed").alias("missed"),
+        F.min("_min").alias("min_ms"), F.max("_max").alias("max_ms"),
+        (F.sum("_sum") / F.sum("_c")).alias("mean_ms"),
     )
-    out = counts.join(picks, "run_id", "left")
+    out = runs.join(picks, "run_id", "left")
     total = F.col("measured") + F.col("missed")
     return out.select(
         "run_id",

@@ -87,3 +87,18 @@ def spread(df, spark: SparkSession | None = None):
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a job and
+    must be the same in all of them (positions numbered inside range
+    partitions) or is costly to compute twice.  The lineage is cut there,
+    so a lost executor does not recompute the work above it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
