@@ -290,12 +290,16 @@ def cap_rate(envelopes: DataFrame, caps: dict[str, tuple[int, int]] | None = Non
     start = F.timestamp_micros(
         F.floor(epoch / (period * F.lit(1_000_000))).cast("bigint") * period * F.lit(1_000_000)
     )
-    staged = envelopes.withColumns({"_period": period, "_limit": limit}).withColumn(
+    staged = envelopes.withColumns({"_period": period, "_limit": F.coalesce(limit, F.lit(1))}).withColumn(
         "window_start", F.when(F.col("_period").isNotNull(), start)
     )
-    w = Window.partitionBy("source", "window_start").orderBy("ingest_ts", "seq", "kafka_partition", "topic")
-    capped = staged.filter(F.col("_period").isNotNull()).withColumn("_rn", F.row_number().over(w))
+    # One window over all rows: capped sources group by (source, period);
+    # every other row is a group of its own (keyed by its coordinates), so
+    # it always ranks first and passes.
+    own = F.when(F.col("_period").isNull(),
+                 F.concat_ws(":", "topic", F.col("kafka_partition").cast("string"), F.col("seq").cast("string")))
+    w = Window.partitionBy("source", "window_start", "_own").orderBy("ingest_ts", "seq", "kafka_partition", "topic")
     top_n = max(n for n, _ in caps.values())
-    capped = capped.filter((F.col("_rn") <= top_n) & (F.col("_rn") <= F.col("_limit"))).drop("_rn")
-    free = staged.filter(F.col("_period").isNull())
-    return capped.unionByName(free).drop("_period", "_limit")
+    ranked = staged.withColumn("_own", own).withColumn("_rn", F.row_number().over(w))
+    return ranked.filter((F.col("_rn") <= top_n) & (F.col("_rn") <= F.col("_limit"))).drop(
+        "_rn", "_own", "_period", "_limit")
