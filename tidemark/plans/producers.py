@@ -142,8 +142,7 @@ def ingest_coded_exports(manifests: DataFrame, files: DataFrame) -> DataFrame:
         F.regexp_extract("url", r"([^/]+)$", 1).alias("file_name")
     ).distinct()
     chosen = files.join(announced, "file_name", "left_semi")
-    rows = coded_fields(coded_rows(scan_export_archives(chosen).join(
-        files.select("file_name", "landed_at"), "file_name")))
+    rows = coded_fields(coded_rows(scan_export_archives(chosen, keep=["landed_at"])))
     return to_envelope(
         rows, "gdelt", F.col("_id"), F.col("_text"), F.lit(None).cast("string"),
         iso_utc(F.col("landed_at")), F.col("_url"),
