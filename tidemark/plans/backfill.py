@@ -16,7 +16,7 @@ from tidemark.functions import hour_bucket, stamp_to_timestamp, strip
 from tidemark.operators.classify import cameo_class, severity
 from tidemark.operators.dedup import first_per_key
 from tidemark.operators.places import region_of
-from tidemark.operators.store import EventTable, with_event_date
+from tidemark.operators.store import EventTable
 from tidemark.plans.producers import coded_fields, coded_rows
 from tidemark.schemas import STORED_COLUMNS
 from tidemark.sources.exports import SLOT_SECONDS, decode_archives, export_slots, scan_export_archives
@@ -183,5 +183,5 @@ class ResumableBackfill:
 
 __all__ = [
     "ResumableBackfill", "backfill_exports", "backfill_lines", "backfill_summary", "latest_per_id",
-    "slot_status", "with_event_date",
+    "slot_status",
 ]
