@@ -260,3 +260,16 @@ def newest_per_bucket(stored: DataFrame, n: int = 76) -> DataFrame:
     )
     ranked = stored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select(*STORED_KEY, F.col("rank").cast("int"))
+
+
+def region_hour_counts(stored: DataFrame, as_of: str | datetime, hours: int = 168) -> DataFrame:
+    """Rows per (region, time_bucket) over the hour of ``as_of`` and the
+    ``hours - 1`` before it, with the same pruning as ``recent_events``."""
+    if not isinstance(hours, int) or not 1 <= hours <= 8760:
+        raise ValueError("hours must be between 1 and 8760")
+    now = _as_datetime(as_of)
+    lo = now - timedelta(hours=hours - 1)
+    cond = (F.col("time_bucket") >= _bucket_of(lo)) & (F.col("time_bucket") <= _bucket_of(now)) & F.col(
+        "event_date").between((lo - timedelta(days=1)).date().isoformat(),
+                              (now + timedelta(days=1)).date().isoformat())
+    return stored.filter(cond).groupBy("region", "time_bucket").agg(F.count(F.lit(1)).alias("events"))

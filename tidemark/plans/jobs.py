@@ -654,3 +654,8 @@ def stream_live_frames_job(spark: SparkSession, base: str, size: int = 50) -> Da
 def consumer_funnel_by_source_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """The consumer funnel per source: which feed loses envelopes at which gate."""
     return K.consumer_funnel(envelopes(spark, base), as_of, by=["source"])
+
+
+def region_hour_counts_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Events per region and hour bucket of the event table over the last 168 hours."""
+    return S.region_hour_counts(event_rows(spark, base), as_of)
