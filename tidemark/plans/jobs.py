@@ -440,7 +440,7 @@ def _instant(as_of: str) -> datetime:
 
 def scan_export_archives_job(spark: SparkSession, base: str) -> DataFrame:
     """Field lists of the lines of every landed export archive."""
-    return EX.scan_export_archives(_table(spark, base, "export_files"))
+    return EX.scan_export_archives(spread(_table(spark, base, "export_files")))
 
 
 def select_new_exports_job(spark: SparkSession, base: str) -> DataFrame:
@@ -471,7 +471,7 @@ def scan_change_log_job(spark: SparkSession, base: str) -> DataFrame:
 def ingest_coded_exports_job(spark: SparkSession, base: str) -> DataFrame:
     """Conflict envelopes of the announced export archives."""
     return PR.ingest_coded_exports(_table(spark, base, "export_manifests"),
-                                   _table(spark, base, "export_files"))
+                                   spread(_table(spark, base, "export_files")))
 
 
 def ingest_conflict_pages_job(spark: SparkSession, base: str, as_of: str = AS_OF,
@@ -506,13 +506,13 @@ def ingest_wiki_changes_job(spark: SparkSession, base: str) -> DataFrame:
 def backfill_exports_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
                          end: datetime = BACKFILL_END) -> DataFrame:
     """Event-table rows one backfill over the slot range writes."""
-    return BF.backfill_exports(spark, _table(spark, base, "export_files"), start, end)
+    return BF.backfill_exports(spark, spread(_table(spark, base, "export_files")), start, end)
 
 
 def backfill_summary_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
                          end: datetime = BACKFILL_END) -> DataFrame:
     """Slots, empty slots and events written by a backfill."""
-    return BF.backfill_summary(spark, _table(spark, base, "export_files"), start, end)
+    return BF.backfill_summary(spark, spread(_table(spark, base, "export_files")), start, end)
 
 
 def resume_backfill_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
@@ -520,7 +520,7 @@ def resume_backfill_job(spark: SparkSession, base: str, start: datetime = BACKFI
                         stop_after_batches: int = 1) -> DataFrame:
     """Runs a backfill that stops after some batches, restarts it with the
     same arguments, and returns the finished result."""
-    files = _table(spark, base, "export_files")
+    files = spread(_table(spark, base, "export_files"))
     runner = BF.ResumableBackfill(spark, scratch_dir(spark, "backfill"))
     runner.run(files, start, end, batch_slots=96 * batch_days, stop_after_batches=stop_after_batches)
     runner.run(files, start, end, batch_slots=96 * batch_days)
@@ -615,7 +615,7 @@ def quarantined_messages_job(spark: SparkSession, base: str) -> DataFrame:
 
 def export_archive_status_job(spark: SparkSession, base: str) -> DataFrame:
     """Landed export archives by decode status (ok, empty, broken)."""
-    return EX.archive_status_counts(_table(spark, base, "export_files"))
+    return EX.archive_status_counts(spread(_table(spark, base, "export_files")))
 
 
 def rejected_feed_documents_job(spark: SparkSession, base: str) -> DataFrame:
@@ -626,7 +626,7 @@ def rejected_feed_documents_job(spark: SparkSession, base: str) -> DataFrame:
 def backfill_slot_status_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
                              end: datetime = BACKFILL_END) -> DataFrame:
     """Per backfill slot: archives found, archives decoded and lines written."""
-    return BF.slot_status(spark, _table(spark, base, "export_files"), start, end)
+    return BF.slot_status(spark, spread(_table(spark, base, "export_files")), start, end)
 
 
 def stream_events_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
