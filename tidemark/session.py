@@ -83,8 +83,13 @@ def spread(df, spark: SparkSession | None = None):
     returned as it is, without a shuffle.
     """
     spark = spark or df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (remote clients) keep the input as is.
+        return df
+    if have < want:
         return df.repartition(want)
     return df
 
