@@ -58,3 +58,24 @@ def test_learned_layer_round_trip(spark, data_dir):
     assert back.count() == overlay.count() == back.select("pos").distinct().count()
     again = merge_learned_places(learned_layer(back), lookups.limit(0))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, overlay.collect()))
+
+
+def test_serving_arguments_are_validated(spark, data_dir):
+    import pytest
+
+    from tidemark.operators.store import recent_events, region_hour_counts
+
+    rows = jobs.event_rows(spark, os.path.join(data_dir, "sf0.001"))
+    for bad in ({"hours": 0}, {"hours": 8761}, {"limit": 0}, {"limit": 20001}):
+        with pytest.raises(ValueError):
+            recent_events(rows, jobs.AS_OF, **bad)
+    with pytest.raises(ValueError):
+        region_hour_counts(rows, jobs.AS_OF, hours=0)
+    assert recent_events(rows, jobs.AS_OF, hours=8760, limit=20000).count() >= 0
+    assert _unknown_bucket_rows(spark, rows) == 0
+
+
+def _unknown_bucket_rows(spark, rows):
+    from tidemark.operators.store import bucket_events
+
+    return bucket_events(rows, "nowhere", "1999-01-01T00").count()
