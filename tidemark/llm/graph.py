@@ -49,3 +49,13 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
             "node", F.coalesce("_m", "_l").alias("_l")
         )
     return labels.select("node", F.col("_l").alias("component"))
+
+
+def smallest_member(nodes: DataFrame, links: DataFrame, left: str, right: str) -> DataFrame:
+    """(``node``, ``component_id``) for every row of ``nodes``, whose columns
+    are ``node`` and ``first``: the smallest ``first`` among all nodes that
+    the links connect with it, its own if it has no links."""
+    member = materialize(nodes.join(components(links, left, right), "node", "left"))
+    smallest = member.filter("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
+    return materialize(member.join(materialize(smallest), "component", "left").select(
+        "node", F.coalesce("smallest", "first").alias("component_id")))

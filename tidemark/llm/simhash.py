@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.graph import components
+from tidemark.llm.graph import smallest_member
 from tidemark.session import materialize, table_path
 
 BITS = 64
@@ -52,20 +52,20 @@ def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(per_batch, "doc_id long, fp long")
 
 
-def _variants(fp: Column, max_bits: int) -> Column:
-    """One key per bit position: the position and its segment without that
-    bit.  With ``max_bits`` // 2 + 1 segments, two fingerprints within
-    ``max_bits`` differ by at most one bit in some segment, so they share the
-    key of that bit."""
+def _variants(fps: DataFrame, max_bits: int) -> DataFrame:
+    """One key per fingerprint and bit position: the position and its segment
+    without that bit.  With ``max_bits`` // 2 + 1 segments, two fingerprints
+    within ``max_bits`` differ by at most one bit in some segment, so they
+    share the key of that bit."""
     parts = max_bits // 2 + 1
     cuts = [BITS * i // parts for i in range(parts + 1)]
-    keys = []
-    for low, high in zip(cuts, cuts[1:]):
-        for bit in range(low, high):
-            mask = ((1 << (high - low)) - 1) & ~(1 << (bit - low))
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"),
-                                 F.shiftrightunsigned(fp, low).bitwiseAND(F.lit(mask)).alias("rest")))
-    return F.array(*keys)
+    spans = [(low, high) for low, high in zip(cuts, cuts[1:]) for _ in range(low, high)]
+    masks = [((1 << (high - low)) - 1) & ~(1 << (bit - low)) for bit, (low, high) in enumerate(spans)]
+    shift = F.get(F.lit([low for low, _ in spans]), F.col("bit"))
+    mask = F.get(F.lit(masks).cast("array<bigint>"), F.col("bit"))
+    every = fps.select("fp", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit"))
+    rest = F.call_function("shiftrightunsigned", F.col("fp"), shift).bitwiseAND(mask)
+    return every.select("fp", F.shiftleft(F.col("bit").cast("long"), 57).bitwiseOR(rest).alias("key"))
 
 
 def _joined(fps: np.ndarray, group: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +103,7 @@ def near_fingerprints(distinct: DataFrame, max_bits: int, block: int = BLOCK) ->
     of more than ``block`` members is cut into blocks and every pair of
     blocks is a group of its own, so that large buckets spread over tasks.
     """
-    keyed = distinct.select("fp", F.explode(_variants(F.col("fp"), max_bits)).alias("key"))
+    keyed = _variants(distinct, max_bits)
     large = materialize(
         keyed.groupBy("key").count().filter(F.col("count") > block)
         .select("key", F.ceil(F.col("count") / block).cast("int").alias("parts"))
@@ -149,11 +149,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Data
     """
     marks = materialize(fingerprints(docs, shingle))
     distinct = materialize(marks.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    found = components(near_fingerprints(distinct.select("fp"), max_bits), "a", "b")
-    member = materialize(distinct.join(found.withColumnRenamed("node", "fp"), "fp", "left"))
-    smallest = member.filter("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
-    group = materialize(member.join(materialize(smallest), "component", "left").select(
-        "fp", F.coalesce("smallest", "first").alias("component_id")))
+    links = near_fingerprints(distinct.select("fp"), max_bits)
+    group = smallest_member(distinct.withColumnRenamed("fp", "node"), links, "a", "b").withColumnRenamed("node", "fp")
     return marks.join(group, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
