@@ -18,22 +18,26 @@ BLOCK = 2000
 CHUNK_ROWS = 400_000
 
 
-def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
-    """The SimHash of a text: a bit is set if it is set in over half of the
-    shingle hashes.  Words are split at ASCII white space and A-Z lower-cased;
-    a text of fewer than ``shingle`` words is one shingle; no words give 0."""
+def shingle_hashes(text: str | None, shingle: int, seed: int = 42) -> np.ndarray:
+    """XXH64 of every ``shingle`` neighbouring words, joined by one space.
+    Words are split at ASCII white space and A-Z lower-cased.  Fewer words are
+    one shingle; no words give none."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
-        return 0
+        return np.empty(0, np.uint64)
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
-    if len(words) > shingle:
-        ends, starts = ends[shingle - 1:], starts[: len(words) - shingle + 1]
-    else:
-        ends, starts = ends[-1:], starts[:1]
+    width = min(shingle, len(words))
+    spans = zip(starts[:len(words) - width + 1].tolist(), ends[width - 1:].tolist())
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[a:b], seed) for a, b in zip(starts.tolist(), ends.tolist())), "<u8", len(ends))
+    return np.fromiter((digest(joined[a:b], seed) for a, b in spans), "<u8", len(words) - width + 1)
+
+
+def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
+    """The SimHash of a text: a bit is set if it is set in over half of the
+    shingle hashes; a text without words has 0."""
+    hashes = shingle_hashes(text, shingle, seed)
     counts = np.zeros(BITS, np.int64)
     for i in range(0, len(hashes), 1 << 14):
         block = hashes[i:i + (1 << 14)].view(np.uint8).reshape(-1, 8)
