@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,7 +280,7 @@ def _coder(model: bytes) -> PieceCoder:
 
 def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Slices of a column that hold about BATCH_CHARS bytes each, one text at least."""
-    sizes = np.cumsum([x or 0 for x in pa.compute.binary_length(texts).to_pylist()])
+    sizes = np.cumsum([x or 0 for x in pc.binary_length(texts).to_pylist()])
     at = 0
     while at < len(texts):
         done = sizes[at - 1] if at else 0
