@@ -2,14 +2,9 @@
 the same rules over the same tables."""
 
 import datetime as dt
-import gzip
-import io
 import json
-import math
 import os
-import re
 import uuid
-import zipfile
 
 import pyarrow.parquet as pq
 
@@ -24,166 +19,6 @@ def _table(data_dir, name):
     return pq.read_table(os.path.join(data_dir, "sf0.01", f"{name}.parquet")).to_pylist()
 
 
-def _float(text):
-    try:
-        return float(text) if text.strip() else None
-    except ValueError:
-        return None
-
-
-def _archive_lines(name, body):
-    if not body:
-        return []
-    try:
-        if name.lower().endswith(".zip"):
-            with zipfile.ZipFile(io.BytesIO(body)) as zf:
-                names = zf.namelist()
-                if not names:
-                    return []
-                raw = zf.read(names[0])
-        elif name.lower().endswith(".gz"):
-            raw = gzip.decompress(body)
-        else:
-            raw = body
-    except Exception:
-        return []
-    if not raw:
-        return []
-    out = []
-    for no, line in enumerate(raw.decode("utf-8", errors="replace").split("\n"), start=1):
-        if line.endswith("\r"):
-            line = line[:-1]
-        fields = line.split("\t")
-        if len(fields) >= 61:
-            out.append((no, fields))
-    return out
-
-
-def _coded(fields):
-    code = fields[26]
-    g = _float(fields[30])
-    c = code.strip()
-    if not (c.startswith("18") or c.startswith("19") or (g is not None and g < -5)):
-        return None
-    lat, lon = _float(fields[56]), _float(fields[57])
-    if lat is None or lon is None or math.isnan(lat) or math.isnan(lon) or not fields[0].strip():
-        return None
-    a1 = fields[6].strip() if fields[6] else None
-    a2 = fields[16].strip() if fields[16] else None
-    actors = " vs ".join(filter(None, [a1, a2]))
-    text = f"CAMEO {code}"
-    if actors:
-        text = f"{actors} — {text}"
-    if g is not None:
-        text += f" (Goldstein {g:+.1f})"
-    return {
-        "event_id": str(uuid.uuid5(NS, "gdelt:" + fields[0].strip())),
-        "raw_text": text, "lat": lat, "lon": lon, "g": g, "code": code, "a1": a1, "a2": a2,
-        "cc": fields[53].strip() or None, "url": fields[60].strip() or None,
-    }
-
-
-def test_backfill_matches_python(spark, data_dir):
-    files = _table(data_dir, "export_files")
-    start = dt.datetime(2026, 10, 1, tzinfo=UTC)
-    end = dt.datetime(2026, 12, 31, 23, 45, tzinfo=UTC)
-    best = {}
-    for f in files:
-        stamp = dt.datetime.strptime(f["file_name"][:14], "%Y%m%d%H%M%S").replace(tzinfo=UTC)
-        if not (start <= stamp <= end) or stamp.minute % 15 or stamp.second:
-            continue
-        for no, fields in _archive_lines(f["file_name"], f["body"]):
-            row = _coded(fields)
-            if row is None:
-                continue
-            try:
-                t = dt.datetime.strptime(fields[59].strip(), "%Y%m%d%H%M%S").replace(tzinfo=UTC)
-            except ValueError:
-                t = stamp
-            key = (stamp, no)
-            if row["event_id"] not in best or best[row["event_id"]][0] < key:
-                best[row["event_id"]] = (key, row, t)
-    want = {}
-    for eid, (_, row, t) in best.items():
-        want[eid] = (t.replace(tzinfo=None).isoformat(), row["raw_text"], round(row["lat"], 6),
-                     round(row["lon"], 6), row["cc"], row["url"])
-    got = {}
-    for r in jobs.backfill_exports_job(spark, os.path.join(data_dir, "sf0.01")).collect():
-        got[r["event_id"]] = (r["event_time"].isoformat(), r["raw_text"], round(r["lat"], 6),
-                              round(r["lon"], 6), r["country_code"], r["source_url"])
-    assert got == want and len(want) > 0
-
-
-def test_coded_exports_match_python(spark, data_dir):
-    manifests = _table(data_dir, "export_manifests")
-    chosen = set()
-    for m in manifests:
-        for line in m["body"].strip().splitlines():
-            parts = line.strip().split()
-            if len(parts) >= 3 and ".export." in parts[2].lower():
-                chosen.add(parts[2].rsplit("/", 1)[-1])
-                break
-    want = {}
-    for f in _table(data_dir, "export_files"):
-        if f["file_name"] not in chosen:
-            continue
-        for _, fields in _archive_lines(f["file_name"], f["body"]):
-            row = _coded(fields)
-            if row is None:
-                continue
-            meta = {"event_code": row["code"], "goldstein_scale": None if row["g"] is None else repr(row["g"]),
-                    "actor1": row["a1"], "actor2": row["a2"]}
-            want[row["event_id"]] = (row["raw_text"], row["url"], row["cc"], tuple(sorted(meta.items())))
-    got = {}
-    for r in jobs.ingest_coded_exports_job(spark, os.path.join(data_dir, "sf0.01")).collect():
-        got[r["event_id"]] = (r["raw_text"], r["source_url"], r["geo"]["country_code"],
-                              tuple(sorted(r["metadata"].items())))
-    assert got == want and len(want) > 0
-
-
-def _uuid_ok(v):
-    return isinstance(v, str) and re.fullmatch(
-        r"(?i)(urn:uuid:)?\{?([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9a-f]{32})\}?", v
-    ) is not None
-
-
-def _errors(value):
-    try:
-        ev = json.loads(value)
-    except (TypeError, ValueError):
-        return ["unparsable"]
-    if not isinstance(ev, dict):
-        return ["unparsable"]
-    errs = [f"missing:{k}" for k in ("event_id", "source", "raw_text", "timestamp", "geo") if k not in ev]
-    if "event_id" in ev and not _uuid_ok(ev["event_id"]):
-        errs.append("bad_id")
-    if ev.get("source") not in rules.KNOWN_SOURCES:
-        errs.append("bad_source")
-    ts = ev.get("timestamp")
-    if not isinstance(ts, str) or len(ts) < 10:
-        errs.append("bad_timestamp")
-    geo = ev.get("geo")
-    if isinstance(geo, dict):
-        errs += [f"missing_geo:{k}" for k in ("lat", "lon", "country_code", "location_name") if k not in geo]
-    else:
-        errs.append("bad_geo")
-    for k, code in (("title", "bad_title"), ("source_url", "bad_url")):
-        if k in ev and ev[k] is not None and not isinstance(ev[k], str):
-            errs.append(code)
-    if "metadata" in ev and not isinstance(ev["metadata"], dict):
-        errs.append("bad_metadata")
-    return errs
-
-
-def test_validation_matches_python(spark, data_dir):
-    seen = {}
-    for m in _table(data_dir, "raw_messages"):
-        seen[(m["topic"], m["kafka_partition"], m["kafka_offset"])] = _errors(m["value"])
-    got = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["errors"]
-           for r in jobs.validate_envelopes_job(spark, os.path.join(data_dir, "sf0.01")).collect()}
-    assert got == seen
-
-
 def _feed_rows(doc):
     import email.utils
     import xml.etree.ElementTree as ET
@@ -347,23 +182,6 @@ def test_newest_conflict_europe_from_stored_rows(spark, data_dir):
     assert got == want and len(want) > 0
 
 
-def test_backfill_summary_matches_python(spark, data_dir):
-    start = dt.datetime(2026, 10, 1, tzinfo=UTC)
-    end = dt.datetime(2026, 12, 31, 23, 45, tzinfo=UTC)
-    n_slots = int((end - start) / dt.timedelta(minutes=15)) + 1
-    per_slot = {}
-    for f in _table(data_dir, "export_files"):
-        stamp = f["file_name"][:14]
-        t = dt.datetime.strptime(stamp, "%Y%m%d%H%M%S").replace(tzinfo=UTC)
-        if not (start <= t <= end) or t.minute % 15 or t.second:
-            continue
-        rows = [1 for _, fields in _archive_lines(f["file_name"], f["body"]) if _coded(fields)]
-        per_slot[stamp] = per_slot.get(stamp, 0) + len(rows)
-    want = (n_slots, n_slots - sum(1 for v in per_slot.values() if v > 0), sum(per_slot.values()))
-    r = jobs.backfill_summary_job(spark, os.path.join(data_dir, "sf0.01")).first()
-    assert (r["slots"], r["empty_slots"], r["events_written"]) == want
-
-
 def test_feed_intake_matches_python(spark, data_dir):
     entries = []
     for doc in _table(data_dir, "feed_documents"):

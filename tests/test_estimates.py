@@ -23,7 +23,7 @@ def test_approx_percentiles_within_one_percent(spark):
         n = len(xs)
         for p, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
             pos = [i for i, x in enumerate(xs) if x == got[run][col]]
-            assert pos and min(abs(i - int(n * p)) for i in pos) <= 0.01 * n + 1
+            assert pos and min(abs(i - int(n * p)) for i in pos) <= 0.01 * n
     assert got["none"]["measured"] == 0 and got["none"]["p50_ms"] is None
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 in extended or basic form; the time, its parts and the offset are
-# optional; no offset means UTC.
+# optional; only a time can have an offset, and no offset means UTC.
 _ISO = (
-    r"^(\d{4})-?(\d{2})-?(\d{2})"
-    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"^(?=\d{8}|\d{4}-\d{2}-)(\d{4})-?(\d{2})-?(\d{2})"
+    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 # The common shape, which a plain cast already reads exactly.
-_CANONICAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
+_CANONICAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_instant(col: Column) -> Column:

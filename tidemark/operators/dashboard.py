@@ -117,7 +117,11 @@ def utf16_length(c: Column) -> Column:
 
 
 def utf16_prefix(c: Column, units: int) -> Column:
-    return F.decode(F.substring(F.encode(c, "UTF-16BE"), 1, 2 * units), "UTF-16BE")
+    """The first ``units`` UTF-16 units, one less if the cut would split a character."""
+    code = F.encode(c, "UTF-16BE")
+    splits = F.hex(F.substring(code, 2 * units - 1, 1)).between("D8", "DB")
+    whole, shorter = F.substring(code, 1, 2 * units), F.substring(code, 1, 2 * units - 2)
+    return F.decode(F.when(splits, shorter).otherwise(whole), "UTF-16BE")
 
 
 def display_title(title: Column, raw_text: Column, source: Column, location_name: Column,

@@ -142,10 +142,12 @@ def latency_summary(deliveries: DataFrame) -> DataFrame:
 
 def latency_percentiles_approx(deliveries: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, p95 and p99 per run (rank error about n/accuracy),
-    with a bounded sketch per run instead of a full sort."""
+    with a bounded sketch per run instead of a full sort.  The fractions are
+    raised a little so that a whole n p means the value after it, as in
+    ``sorted[floor(n p)]``."""
     q = deliveries.groupBy("run_id").agg(
         F.count("latency_ms").alias("measured"),
-        F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("_q"),
+        F.percentile_approx("latency_ms", [q + 1e-9 for q in (0.5, 0.95, 0.99)], accuracy).alias("_q"),
     )
     return q.select(
         "run_id",

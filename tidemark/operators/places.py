@@ -209,14 +209,10 @@ def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
     text = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, MAX_TEXT_CHARS)
     cols = df.columns
     staged = df.select("*", _candidates(text, k).alias("_cands"))
-    literal = (F.expr("array(" + ", ".join(sql_literal(x) for x in keys) + ")") if keys
-               else F.array().cast("array<string>"))
-    staged = staged.select(
-        "*",
-        F.array_intersect(F.transform("_cands", lambda c: F.lower(c["txt"])), literal).alias("_hits"),
-    )
-    matched = F.filter("_cands", lambda c: F.array_contains(F.col("_hits"), F.lower(c["txt"])))
-    entities, _ = _choose(F.when(F.size("_hits") > 0, matched))
+    # A long literal list is a hash set that is built once for all rows.
+    known = ", ".join(sql_literal(x) for x in keys) or "NULL"
+    staged = staged.select("*", F.expr(f"filter(_cands, c -> lower(c.txt) IN ({known}))").alias("_hits"))
+    entities, _ = _choose(F.when(F.size("_hits") > 0, F.col("_hits")))
     staged = staged.select(
         *cols, F.coalesce(_first_spelling(entities), F.array().cast("array<string>")).alias("entities")
     )

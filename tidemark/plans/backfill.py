@@ -23,7 +23,11 @@ from tidemark.sources.exports import SLOT_SECONDS, decode_archives, export_slots
 
 
 def _slot_files(files: DataFrame, slots: DataFrame) -> DataFrame:
+    """The archives of the slots.  The plain range on the name reaches the
+    Parquet scan, so bodies of archives before or after are not read."""
     stamp_text = F.regexp_extract("file_name", r"^(\d{14})", 1)
+    first, last = slots.agg(F.min("stamp_text"), F.max("stamp_text")).first()
+    files = files.filter((F.col("file_name") >= (first or "")) & (F.col("file_name") < (last or "") + "~"))
     return files.withColumn("stamp_text", stamp_text).join(
         slots.select("stamp_text"), "stamp_text", "left_semi"
     )

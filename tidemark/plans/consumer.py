@@ -56,18 +56,16 @@ def flag_envelopes(envelopes: DataFrame, as_of: str | datetime, gates: bool = Tr
 def survivors(envelopes: DataFrame, as_of: str | datetime, gates: bool = True) -> DataFrame:
     """Envelopes passing both gates and first to arrive with their story hash.
 
-    Per hash, rows passing both gates sort first, then by arrival; the first
-    row is kept when it passes.  That is the first passing arrival of every
-    hash, and the gate flags stay plain columns of one projection.
+    Rows that fail a gate are left out before the shuffle by story hash.
     """
-    flagged = flag_envelopes(envelopes, as_of, gates).withColumn(
-        "_pass", F.col("_fresh") & F.col("_latin")
-    )
-    w = Window.partitionBy("dedupe_hash").orderBy(
-        F.col("_pass").desc(), *[F.col(c).asc_nulls_last() for c in ARRIVAL], F.col("topic")
-    )
-    first = flagged.withColumn("_rn", F.row_number().over(w))
-    return first.filter((F.col("_rn") == 1) & F.col("_pass")).drop("_rn", "_pass")
+    return first_arrivals(flag_envelopes(envelopes, as_of, gates))
+
+
+def first_arrivals(flagged: DataFrame) -> DataFrame:
+    """Of the rows that passed both gates, the first arrival of every story hash."""
+    w = Window.partitionBy("dedupe_hash").orderBy(*[F.col(c).asc_nulls_last() for c in ARRIVAL], F.col("topic"))
+    passed = flagged.filter(F.col("_fresh") & F.col("_latin"))
+    return passed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def enrich(rows: DataFrame, gazetteer, keep: list[str] | None = None) -> DataFrame:
@@ -131,8 +129,10 @@ def consumer_funnel(envelopes: DataFrame, as_of: str | datetime,
     """Processed, stale, non-Latin, dedup-checked, duplicate, distinct-key and
     written counts of one run, in one aggregation; ``by`` splits them by
     columns (``source`` keeps the laws per group, as the story hash
-    includes the source)."""
+    includes the source).  Messages read twice count once: only their flags
+    and hashes are compared, not their texts."""
     flagged = flag_envelopes(envelopes, as_of, gates=True)
+    flagged = flagged.select(*ENVELOPE_KEY, *(by or []), "_fresh", "_latin", "dedupe_hash").distinct()
     checked = F.col("_fresh") & F.col("_latin")
     grouped = flagged.groupBy(*by) if by else flagged
     agg = grouped.agg(
@@ -196,13 +196,8 @@ def run_consumer(envelopes: DataFrame, gazetteer, as_of: str | datetime, table,
         F.count_if(~F.col("_fresh")).alias("stale"),
         F.count_if(F.col("_fresh") & ~F.col("_latin")).alias("non_latin"),
         F.count_if(F.col("_fresh") & F.col("_latin")).alias("dedup_checked"),
-    ).withColumn("_pass", F.col("_fresh") & F.col("_latin"))
-    w = Window.partitionBy("dedupe_hash").orderBy(
-        F.col("_pass").desc(), *[F.col(c).asc_nulls_last() for c in ARRIVAL], F.col("topic")
     )
-    kept = flagged.withColumn("_rn", F.row_number().over(w)).filter(
-        (F.col("_rn") == 1) & F.col("_pass")).drop("_rn", "_pass")
-    enriched = enrich(kept, gazetteer, keep=["_t"]).persist()
+    enriched = enrich(first_arrivals(flagged), gazetteer, keep=["_t"]).persist()
     try:
         table.append(to_stored(enriched))
         write_topic(publish_enriched(enriched), feed_path, run_id)

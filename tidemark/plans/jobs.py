@@ -44,6 +44,9 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def envelopes(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
+    """Envelopes of the raw topics.  Jobs that return a few columns per message
+    read with ``distinct=False`` and drop copies at the end, so filters reach
+    the parsed rows and no message text is shuffled."""
     return R.read_raw_envelopes(spread(_table(spark, base, "raw_messages")), distinct)
 
 
@@ -73,53 +76,53 @@ def validate_envelopes_job(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_fresh_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Envelopes that pass the freshness gate at the reporting instant."""
-    return G.filter_fresh(envelopes(spark, base), as_of).select(*ENVELOPE_KEY, "event_id", "source")
+    return G.filter_fresh(envelopes(spark, base, distinct=False), as_of).select(*ENVELOPE_KEY, "event_id", "source").distinct()
 
 
 def filter_latin_job(spark: SparkSession, base: str) -> DataFrame:
     """Envelopes written mainly in Latin script, with their letter counts."""
-    return G.filter_latin(envelopes(spark, base)).select(
+    return G.filter_latin(envelopes(spark, base, distinct=False)).select(
         *ENVELOPE_KEY, "event_id", "latin", "non_latin"
-    )
+    ).distinct()
 
 
 def dedup_content_job(spark: SparkSession, base: str) -> DataFrame:
     """First arrival of every story hash."""
-    return D.dedup_content(envelopes(spark, base)).select(*ENVELOPE_KEY, "event_id", "dedupe_hash")
+    return D.dedup_content(envelopes(spark, base, distinct=False)).select(*ENVELOPE_KEY, "event_id", "dedupe_hash")
 
 
 # -- classification --------------------------------------------------------
 
 def classify_text_job(spark: SparkSession, base: str) -> DataFrame:
     """Keyword class and confidence of every envelope's text."""
-    env = envelopes(spark, base).withColumn(
+    env = envelopes(spark, base, distinct=False).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
-    return C.classify_text(env, "_text").select(*ENVELOPE_KEY, "event_type", "confidence")
+    return C.classify_text(env, "_text").select(*ENVELOPE_KEY, "event_type", "confidence").distinct()
 
 
 def classify_cameo_job(spark: SparkSession, base: str) -> DataFrame:
     """Class and confidence of coded events from their event code."""
-    env = envelopes(spark, base).filter(F.col("source") == "gdelt")
+    env = envelopes(spark, base, distinct=False).filter(F.col("source") == "gdelt")
     kind, conf = C.cameo_class(C.metadata_value("event_code"))
     return env.select(
         *ENVELOPE_KEY,
         C.metadata_value("event_code").alias("event_code"),
         kind.alias("event_type"),
         conf.alias("confidence"),
-    )
+    ).distinct()
 
 
 def classify_acled_job(spark: SparkSession, base: str) -> DataFrame:
     """Class and confidence of conflict-data records from their label."""
-    env = envelopes(spark, base).filter(F.col("source") == "acled")
+    env = envelopes(spark, base, distinct=False).filter(F.col("source") == "acled")
     kind, conf = C.acled_class(C.metadata_value("event_type"))
     return env.select(
         *ENVELOPE_KEY,
         F.lower(C.metadata_value("event_type")).alias("label"),
         kind.alias("event_type"),
         conf.alias("confidence"),
-    )
+    ).distinct()
 
 
 def score_severity_job(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +133,7 @@ def score_severity_job(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_structured_job(spark: SparkSession, base: str) -> DataFrame:
     """Classes and severity of coded and conflict-data envelopes."""
-    env = envelopes(spark, base).filter(F.col("source").isin("gdelt", "acled"))
+    env = envelopes(spark, base, distinct=False).filter(F.col("source").isin("gdelt", "acled"))
     src = F.col("source")
     c_kind, c_conf = C.cameo_class(C.metadata_value("event_code"))
     a_kind, a_conf = C.acled_class(C.metadata_value("event_type"))
@@ -143,7 +146,7 @@ def enrich_structured_job(spark: SparkSession, base: str) -> DataFrame:
     )
     return C.score_severity(typed).select(
         *ENVELOPE_KEY, "event_type", "confidence", "severity", "entities"
-    )
+    ).distinct()
 
 
 def _text_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -167,11 +170,11 @@ def load_gazetteer_job(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_places_job(spark: SparkSession, base: str) -> DataFrame:
     """Gazetteer place names mentioned in every envelope's text."""
-    env = envelopes(spark, base).withColumn(
+    env = envelopes(spark, base, distinct=False).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
     return P.extract_places(env.select(*ENVELOPE_KEY, "_text"), ENVELOPE_KEY, "_text",
-                            gazetteer(spark, base)).select(*ENVELOPE_KEY, "entities")
+                            gazetteer(spark, base)).select(*ENVELOPE_KEY, "entities").distinct()
 
 
 def geocode_names_job(spark: SparkSession, base: str) -> DataFrame:
@@ -182,7 +185,7 @@ def geocode_names_job(spark: SparkSession, base: str) -> DataFrame:
 
 def geocode_entities_job(spark: SparkSession, base: str) -> DataFrame:
     """Envelope positions filled from their best place mention."""
-    env = envelopes(spark, base).withColumn(
+    env = envelopes(spark, base, distinct=False).withColumn(
         "_text", C.enrichment_text(F.col("raw_text"), F.col("title"))
     )
     joined = P.with_place_mentions(env, ENVELOPE_KEY, "_text", gazetteer(spark, base))
@@ -194,17 +197,17 @@ def geocode_entities_job(spark: SparkSession, base: str) -> DataFrame:
         geo["country_code"].alias("country_code"),
         geo["location_name"].alias("location_name"),
         matched.alias("matched_name"),
-    )
+    ).distinct()
 
 
 def assign_region_job(spark: SparkSession, base: str) -> DataFrame:
     """Event-table region of every envelope's country code."""
-    env = envelopes(spark, base)
+    env = envelopes(spark, base, distinct=False)
     return env.select(
         *ENVELOPE_KEY,
         F.col("geo.country_code").alias("country_code"),
         P.region_of(F.col("geo.country_code")).alias("region"),
-    )
+    ).distinct()
 
 
 # -- consumer --------------------------------------------------------------
@@ -231,7 +234,7 @@ def to_stored_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFra
 
 def consumer_funnel_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Processed, dropped, deduplicated and written counts of the consumer."""
-    return K.consumer_funnel(envelopes(spark, base), as_of)
+    return K.consumer_funnel(envelopes(spark, base, distinct=False), as_of)
 
 
 def publish_enriched_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -653,7 +656,7 @@ def stream_live_frames_job(spark: SparkSession, base: str, size: int = 50) -> Da
 
 def consumer_funnel_by_source_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """The consumer funnel per source: which feed loses envelopes at which gate."""
-    return K.consumer_funnel(envelopes(spark, base), as_of, by=["source"])
+    return K.consumer_funnel(envelopes(spark, base, distinct=False), as_of, by=["source"])
 
 
 def region_hour_counts_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

@@ -20,8 +20,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_KEY, "ingest_ts", "value").distinct()
 
 
-def _is_json_object(value: Column) -> Column:
-    return F.json_object_keys(value).isNotNull()
+def is_json_object(value: Column) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    Read as the only element of an array, text after the object and strings
+    in single quotes are errors, which the lenient object functions accept."""
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(one) == 1) & F.get(one, 0).isNotNull(), F.lit(False))
 
 
 def _typed(messages: DataFrame, schema) -> DataFrame:
@@ -29,7 +34,7 @@ def _typed(messages: DataFrame, schema) -> DataFrame:
         *MESSAGE_KEY,
         "ingest_ts",
         "value",
-        _is_json_object(F.col("value")).alias("_is_object"),
+        is_json_object(F.col("value")).alias("_is_object"),
         F.from_json("value", schema).alias("_env"),
     )
 
@@ -95,7 +100,7 @@ def validate_envelopes(messages: DataFrame) -> DataFrame:
     members = ["event_id", "source", "timestamp", "geo", "title", "source_url", "metadata"]
     parsed = msgs.select(
         *MESSAGE_KEY,
-        F.json_object_keys("value").isNotNull().alias("_object"),
+        is_json_object(F.col("value")).alias("_object"),
         F.from_json("value", "map<string,string>").alias("_m"),
         F.try_parse_json("value").alias("_v"),
     )
