@@ -32,10 +32,9 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     empty link table gives an empty result.
     """
     a, b = F.col(left), F.col(right)
-    ends = links.filter(a.isNotNull() & b.isNotNull() & (a != b))
-    edges = materialize(ends.select(_scattered(a).alias("_u"), _scattered(b).alias("_v")).distinct())
+    ends = materialize(links.filter(a.isNotNull() & b.isNotNull() & (a != b)).select(a, b).distinct())
+    edges = ends.select(_scattered(a).alias("_u"), _scattered(b).alias("_v"))
     labels = ends.select(F.explode(F.array(a, b)).alias("node")).distinct().withColumn("_l", _scattered(F.col("node")))
-    labels = materialize(labels)
     while not edges.isEmpty():
         u, v = F.col("_u"), F.col("_v")
         both = edges.select(F.explode(F.array(F.struct(u, v), F.struct(v.alias("_u"), u.alias("_v")))).alias("e")).select("e.*")

@@ -50,12 +50,13 @@ def _dual_descent(rows: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, cost
     """The hinge-loss fit over log-count-ratio features of unit-scaled
     indicators, by coordinate descent on the dual."""
     rng = np.random.default_rng(3)
-    values = [ratio[r] / np.sqrt(max(1, len(r))) for r in rows]
-    square = np.array([v @ v + 1 for v in values])
+    scale = [1 / np.sqrt(max(1, len(r))) for r in rows]
+    square = np.array([((ratio[r] * s) ** 2).sum() + 1 for r, s in zip(rows, scale)])
     alpha, w, bias = np.zeros(len(rows)), np.zeros(SLOTS), 0.0
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
-            r, v = rows[i], values[i]
+            r = rows[i]
+            v = ratio[r] * scale[i]
             gradient = y[i] * (w[r] @ v + bias) - 1
             new = min(max(alpha[i] - gradient / square[i], 0.0), cost)
             if step := (new - alpha[i]) * y[i]:
@@ -117,8 +118,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAIN
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
     rows = texts.mapInArrow(slots, "doc_id long, quality int, slots array<int>").toArrow().sort_by("doc_id")
-    found = [np.asarray(x.values, np.int32) for x in rows.column("slots")]
-    return fit_quality(found, rows.column("quality").to_numpy() == 1)
+    slots = rows.column("slots").combine_chunks()
+    bounds, flat = slots.offsets.to_numpy(), slots.values.to_numpy()
+    return fit_quality([flat[a:b] for a, b in zip(bounds, bounds[1:])], rows.column("quality").to_numpy() == 1)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
