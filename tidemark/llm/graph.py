@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,10 @@ from tidemark.session import materialize
 
 def _scattered(node: Column) -> Column:
     """A one-to-one scramble of a long, so that label order is unrelated to
-    the order of ids and chains of ever smaller labels stay short."""
-    for _ in range(4):
-        node = node.bitwiseXOR(F.shiftleft(node, 13))
-        node = node.bitwiseXOR(F.shiftrightunsigned(node, 7))
-        node = node.bitwiseXOR(F.shiftleft(node, 17))
-    return node
+    the order of ids and chains of ever smaller labels stay short: the number
+    times an odd constant, modulo 2 ** 64."""
+    product = node.cast("decimal(19,0)") * F.lit(712490437012965313).cast("decimal(18,0)")
+    return (F.pmod(product, F.lit(Decimal(2**64))) - F.lit(Decimal(2**63))).cast("long")
 
 
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
