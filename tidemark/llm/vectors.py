@@ -239,7 +239,7 @@ def top_products(vectors: DataFrame, is_query: Column, scale: int = 256, k: int
     rows = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     rows = materialize(rows.select("vec_id", v.alias("v"), is_query.alias("asks")).withColumn("size", size))
     sample = _sample(rows.withColumnRenamed("v", "embedding"), "vec_id")
-    axes = np.linalg.svd(sample, full_matrices=True)[2].T if len(sample) else np.eye(1)
+    axes = np.linalg.svd(sample.T @ sample)[0] if len(sample) else np.eye(1)
 
     def turn(width: int) -> np.ndarray:
         return axes if len(axes) == width else np.eye(width)
