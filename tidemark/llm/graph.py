@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from tidemark.session import materialize
 
 
+def _times_odd(number: Column) -> Column:
+    """A long times an odd constant, modulo 2 ** 64: one-to-one."""
+    product = number.cast("decimal(19,0)") * F.lit(712490437012965313).cast("decimal(18,0)")
+    return (F.pmod(product, F.lit(Decimal(2**64))) - F.lit(Decimal(2**63))).cast("long")
+
+
 def _scattered(node: Column) -> Column:
     """A one-to-one scramble of a long, so that label order is unrelated to
-    the order of ids and chains of ever smaller labels stay short: the number
-    times an odd constant, modulo 2 ** 64."""
-    product = node.cast("decimal(19,0)") * F.lit(712490437012965313).cast("decimal(18,0)")
-    return (F.pmod(product, F.lit(Decimal(2**64))) - F.lit(Decimal(2**63))).cast("long")
+    the order of ids and chains of ever smaller labels stay short."""
+    first = _times_odd(node)
+    return _times_odd(first.bitwiseXOR(F.shiftrightunsigned(first, 32)))
 
 
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
