@@ -14,6 +14,7 @@ GAZ = [
     ("st. orlan bay", 1.0, 2.0, "CD"), ("ka'lun", 3.0, 4.0, "US"), ("nor-vessa", 5.0, 6.0, "HT"),
     ("new port", 7.0, 8.0, None), ("kyiv", 50.4501, 30.5234, "UA"), ("gaza", 31.3547, 34.3088, "PS"),
     ("aden", 12.8, 45.03, "YE"), ("khartoum", 15.5, 32.56, "SD"), ("dunmar", 0.0, 12.5, "CD"),
+    ("washington d.c.", 38.9, -77.04, "US"), ("'s-hertogenbosch", 51.69, 5.3, "NL"),
 ]
 
 
@@ -83,6 +84,13 @@ def test_matches_brute_force(spark, parts):
     assert extract(spark, [text])[0] == brute_force(text)
 
 
+def test_names_that_begin_or_end_in_punctuation(spark):
+    texts = ["From Washington D.C. to 'S-Hertogenbosch.", "Washington D.C, x's-hertogenbosch", "washington d.c.x; 's-hertogenbosch2",
+             "Kyiv, 's-hertogenbosch, Washington D.C., Aden"]
+    assert extract(spark, texts) == {i: brute_force(t) for i, t in enumerate(texts)}
+    assert extract(spark, texts)[3] == ["Kyiv", "'s-hertogenbosch", "Washington D.C.", "Aden"]
+
+
 def test_geocode_entities_rules(spark):
     rows = [
         (1, None, None, None, "Kyiv and Gaza"),
@@ -114,7 +122,7 @@ def test_geocode_names(spark):
 def test_join_path_equals_in_row_path(spark):
     texts = ["Shelling near Port Velna, then Velna and VELNA again.",
              "St. Orlan Bay and Ka'lun and Nor-Vessa; Kavelna is not Velna2.",
-             "New Port Velna", "", None, "Aden then Khartoum, kyiv and Gaza"]
+             "New Port Velna", "", None, "'s-hertogenbosch or Washington D.C.", "Aden then Khartoum, kyiv and Gaza"]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
     inline = P.with_place_mentions(df, ["id"], "t", gazetteer(spark))
     joined = P.with_place_mentions(df, ["id"], "t", P.PlaceIndex(gazetteer(spark), max_inline_keys=0))

@@ -30,6 +30,44 @@ def test_date_filter_prunes_through_latest_view(spark, data_dir):
     assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
+def test_closed_dates_are_rewritten_once(spark, data_dir):
+    import pytest
+
+    base = os.path.join(data_dir, "sf0.001")
+    table = EventTable(spark, os.path.join(tempfile.mkdtemp(prefix="table-"), "events"),
+                       history=[os.path.join(base, "event_store.parquet")])
+    whole = sorted(map(tuple, table.latest().collect()))
+    closed = dt.date(2026, 12, 31)
+    first = table.rewrite_closed(closed).collect()
+    held = {r["event_date"]: r["count"] for r in table.writes().groupBy("event_date").count().collect()}
+    assert all(held[r["event_date"]] == r["rows_after"] <= r["rows_before"] for r in first)
+    assert any(r["rows_after"] < r["rows_before"] for r in first)
+    assert all(r["rows_after"] == r["rows_before"] for r in table.rewrite_closed(closed).collect())
+    assert sorted(map(tuple, table.latest().collect())) == whole
+    table.append(table.latest())
+    again = table.rewrite_closed(closed).collect()
+    assert all(r["rows_before"] == 2 * r["rows_after"] for r in again)
+    assert sorted(r[:-1] for r in map(tuple, table.latest().collect())) == sorted(r[:-1] for r in whole)
+    with table._only_writer(), pytest.raises(RuntimeError):
+        table.append(table.latest())
+
+
+def test_payloads_reach_the_event_table(spark, data_dir):
+    from tidemark.sources.raw import read_raw_envelopes, validate_envelopes
+
+    base = os.path.join(data_dir, "sf0.001")
+    messages = jobs.produce_raw_topic_job(spark, base).cache()
+    rows = messages.select("topic", "kafka_offset", "ingest_ts", "event_id").collect()
+    for topic in {r["topic"] for r in rows}:
+        own = sorted((r for r in rows if r["topic"] == topic), key=lambda r: (r["ingest_ts"], r["event_id"]))
+        assert [r["kafka_offset"] for r in own] == list(range(len(own)))
+    assert read_raw_envelopes(messages).count() == len(rows) > 0
+    assert validate_envelopes(messages).count() >= 0
+    stored = jobs.sources_to_event_table_job(spark, base)
+    ids = [r["event_id"] for r in stored.select("event_id").collect()]
+    assert 0 < len(ids) == len(set(ids)) and set(ids) <= {r["event_id"] for r in rows}
+
+
 def test_resumed_backfill_equals_one_run(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     files = spark.read.parquet(os.path.join(base, "export_files.parquet"))

@@ -226,6 +226,21 @@ def link_consecutive(kept: DataFrame, n: int = 200) -> DataFrame:
     ).select("from_event_id", "to_event_id", "source")
 
 
+def with_idle_minutes(counts: DataFrame) -> DataFrame:
+    """(``minute_start``, ``events``) for every minute from the first to the
+    last, 0 where ``counts`` has none.  Days are dealt to the tasks and each
+    is spelled out there, so a stray early minute makes no huge row."""
+    span = counts.agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
+    days = span.filter(F.col("lo").isNotNull()).select("lo", "hi", F.explode(F.sequence(
+        F.date_trunc("day", "lo"), F.date_trunc("day", "hi"), F.expr("INTERVAL 1 DAY"))).alias("day"))
+    last = F.col("day") + F.expr("INTERVAL 23 HOURS 59 MINUTES")
+    spine = days.repartition("day").select("lo", "hi", F.explode(
+        F.sequence("day", last, F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
+    return spine.filter(F.col("minute_start").between(F.col("lo"), F.col("hi"))).join(counts, "minute_start", "left").select(
+        "minute_start", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")
+    )
+
+
 def events_per_minute(kept: DataFrame) -> DataFrame:
     """Kept live events per minute of arrival, idle minutes included as 0."""
     # The per-minute counts feed both the span and the join below; they are
@@ -233,13 +248,7 @@ def events_per_minute(kept: DataFrame) -> DataFrame:
     counts = materialize(kept.groupBy(F.date_trunc("minute", "ingest_ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("events")
     ))
-    span = counts.agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
-    spine = span.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start")
-    )
-    return spine.join(counts, "minute_start", "left").select(
-        "minute_start", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")
-    )
+    return with_idle_minutes(counts)
 
 
 _LOCAL_BITS = 33

@@ -42,17 +42,36 @@ def _tagged(spans: Column, w: int) -> Column:
     )
 
 
-def _candidates(text: Column, k: int) -> Column:
-    """Every run of 1..k consecutive words starting at a word start.
+def _edges(keys: list[str]) -> list[tuple[str, str, int]]:
+    """(opening punctuation, closing punctuation, words) of the keys that
+    begin or end in something other than a letter or digit."""
+    found = set()
+    for key in keys:
+        inner = [i for i, c in enumerate(key) if c.isalnum()]
+        if inner and (inner[0] > 0 or inner[-1] + 1 < len(key)):
+            found.add((key[:inner[0]], key[inner[-1] + 1:], _py_words(key)))
+    return sorted(found)
+
+
+def _edged_pattern(lead: str, tail: str, w: int) -> str:
+    """One match per word start, like ``_span_pattern``; it captures the next
+    ``w`` words with the given punctuation around them, or nothing."""
+    lead, tail = ("".join("\\" + c for c in part) for part in (lead, tail))
+    span = rf"{lead}{_WORD}+(?:{_NON_WORD}+{_WORD}+){{{w - 1}}}{tail}"
+    return rf"(?<!{_WORD})(?:(?=({span})(?!{_WORD})){lead}{_WORD}|(?={_WORD}))"
+
+
+def _candidates(text: Column, k: int, edges: list[tuple[str, str, int]] = ()) -> Column:
+    """Every run of 1..k consecutive words starting at a word start, and the
+    runs with punctuation around them that ``edges`` names.
 
     One regular-expression pass per width finds, in order, the span of ``w``
     words at each word start, so the array index is the word index ``i``.
     A span starts where a word starts and ends where a word ends.
     """
-    return F.flatten(
-        F.array(*[_tagged(F.regexp_extract_all(text, F.lit(_span_pattern(w)), 1), w)
-                  for w in range(1, k + 1)])
-    )
+    plain = [_tagged(F.regexp_extract_all(text, F.lit(_span_pattern(w)), 1), w) for w in range(1, k + 1)]
+    edged = [_tagged(F.regexp_extract_all(text, F.lit(_edged_pattern(lead, tail, w)), 1), w) for lead, tail, w in edges]
+    return F.flatten(F.array(*plain, *edged))
 
 
 def place_mentions(df: DataFrame, key: list[str], text_col: str, gazetteer: DataFrame,
@@ -67,8 +86,12 @@ def place_mentions(df: DataFrame, key: list[str], text_col: str, gazetteer: Data
     if k is None:
         k = max_words(gazetteer)
     gaz = bounded(gazetteer.select("key", "lat", "lon", "country_code"))
+    # One key per kind of punctuation around a name and number of words.
+    shape = [F.regexp_extract("key", rf"^({_NON_WORD}*)", 1), F.regexp_extract("key", rf"({_NON_WORD}*)\z", 1)]
+    odd = gazetteer.filter((shape[0] != "") | (shape[1] != "")).groupBy(*shape, key_words(F.col("key"))).agg(F.min("key").alias("key"))
+    edges = _edges([r["key"] for r in odd.select("key").collect()])
     text = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, MAX_TEXT_CHARS)
-    cands = df.select(*key, F.explode(_candidates(text, k)).alias("c")).select(
+    cands = df.select(*key, F.explode(_candidates(text, k, edges)).alias("c")).select(
         *key, "c.i", "c.w", "c.txt", F.lower("c.txt").alias("key_lc")
     )
     cands = cands.filter(F.col("txt") != "")
@@ -208,7 +231,7 @@ def with_place_mentions(df: DataFrame, key: list[str], text_col: str,
     # they are computed once per row.
     text = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, MAX_TEXT_CHARS)
     cols = df.columns
-    staged = df.select("*", _candidates(text, k).alias("_cands"))
+    staged = df.select("*", _candidates(text, k, _edges(keys)).alias("_cands"))
     # A long literal list is a hash set that is built once for all rows.
     known = ", ".join(sql_literal(x) for x in keys) or "NULL"
     staged = staged.select("*", F.expr(f"filter(_cands, c -> lower(c.txt) IN ({known}))").alias("_hits"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tidemark import rules
 from tidemark.functions import canonical_uuid, hour_bucket, iso_naive, parse_iso_instant, uuid5
 from tidemark.operators.places import region_of
 from tidemark.schemas import STORED_COLUMNS, STORED_KEY
+from tidemark.session import materialize
 
 # Ids that are not UUID texts are replaced by a UUID derived from the
 # message coordinates, so a rerun stores the same row again.
@@ -96,6 +99,12 @@ class EventTable:
     rerun appends the same rows again with a newer version, which the
     latest-wins read collapses, so reruns are idempotent.  ``history`` names
     read-only folders holding earlier writes of the same table.
+
+    ``rewrite_closed`` keeps closed dates in compacted form, under
+    ``_closed/version=N``; a list of dates and versions tells which form
+    counts, so a stopped rewrite changes nothing.  One writer works at a time.
+    Files that a rewrite replaced are no longer read; removing them is left to
+    the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: list[str] | None = None):
@@ -118,7 +127,58 @@ class EventTable:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f, allowMissingColumns=True)
-        return out.select(*STORED_COLUMNS, "event_date", "write_version")
+        out = out.select(*STORED_COLUMNS, "event_date", "write_version")
+        if not self._exists(f"{self._closed_path()}/_dates/_SUCCESS"):
+            return out
+        # One row per closed date.
+        dates = self.spark.read.parquet(f"{self._closed_path()}/_dates").groupBy("event_date").agg(
+            F.max("version").alias("_v"))
+        later = out.join(dates, "event_date", "left").filter("_v is null or write_version > _v").drop("_v")
+        closed = self.spark.read.parquet(self._closed_path()).join(dates, "event_date").filter("version = _v")
+        return later.select(out.columns).unionAll(closed.select(out.columns))
+
+    def _closed_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_closed"
+
+    @contextmanager
+    def _only_writer(self) -> Iterator[None]:
+        """Holds the table's lock file, which no second writer can create."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_writer")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.createNewFile(path):
+            raise RuntimeError(f"another writer holds {path}; if it has died, remove that file")
+        try:
+            yield
+        finally:
+            files.delete(path, False)
+
+    def rewrite_closed(self, before: date) -> DataFrame:
+        """Rewrites the dates before ``before`` so that only the latest version
+        of each event remains, in few files.  Returns event_date, rows_before
+        and rows_after; dates without new rows since their last rewrite are
+        listed but not written again."""
+        with self._only_writer():
+            rows = self.writes().filter(F.col("event_date") < F.lit(before))
+            counted = materialize(rows.groupBy("event_date").agg(
+                F.count(F.lit(1)).alias("rows_before"), F.max("write_version").alias("_top")))
+            changed = counted
+            if self._exists(f"{self._closed_path()}/_dates/_SUCCESS"):
+                done = self.spark.read.parquet(f"{self._closed_path()}/_dates").groupBy("event_date").agg(
+                    F.max("version").alias("_v"))
+                changed = materialize(counted.join(done, "event_date", "left").filter("_v is null or _top > _v"))
+            if changed.isEmpty():
+                return counted.select("event_date", "rows_before", F.col("rows_before").alias("rows_after"))
+            version = self._reserve_version()
+            target = f"{self._closed_path()}/version={version}"
+            kept = compact_event_store(rows.join(changed.select("event_date"), "event_date", "left_semi"))
+            write_event_rows(kept, target, "errorifexists")
+            after = self.spark.read.parquet(target).groupBy("event_date").agg(F.count(F.lit(1)).alias("_n"))
+            report = materialize(counted.join(after, "event_date", "left").select(
+                "event_date", "rows_before", F.coalesce("_n", "rows_before").alias("rows_after")))
+            # From this write on, readers take the new form.
+            changed.select("event_date", F.lit(version).cast("bigint").alias("version")).coalesce(1).write.mode(
+                "append").parquet(f"{self._closed_path()}/_dates")
+            return report
 
     def latest(self) -> DataFrame:
         w = self.writes()
@@ -144,19 +204,25 @@ class EventTable:
         top = w.agg(F.max("write_version")).first()[0]
         return int(top or 0) + 1
 
-    def append(self, stored: DataFrame, version: int | None = None) -> int:
-        """Append rows partitioned by event date; returns the version used."""
-        if version is None:
-            version = self.next_version()
-        rows = with_event_date(stored.select(*STORED_COLUMNS)).withColumn(
-            "write_version", F.lit(version).cast("bigint")
-        )
-        write_event_rows(rows, self.path, "append")
+    def _reserve_version(self) -> int:
+        """Takes the next version.  It is recorded before any row is written,
+        so a run that stops halfway never shares its version with a later one."""
+        version = self.next_version()
         self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
             self._versions_path()
         )
         return version
 
+    def append(self, stored: DataFrame) -> int:
+        """Append rows partitioned by event date; returns the version used."""
+        with self._only_writer():
+            version = self._reserve_version()
+            rows = with_event_date(stored.select(*STORED_COLUMNS)).withColumn(
+                "write_version", F.lit(version).cast("bigint")
+            )
+            write_event_rows(rows, self.path, "append")
+            return version
+
 
 def write_event_rows(rows: DataFrame, path: str, mode: str, rebalance: bool = True) -> None:
     """Write event-table rows partitioned by event date.

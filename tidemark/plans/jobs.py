@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import strip
 from tidemark.operators import classify as C
 from tidemark.operators import dashboard as DB
 from tidemark.operators import latency as L
@@ -107,7 +108,7 @@ def classify_cameo_job(spark: SparkSession, base: str) -> DataFrame:
     kind, conf = C.cameo_class(C.metadata_value("event_code"))
     return env.select(
         *ENVELOPE_KEY,
-        C.metadata_value("event_code").alias("event_code"),
+        strip(F.coalesce(C.metadata_value("event_code"), F.lit(""))).alias("event_code"),
         kind.alias("event_type"),
         conf.alias("confidence"),
     ).distinct()
@@ -540,6 +541,32 @@ def upsert_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> Dat
     return table.latest().drop("write_version")
 
 
+def rewrite_closed_dates_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Rewrites the event table's dates before the day of ``as_of`` so that
+    only the latest version of each event is kept; rows per date before and
+    after."""
+    ensure_utc(spark)
+    table = S.EventTable(spark, scratch_dir(spark, "event-table"), history=[table_path(base, "event_store")])
+    return table.rewrite_closed(_instant(as_of).date())
+
+
+def produce_raw_topic_job(spark: SparkSession, base: str) -> DataFrame:
+    """The messages that the five producers put on the raw topics, landed
+    where ``read_raw_envelopes`` can read them."""
+    envelopes = PR.union_sources(
+        ingest_coded_exports_job(spark, base), ingest_conflict_pages_job(spark, base), ingest_feeds_job(spark, base),
+        ingest_posts_job(spark, base), ingest_wiki_changes_job(spark, base))
+    return spark.read.parquet(PR.write_topic(PR.raw_messages(envelopes), scratch_dir(spark, "raw-topics"), "1"))
+
+
+def sources_to_event_table_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """The whole system once: source payloads, raw topics, consumer, event table."""
+    messages = R.read_raw_envelopes(produce_raw_topic_job(spark, base), distinct=False)
+    table = S.EventTable(spark, scratch_dir(spark, "event-table"))
+    table.append(S.to_stored(K.process_events(messages, gazetteer(spark, base), as_of, keep_time=True)))
+    return table.latest().drop("write_version")
+
+
 # -- streaming -------------------------------------------------------------
 
 def _run(query) -> None:
@@ -639,11 +666,7 @@ def stream_events_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
     msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
     _run(SL.start_events_per_minute(spark, msgs, f"{root}/out", f"{root}/checkpoint"))
     counts = spark.read.parquet(f"{root}/out")
-    span = counts.agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
-    spine = span.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
-    return spine.join(counts, "minute_start", "left").select(
-        "minute_start", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"))
+    return DB.with_idle_minutes(counts)
 
 
 def stream_live_frames_job(spark: SparkSession, base: str, size: int = 50) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import rules
 from tidemark.functions import iso_utc, percent_encode, strip, uuid5
 from tidemark.operators.dedup import first_per_key
 from tidemark.operators.gates import integer_text, is_conflict_code, keyword_gate, number_text
+from tidemark.session import materialize
 from tidemark.sources.conflict import scan_conflict_pages
 from tidemark.sources.exports import scan_export_archives, select_new_exports
 from tidemark.sources.feeds import scan_feed_entries
@@ -52,14 +53,14 @@ def to_envelope(df: DataFrame, source: str, event_id: Column, raw_text: Column,
     )
 
 
-def publish_raw(envelopes: DataFrame, topic: str) -> DataFrame:
+def publish_raw(envelopes: DataFrame, topic: Column) -> DataFrame:
     """Messages for a raw topic: the envelope as JSON with nulls kept."""
     value = F.to_json(
         F.struct("event_id", "source", "raw_text", "title", "timestamp", "source_url", "geo",
                  "metadata"),
         {"ignoreNullFields": "false"},
     )
-    return envelopes.select(F.lit(topic).alias("topic"), "event_id", "ingest_ts", value.alias("value"))
+    return envelopes.select(topic.alias("topic"), "event_id", "ingest_ts", value.alias("value"))
 
 
 def union_sources(*envelopes: DataFrame) -> DataFrame:
@@ -70,6 +71,25 @@ def union_sources(*envelopes: DataFrame) -> DataFrame:
     return out
 
 
+def raw_messages(envelopes: DataFrame) -> DataFrame:
+    """Envelopes as messages of the topics ``raw.<source>``, one partition
+    each, with offsets from 0 in order of arrival, ties by event id.
+
+    Offsets come from range partitions plus a count per task, so a source
+    with most of the envelopes spreads over all tasks."""
+    order = ["topic", "ingest_ts", "event_id"]
+    messages = publish_raw(envelopes, F.concat(F.lit("raw."), F.col("source")))
+    placed = materialize(
+        messages.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_at", 33)))
+    counts = placed.groupBy("topic", "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy("topic").orderBy("_task")) - F.col("_n")
+    starts = counts.select("topic", "_task", (before - F.col("_first")).alias("_shift"))
+    return placed.join(starts, ["topic", "_task"]).select(
+        "event_id", "topic", F.lit(0).alias("kafka_partition"),
+        (F.col("_at") + F.col("_shift")).alias("kafka_offset"), "ingest_ts", "value")
+
+
 def write_topic(messages: DataFrame, path: str, run_id: str) -> str:
     """Land one run's topic messages in their own folder.
 
@@ -253,7 +273,7 @@ def ingest_feeds(docs: DataFrame, seen: DataFrame | None = None) -> DataFrame:
 # -- social posts ----------------------------------------------------------
 
 def scan_posts_with_path(commits: DataFrame) -> DataFrame:
-    ops = commits.dropDuplicates(["commit_seq"]).select(
+    ops = commits.select(
         "repo", "commit_seq", "received_at", F.posexplode("ops").alias("op_pos", "op")
     )
     kept = ops.filter(
@@ -280,17 +300,17 @@ def cap_per_window(df: DataFrame, ts: str, order: list[str], n: int, period_s: i
 
 
 def first_n(df: DataFrame, key: list[str], order: list[Column], n: int) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
 def ingest_posts(commits: DataFrame, keywords=rules.GATE_KEYWORDS, per_minute: int = 100) -> DataFrame:
-    """Keyword-gated new posts, at most ``per_minute`` per aligned minute."""
+    """Keyword-gated new posts, at most ``per_minute`` per aligned minute.  A
+    post seen again, known by its repo and path, counts at its first arrival."""
     posts = scan_posts_with_path(commits).filter(keyword_gate(F.col("text"), keywords))
-    capped = cap_per_window(posts, "received_at", ["received_at", "commit_seq", "op_pos"],
-                            per_minute, 60)
+    order = ["received_at", "commit_seq", "op_pos"]
+    once = first_n(posts, ["repo", "path"], [F.col(c) for c in order], 1)
+    capped = cap_per_window(once, "received_at", order, per_minute, 60)
     rkey_ok = F.col("rkey").isNotNull() & (F.col("rkey") != "") & F.col("repo").isNotNull()
     url = F.when(rkey_ok, F.concat(F.lit(rules.POST_URL_PREFIX), F.col("repo"), F.lit("/post/"),
                                    F.col("rkey")))

@@ -2,9 +2,9 @@
 -- the trimmed event code.
 WITH {envelopes},
 coded AS (
-  SELECT topic, kafka_partition, seq, m_event_code AS event_code,
-         left(trim(coalesce(m_event_code, ''), E' \t\n\r\x0B\x0C\x1C\x1D\x1E\x1F'), 2) AS p
-  FROM envelopes WHERE source = 'gdelt'
+  SELECT topic, kafka_partition, seq, event_code, left(event_code, 2) AS p
+  FROM (SELECT *, trim(coalesce(m_event_code, ''), E' \t\n\r\x0B\x0C\x1C\x1D\x1E\x1F') AS event_code
+        FROM envelopes WHERE source = 'gdelt')
 )
 SELECT topic, kafka_partition, seq, event_code,
        CASE WHEN p IN ('18', '19', '20') THEN 'conflict' WHEN p = '14' THEN 'protest'

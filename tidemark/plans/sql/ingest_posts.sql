@@ -1,8 +1,8 @@
--- Keyword-gated new posts, at most 100 per aligned minute of arrival, as raw envelopes.
-WITH commits AS (SELECT DISTINCT ON (commit_seq) * FROM post_commits),
-ops AS (
+-- Keyword-gated new posts, each once at its first arrival, at most 100 per
+-- aligned minute of arrival, as raw envelopes.
+WITH ops AS (
   SELECT repo, commit_seq, received_at, u.op, u.op_pos
-  FROM commits, LATERAL (SELECT unnest(ops) AS op, generate_subscripts(ops, 1) - 1 AS op_pos) u
+  FROM post_commits, LATERAL (SELECT unnest(ops) AS op, generate_subscripts(ops, 1) - 1 AS op_pos) u
 ),
 posts AS (
   SELECT repo, commit_seq, received_at, op_pos, op.path AS path,
@@ -27,6 +27,7 @@ gated AS (
     'tsunami', 'hurricane', 'typhoon', 'cyclone', 'flood', 'wildfire', 'volcanic eruption',
     'landslide', 'nuclear', 'chemical weapon', 'biological weapon'],
     lambda k: contains(lower(text), k))) > 0
+  QUALIFY row_number() OVER (PARTITION BY repo, path ORDER BY received_at, commit_seq, op_pos) = 1
 ),
 capped AS (
   SELECT *, sha1(unhex('5e4d8b1a6c9f4e3a9d2b0f7a1c3e5b8d') || encode('bluesky:' || repo || '/' || path)) AS h
