@@ -115,3 +115,11 @@ def test_envelopes_and_quarantine(spark):
     assert errs[1] == ["bad_title"] and errs[2] == ["unparsable"] and errs[3] == ["unparsable"]
     assert errs[4] == ["missing:raw_text", "missing:timestamp", "bad_id", "bad_source",
                        "bad_timestamp", "bad_geo", "bad_metadata"]
+
+
+def test_conflict_numbers_keep_their_text(spark):
+    body = r'{"status": 200, "data": [{"latitude": 48.10, "iso": -3, "fatalities": 1e3, "notes": "5 \"of\" 7", "source": "0.50"}, 1.50]}'
+    pages = spark.createDataFrame([(None, 1, body), (None, 2, body.replace("200", "403")), (None, 3, None)],
+                                  "fetched_at timestamp, page_no int, body string")
+    row, = scan_conflict_pages(pages).collect()
+    assert [row[c] for c in ("latitude", "iso", "fatalities", "notes", "source")] == ["48.10", "-3", "1e3", '5 "of" 7', "0.50"]

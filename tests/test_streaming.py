@@ -1,11 +1,17 @@
 """Streaming jobs drain to the batch answer and survive a restart."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.store import EventTable, recent_events, to_stored
 from tidemark.plans import jobs
+from tidemark.plans.consumer import enrich, flag_envelopes
+from tidemark.schemas import STORED_COLUMNS
+from tidemark.sources.raw import read_raw_envelopes
 from tidemark.streaming import consumer as SC
 from tidemark.streaming import live as SL
 
@@ -27,11 +33,12 @@ def test_consumer_restart_matches_batch(spark, data_dir):
     staged = tempfile.mkdtemp(prefix="staged-")
     first, second = _land_in_two(spark, os.path.join(base, "raw_messages.parquet"), staged)
     gaz = jobs.gazetteer(spark, base)
-    out_table, out_feed, ckpt = (os.path.join(root, n) for n in ("table", "feed", "ckpt"))
+    out_feed, ckpt = (os.path.join(root, n) for n in ("feed", "ckpt"))
+    table = EventTable(spark, os.path.join(root, "table"))
 
     def run():
         msgs = SC.read_message_stream(spark, os.path.join(landing, "*", "*.parquet"))
-        q = SC.start_consumer(spark, msgs, gaz, jobs.AS_OF, out_table, out_feed, ckpt)
+        q = SC.start_consumer(spark, msgs, gaz, jobs.AS_OF, table, out_feed, ckpt)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -46,8 +53,65 @@ def test_consumer_restart_matches_batch(spark, data_dir):
     expected = {r["dedupe_hash"] for r in batch.select("dedupe_hash").collect()}
     assert streamed == expected
     assert feed.count() == feed.select("dedupe_hash").distinct().count()
-    stored = spark.read.parquet(out_table)
-    assert stored.select("event_id").distinct().count() == len(expected)
+    assert table.latest().select("event_id").distinct().count() == len(expected)
+
+
+def _spaced(rows, hours=24):
+    """Story hash and key of the arrivals kept, one by one in order of arrival."""
+    last, kept = {}, []
+    for r in sorted(rows, key=lambda r: (r["ingest_ts"], r["seq"], r["kafka_partition"], r["topic"])):
+        before = last.get(r["dedupe_hash"])
+        if before is None or r["ingest_ts"] - before > dt.timedelta(hours=hours):
+            last[r["dedupe_hash"]] = r["ingest_ts"]
+            kept.append((r["dedupe_hash"], r["topic"], r["kafka_partition"], r["seq"]))
+    return sorted(kept)
+
+
+def test_spaced_stories_do_not_depend_on_batches(spark):
+    start = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    # Made-up posts: three stories, each told again every few hours for days.
+    rows = []
+    for i in range(60):
+        value = json.dumps({"event_id": f"e{i}", "source": "rss", "title": f"Flood near the bridge {i % 3}",
+                            "raw_text": "Water rises", "timestamp": "2026-11-01T10:00:00Z",
+                            "geo": {"lat": 48.25, "lon": None}, "metadata": {"feed_name": "a", "note": None}})
+        rows.append((i, "raw.rss", i % 2, i, start + dt.timedelta(hours=12 + 2 * i), value))
+    messages = spark.createDataFrame(rows, SC.RAW_MESSAGES)
+    flagged = flag_envelopes(read_raw_envelopes(messages), "2026-11-01T12:00:00Z")
+    want = _spaced(flagged.filter("_fresh and _latin").collect())
+    assert 3 < len(want) < 60
+    SC.use_rocksdb_state(spark)
+    for cuts in ([60], [7, 8, 29, 60], [30, 60]):
+        root = tempfile.mkdtemp(prefix="spaced-")
+        low = 0
+        for n, high in enumerate(cuts):
+            messages.filter(F.col("message_id").between(low, high - 1)).coalesce(1).write.parquet(f"{root}/in/{n}")
+            low = high
+            stories = SC.stream_spaced_stories(SC.stream_envelopes(
+                SC.read_message_stream(spark, f"{root}/in/*/*.parquet"), distinct=False), "2026-11-01T12:00:00Z")
+            (stories.writeStream.format("parquet").option("path", f"{root}/out").trigger(availableNow=True)
+             .option("checkpointLocation", f"{root}/state").start().awaitTermination())
+        out = spark.read.parquet(f"{root}/out")
+        assert sorted(map(tuple, out.select("dedupe_hash", "topic", "kafka_partition", "seq").collect())) == want
+        first = out.orderBy("ingest_ts").first()
+        assert (first["geo"]["lat"], first["geo"]["lon"], first["metadata"]) == (48.25, None, {"feed_name": "a", "note": None})
+
+
+def test_shared_table_shows_all_writers(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    flagged = flag_envelopes(jobs.envelopes(spark, base), jobs.AS_OF)
+    kept = spark.createDataFrame(_spaced(flagged.filter("_fresh and _latin").collect()),
+                                 "dedupe_hash string, topic string, kafka_partition int, seq long")
+    stories = flagged.join(kept.drop("dedupe_hash"), ["topic", "kafka_partition", "seq"])
+    live = to_stored(enrich(stories, jobs.gazetteer(spark, base)), keep=["ingest_ts", "seq", "kafka_partition", "topic"])
+    want = {}
+    for rows in (jobs.event_rows(spark, base), jobs.backfill_exports_job(spark, base),
+                 live.orderBy("ingest_ts", "seq", "kafka_partition", "topic")):
+        want |= {tuple(r[:4]): tuple(r) for r in rows.select(*STORED_COLUMNS).collect()}
+    got = jobs.shared_event_table_job(spark, base)
+    assert sorted(map(repr, map(tuple, got.select(*STORED_COLUMNS).collect()))) == sorted(map(repr, want.values()))
+    newest = recent_events(got, jobs.AS_OF, hours=8760, limit=20000)
+    assert {"gdelt", "rss", "bluesky"} <= {r["source"] for r in newest.select("source").distinct().collect()}
 
 
 def test_stream_jobs_match_batch(spark, data_dir):
@@ -67,8 +131,6 @@ def test_stream_jobs_match_batch(spark, data_dir):
 
 
 def test_stream_cap_rate_drops_excess(spark):
-    import datetime as dt
-
     t0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
     # Made-up envelopes: 5 posts in one minute, 2 wiki changes, 1 feed entry.
     rows = [("raw.bluesky", 0, i, t0 + dt.timedelta(seconds=i), "bluesky") for i in range(5)]
@@ -89,8 +151,6 @@ def test_stream_cap_rate_drops_excess(spark):
 
 
 def test_stream_minutes_and_frames_match_batch(spark, data_dir):
-    import json
-
     base = os.path.join(data_dir, "sf0.001")
     streamed = sorted(map(tuple, jobs.stream_events_per_minute_job(spark, base).collect()))
     batch = sorted(map(tuple, jobs.events_per_minute_job(spark, base).collect()))

@@ -78,6 +78,13 @@ def code_point_class(ranges: list[tuple[int, int]]) -> str:
     return f"[{parts}]"
 
 
+def quote_json_numbers(value: Column) -> Column:
+    """A JSON text with every number outside a string put in quotes, so that
+    reading it as text keeps its digits (``1.50``, ``1e3``)."""
+    before = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    return F.regexp_replace(value, before + r"(-?\d[\d.eE+-]*+)", '$1"$2"')
+
+
 def percent_encode(col: Column) -> Column:
     """Percent-encode like Python's ``urllib.parse.quote`` with safe ``/``.
 

@@ -84,9 +84,13 @@ def latency_summary(deliveries: DataFrame) -> DataFrame:
     One range-partitioned pass over the deliveries (timed-out ones sort
     first within their run) yields both the per-run figures and the
     positions of the measured latencies, so the probe log is matched once.
+    Timed-out probes are ordered by a hash of their id, so that a run with
+    very many of them spreads over several tasks.
     """
-    rows = deliveries.select("run_id", "latency_ms")
-    ranged = rows.repartitionByRange("run_id", "latency_ms").sortWithinPartitions("run_id", "latency_ms")
+    spreading = F.when(F.col("latency_ms").isNull(), F.xxhash64("event_id"))
+    rows = deliveries.select("run_id", "latency_ms", spreading.alias("_spread"))
+    order = ["run_id", "latency_ms", "_spread"]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     # Positions are numbered inside the range partitions, so every branch
     # below must read the same numbering: it is written once.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark import rules
 from tidemark.functions import canonical_uuid, hour_bucket, iso_naive, parse_iso_instant, uuid5
+from tidemark.operators.dedup import first_per_key
 from tidemark.operators.places import region_of
 from tidemark.schemas import STORED_COLUMNS, STORED_KEY
 from tidemark.session import materialize
@@ -20,19 +21,19 @@ from tidemark.session import materialize
 _REPLACEMENT_NAMESPACE = rules.ENVELOPE_NAMESPACE
 
 
-def to_stored(enriched: DataFrame) -> DataFrame:
+def to_stored(enriched: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten enriched records into event-table rows.
 
     event_time is the parsed timestamp else the arrival time; the hour bucket
     and region follow from it and from the country code.  A ``_t`` column,
-    when present, is taken as the already parsed timestamp.
+    when present, is taken as the already parsed timestamp.  ``keep`` names
+    extra input columns to carry through.
     """
     parsed = F.col("_t") if "_t" in enriched.columns else parse_iso_instant(F.col("timestamp"))
     t = F.coalesce(parsed, F.col("ingest_ts"))
     replacement = uuid5(
         _REPLACEMENT_NAMESPACE,
-        F.concat_ws(":", F.lit("message"), F.col("topic"), F.col("kafka_partition").cast("string"),
-                    F.col("seq").cast("string")),
+        F.concat_ws("|", F.col("topic"), F.col("kafka_partition").cast("string"), F.col("seq").cast("string")),
     )
     return enriched.select(
         region_of(F.col("geo.country_code")).alias("region"),
@@ -50,9 +51,17 @@ def to_stored(enriched: DataFrame) -> DataFrame:
         F.coalesce(F.col("confidence"), F.lit(0.0)).alias("confidence"),
         F.coalesce(F.col("severity"), F.lit(1)).cast("int").alias("severity"),
         F.col("source_url"),
+        *(keep or []),
     )
 
 
+def last_arrival_per_key(stored: DataFrame) -> DataFrame:
+    """Of rows that share a table key, the one that arrived last; ``stored``
+    also carries ingest_ts, seq, kafka_partition and topic."""
+    arrival = [F.col(c).desc() for c in ("ingest_ts", "seq", "kafka_partition", "topic")]
+    return first_per_key(stored, STORED_KEY, arrival).select(*STORED_COLUMNS)
+
+
 def with_event_date(stored: DataFrame) -> DataFrame:
     return stored.withColumn("event_date", F.to_date(F.col("event_time")))
 
@@ -213,14 +222,16 @@ class EventTable:
         )
         return version
 
-    def append(self, stored: DataFrame) -> int:
-        """Append rows partitioned by event date; returns the version used."""
+    def append(self, stored: DataFrame, rebalance: bool = True) -> int:
+        """Append rows partitioned by event date; returns the version used.
+
+        ``rebalance`` is described at ``write_event_rows``."""
         with self._only_writer():
             version = self._reserve_version()
             rows = with_event_date(stored.select(*STORED_COLUMNS)).withColumn(
                 "write_version", F.lit(version).cast("bigint")
             )
-            write_event_rows(rows, self.path, "append")
+            write_event_rows(rows, self.path, "append", rebalance)
             return version
 
 

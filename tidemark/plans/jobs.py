@@ -582,19 +582,32 @@ def stream_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> Dat
     msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
     # The topic dump is landed as one file, so each batch is spread over the
     # cores before parsing.
-    _run(SC.start_consumer(spark, msgs, gazetteer(spark, base), as_of, f"{root}/table",
+    _run(SC.start_consumer(spark, msgs, gazetteer(spark, base), as_of, S.EventTable(spark, f"{root}/table"),
                            f"{root}/enriched", f"{root}/checkpoint",
                            spread_partitions=spark.sparkContext.defaultParallelism))
     feed = spark.read.parquet(f"{root}/enriched")
     return feed.select("dedupe_hash", "source", "event_id", "event_type", "severity")
 
 
+def shared_event_table_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """One event table with three writers in turn: stored history, the archive
+    backfill and the live stream; the rows that every reader then sees."""
+    ensure_utc(spark)
+    root = scratch_dir(spark, "shared-table")
+    table = S.EventTable(spark, f"{root}/table", history=[table_path(base, "event_store")])
+    table.append(backfill_exports_job(spark, base))
+    msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
+    _run(SC.start_consumer(spark, msgs, gazetteer(spark, base), as_of, table, f"{root}/enriched", f"{root}/checkpoint",
+                           spread_partitions=spark.sparkContext.defaultParallelism, dedup=SC.stream_spaced_stories))
+    return table.latest().drop("write_version")
+
+
 def stream_dedup_job(spark: SparkSession, base: str) -> DataFrame:
     """Streaming content dedup (no gates) drained into a table."""
     root = scratch_dir(spark, "stream-dedup")
     msgs = SC.read_message_stream(spark, stream_source_path(base, "raw_messages"))
     SC.use_rocksdb_state(spark)
-    deduped = SC.stream_dedup(SC.stream_envelopes(msgs))
+    deduped = SC.stream_dedup(SC.stream_envelopes(msgs, distinct=False))
     q = (deduped.select("dedupe_hash", "source", "event_id").writeStream.format("parquet")
          .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
