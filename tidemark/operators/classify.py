@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import rules
-from tidemark.functions import count_contained, first_nonempty, strip
+from tidemark.functions import count_contained, first_nonempty, regex_escape, strip
 from tidemark.operators.gates import integer_text, number_text
 
 
@@ -162,3 +162,29 @@ def fallback_class(source: Column, event_type: Column, acled_label: Column,
     words = words.otherwise("other")
     derived = F.when(source == "acled", acled).when(source == "gdelt", cameo).otherwise(words)
     return F.when(event_type.isNotNull() & (event_type != ""), event_type).otherwise(derived)
+
+
+def keyword_impact(texts: DataFrame, text_col: str, classes=rules.TEXT_CLASSES) -> DataFrame:
+    """Per class keyword: texts that contain it, texts that contain it as a
+    whole word, and texts whose class it alone decides.
+
+    A text counts once per keyword.  It has the class of the first list with a
+    hit; a keyword decides it if no other keyword of that list is found.
+    Keywords without hits are listed with zeros.  Each text only sends counts
+    of the keywords that it contains.
+    """
+    edge = r"[\p{L}\p{N}]"
+    keywords = [(kind, word, f"(?<!{edge}){regex_escape(word)}(?!{edge})") for kind, _, words in classes for word in words]
+    known = F.array(*[F.struct(F.lit(kind).alias("event_type"), F.lit(word).alias("keyword"), F.lit(whole).alias("whole"))
+                      for kind, word, whole in keywords])
+    lowered = texts.select(F.lower(F.col(text_col)).alias("_lc"))
+    found = lowered.select("_lc", F.filter(known, lambda k: F.contains(F.col("_lc"), k["keyword"])).alias("_hits"))
+    first = F.get("_hits", 0)["event_type"]
+    alone = F.size(F.filter("_hits", lambda k: k["event_type"] == first)) == 1
+    hits = found.select("_lc", first.alias("_class"), alone.alias("_alone"), F.inline("_hits"))
+    counts = hits.groupBy("event_type", "keyword").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.regexp_like("_lc", F.col("whole"))).alias("whole_words"),
+        F.count_if(F.col("_alone") & (F.col("event_type") == F.col("_class"))).alias("decisive"))
+    listed = texts.sparkSession.range(1).select(F.inline(known)).drop("whole")
+    return listed.join(counts, ["event_type", "keyword"], "left").na.fill(0, ["hits", "whole_words", "decisive"])

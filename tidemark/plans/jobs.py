@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import rules
 from tidemark.functions import strip
 from tidemark.operators import classify as C
 from tidemark.operators import dashboard as DB
@@ -211,6 +212,14 @@ def assign_region_job(spark: SparkSession, base: str) -> DataFrame:
     ).distinct()
 
 
+def keyword_impact_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """What each class keyword does to the stories read from free text."""
+    free = envelopes(spark, base, distinct=False).filter(
+        ~F.coalesce(F.col("source").isin(*rules.STRUCTURED_SOURCES), F.lit(False)))
+    stories = K.survivors(free, as_of).select(C.enrichment_text(F.col("raw_text"), F.col("title")).alias("text"))
+    return C.keyword_impact(stories, "text")
+
+
 # -- consumer --------------------------------------------------------------
 
 def process_events_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
