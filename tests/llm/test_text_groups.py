@@ -80,3 +80,13 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     for r in got:
         assert r["of_doc_id"] < r["doc_id"] and r["similarity"] >= 0.8
         assert r["first_word"] == 40 + r["doc_id"] and r["end_word"] == 100 + r["doc_id"]
+
+
+def test_a_passage_with_words_inserted_in_one_place_is_one_passage():
+    rng = np.random.default_rng(4)
+    passage = words(rng, 80)
+    a = simhash.shingle_hashes(" ".join([*words(rng, 30), *passage, *words(rng, 30)]), 5)
+    b = simhash.shingle_hashes(" ".join([*words(rng, 9), *passage[:40], *words(rng, 6), *passage[40:], *words(rng, 9)]), 5)
+    for x, y, here, there in [(a, b, (30, 106), (9, 91)), (b, a, (9, 91), (30, 106))]:
+        (start, stop, begin, end, share), = passages.verified(x, y, 46)
+        assert (start, stop) == here and (begin, end) == there and share >= 0.8
