@@ -51,21 +51,15 @@ def test_components_of_a_long_chain_and_of_nothing(spark):
     assert graph.components(links.limit(0), "a", "b").count() == 0
 
 
-def test_compact_windows_are_those_whose_minimum_is_the_position():
+def test_texts_with_a_run_in_common_choose_a_common_seed():
     rng = np.random.default_rng(2)
-    h = rng.integers(0, 2**63, 60, dtype=np.uint64)
-    got = {tuple(x) for x in passages.compact_windows(h, np.array([0, 35]), np.array([35, 60]), 5).T.tolist()}
-    want = set()
-    for a, b in [(0, 35), (35, 60)]:
-        for i in range(a, b):
-            low, high = i, i
-            while low > a and h[low - 1] > h[i]:
-                low -= 1
-            while high < b - 1 and h[high + 1] > h[i]:
-                high += 1
-            if high - low + 1 >= 5:
-                want.add((i, low, high))
-    assert got == want
+    run = rng.integers(1, 2**63, passages.common_run(46), dtype=np.uint64)
+    for _ in range(200):
+        texts = [np.concatenate([rng.integers(1, 2**63, n, dtype=np.uint64), run, rng.integers(1, 2**63, 40, dtype=np.uint64)])
+                 for n in rng.integers(0, 40, 2)]
+        at, key = passages.seeds(np.concatenate(texts), np.array([len(t) for t in texts]), 46)
+        first = at < len(texts[0])
+        assert set(key[first]) & set(key[~first])
 
 
 def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
@@ -90,3 +84,19 @@ def test_a_passage_with_words_inserted_in_one_place_is_one_passage():
     for x, y, here, there in [(a, b, (30, 106), (9, 91)), (b, a, (9, 91), (30, 106))]:
         (start, stop, begin, end, share), = passages.verified(x, y, 46)
         assert (start, stop) == here and (begin, end) == there and share >= 0.8
+
+
+def test_a_passage_is_found_past_similar_texts_and_in_any_partitioning(spark):
+    rng = np.random.default_rng(5)
+    phrase, other = words(rng, 26), words(rng, 24)
+    passage = [*phrase, *other]
+    edited = [*passage[:25], "changed", *passage[26:]]
+    texts = {1: passage, 60: passage, 61: edited}
+    texts |= {i: [*phrase, *words(rng, 20), *other] if i % 2 else [w if k % 12 else "name" + str(i) for k, w in enumerate(passage)]
+              for i in range(2, 60)}
+    rows = [(i, " ".join([*words(rng, 30), *t, *words(rng, 30)])) for i, t in texts.items()]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 7):
+        got = {r["doc_id"]: r for r in passages.repeated_passages(df.repartition(parts)).collect() if r["doc_id"] >= 60}
+        assert set(got) == {60, 61} and got[60]["of_doc_id"] == 1
+        assert all(r["first_word"] == 30 and r["end_word"] == 80 for r in got.values())
