@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +12,8 @@ from tidemark import rules
 from tidemark.functions import canonical_uuid, hour_bucket, iso_naive, parse_iso_instant, uuid5
 from tidemark.operators.dedup import first_per_key
 from tidemark.operators.places import region_of
-from tidemark.schemas import STORED_COLUMNS, STORED_KEY
+from tidemark.operators.writers import LEASE_SECONDS, WriterLog
+from tidemark.schemas import STORED_COLUMNS, STORED_KEY, TABLE_COLUMNS, TABLE_SCHEMA
 from tidemark.session import materialize
 
 # Ids that are not UUID texts are replaced by a UUID derived from the
@@ -90,14 +90,15 @@ def to_result(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact_event_store(writes: DataFrame) -> DataFrame:
+def compact_event_store(writes: DataFrame, dated: bool = False) -> DataFrame:
     """Latest version of every key; replayed writes count once.
 
-    ``event_date`` is a function of ``event_time``, so adding it to the
-    window partition changes nothing but lets a date filter on the result
-    reach the scan and prune partitions.
+    ``dated`` says that ``event_date`` is the date of ``event_time`` in every
+    row.  It then joins the window's key, which changes nothing but lets a date
+    filter on the result reach the scan and prune partitions.
     """
-    w = Window.partitionBy("event_date", *STORED_KEY).orderBy(F.col("write_version").desc())
+    key = ["event_date", *STORED_KEY] if dated else STORED_KEY
+    w = Window.partitionBy(*key).orderBy(F.col("write_version").desc())
     return writes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -106,133 +107,134 @@ class EventTable:
 
     Writers append rows with a ``write_version`` above every earlier one; a
     rerun appends the same rows again with a newer version, which the
-    latest-wins read collapses, so reruns are idempotent.  ``history`` names
+    latest-wins read collapses, so reruns are idempotent.  A row marked
+    ``deleted`` hides the older rows of its key.  ``history`` names
     read-only folders holding earlier writes of the same table.
 
+    Writers take turns (see ``WriterLog``): rows count once their writer's turn
+    has ended well, so a writer that dies leaves nothing to clean up, and one
+    that wakes up too late cannot commit.  ``writer`` names the writer; one
+    that starts again under the same name goes on at once.
+
     ``rewrite_closed`` keeps closed dates in compacted form, under
-    ``_closed/version=N``; a list of dates and versions tells which form
-    counts, so a stopped rewrite changes nothing.  One writer works at a time.
-    Files that a rewrite replaced are no longer read; removing them is left to
-    the storage's retention rules.
+    ``_closed/version=N``; which form counts is committed with the turn.  Files
+    that a rewrite replaced are no longer read; ``replaced_files`` lists them,
+    so that the storage's retention can remove them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, history: list[str] | None = None, writer: str | None = None,
+                 lease_seconds: float = LEASE_SECONDS):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.history = list(history or [])
+        self.writer = writer or uuid.uuid4().hex
+        self.log = WriterLog(spark, f"{self.path}/_writers", lease_seconds)
 
-    def _exists(self, path: str) -> bool:
+    def _written(self) -> bool:
         jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def writes(self) -> DataFrame | None:
-        frames = [self.spark.read.parquet(p) for p in self.history]
-        if self._exists(f"{self.path.rstrip('/')}/_SUCCESS"):
-            frames.append(self.spark.read.parquet(self.path))
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
+        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath)
+
+    def _closed_dates(self, facts: dict) -> DataFrame:
+        """event_date and the version of its compacted form, one row per closed date."""
+        rows = [(date.fromisoformat(d), v) for d, v in facts.get("closed", {}).items()]
+        return F.broadcast(self.spark.createDataFrame(rows, "event_date date, _v bigint"))
+
+    def writes(self, first: date | None = None, last: date | None = None) -> DataFrame | None:
+        """All rows that count, old versions and deletions included, in
+        TABLE_COLUMNS; with dates, those whose event_time lies between them."""
+
+        def between(rows: DataFrame, day: Column) -> DataFrame:
+            return rows if first is None else rows.filter(day.between(F.lit(first), F.lit(last)))
+
+        _, state = self.log.state()
+        hidden = [*state["void"], *([state["version"]] if state["until"] else [])]
+        frames = [between(self.spark.read.parquet(p), F.to_date("event_time")) for p in self.history]
+        if self._written():
+            own = self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
+            frames.append(between(own, F.col("event_date")).filter(~F.col("write_version").isin(hidden)) if hidden
+                          else between(own, F.col("event_date")))
         if not frames:
             return None
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f, allowMissingColumns=True)
-        out = out.select(*STORED_COLUMNS, "event_date", "write_version")
-        if not self._exists(f"{self._closed_path()}/_dates/_SUCCESS"):
+        if "deleted" not in out.columns:
+            out = out.withColumn("deleted", F.lit(None).cast("boolean"))
+        out = out.select(*TABLE_COLUMNS)
+        if not state["facts"].get("closed"):
             return out
-        # One row per closed date.
-        dates = self.spark.read.parquet(f"{self._closed_path()}/_dates").groupBy("event_date").agg(
-            F.max("version").alias("_v"))
-        later = out.join(dates, "event_date", "left").filter("_v is null or write_version > _v").drop("_v")
-        closed = self.spark.read.parquet(self._closed_path()).join(dates, "event_date").filter("version = _v")
-        return later.select(out.columns).unionAll(closed.select(out.columns))
-
-    def _closed_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_closed"
-
-    @contextmanager
-    def _only_writer(self) -> Iterator[None]:
-        """Holds the table's lock file, which no second writer can create."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_writer")
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.createNewFile(path):
-            raise RuntimeError(f"another writer holds {path}; if it has died, remove that file")
-        try:
-            yield
-        finally:
-            files.delete(path, False)
+        dates = self._closed_dates(state["facts"])
+        later = out.join(dates, "event_date", "left").filter("_v is null or write_version > _v")
+        closed = self.spark.read.schema(f"{TABLE_SCHEMA}, version bigint").parquet(f"{self.path}/_closed")
+        closed = between(closed, F.to_date("event_time")).join(dates, "event_date").filter("version = _v")
+        return later.select(*TABLE_COLUMNS).unionAll(closed.select(*TABLE_COLUMNS))
 
     def rewrite_closed(self, before: date) -> DataFrame:
         """Rewrites the dates before ``before`` so that only the latest version
         of each event remains, in few files.  Returns event_date, rows_before
         and rows_after; dates without new rows since their last rewrite are
-        listed but not written again."""
-        with self._only_writer():
+        listed but not written again.  An event's deletion is its latest
+        version and stays."""
+        with self._turn() as (version, facts):
             rows = self.writes().filter(F.col("event_date") < F.lit(before))
             counted = materialize(rows.groupBy("event_date").agg(
-                F.count(F.lit(1)).alias("rows_before"), F.max("write_version").alias("_top")))
-            changed = counted
-            if self._exists(f"{self._closed_path()}/_dates/_SUCCESS"):
-                done = self.spark.read.parquet(f"{self._closed_path()}/_dates").groupBy("event_date").agg(
-                    F.max("version").alias("_v"))
-                changed = materialize(counted.join(done, "event_date", "left").filter("_v is null or _top > _v"))
-            if changed.isEmpty():
+                F.count(F.lit(1)).alias("rows_before"), F.max("write_version").alias("_top"),
+                F.to_date(F.min("event_time")).alias("_from"), F.to_date(F.max("event_time")).alias("_to")))
+            changed = counted.join(self._closed_dates(facts), "event_date", "left").filter("_v is null or _top > _v").collect()
+            if not changed:
                 return counted.select("event_date", "rows_before", F.col("rows_before").alias("rows_after"))
-            version = self._reserve_version()
-            target = f"{self._closed_path()}/version={version}"
-            kept = compact_event_store(rows.join(changed.select("event_date"), "event_date", "left_semi"))
-            write_event_rows(kept, target, "errorifexists")
-            after = self.spark.read.parquet(target).groupBy("event_date").agg(F.count(F.lit(1)).alias("_n"))
-            report = materialize(counted.join(after, "event_date", "left").select(
-                "event_date", "rows_before", F.coalesce("_n", "rows_before").alias("rows_after")))
-            # From this write on, readers take the new form.
-            changed.select("event_date", F.lit(version).cast("bigint").alias("version")).coalesce(1).write.mode(
-                "append").parquet(f"{self._closed_path()}/_dates")
-            return report
-
-    def latest(self) -> DataFrame:
-        w = self.writes()
+            # A newer version may be stored under another date, so all rows of the same times are compared.
+            same_times = self.writes(min(r["_from"] for r in changed), max(r["_to"] for r in changed))
+            dates = F.broadcast(self.spark.createDataFrame([(r["event_date"],) for r in changed], "event_date date"))
+            target = f"{self.path}/_closed/version={version}"
+            write_event_rows(compact_event_store(same_times).join(dates, "event_date", "left_semi"), target, "errorifexists")
+            after = self.spark.read.schema(TABLE_SCHEMA).parquet(target).groupBy("event_date").agg(F.count(F.lit(1)).alias("_n"))
+            wrote = dates.withColumn("_new", F.lit(True)).join(after, "event_date", "left")
+            report = materialize(counted.join(wrote, "event_date", "left").select(
+                "event_date", "rows_before",
+                F.when(F.col("_new"), F.coalesce("_n", F.lit(0).cast("bigint"))).otherwise(F.col("rows_before")).alias("rows_after")))
+            facts["closed"] = {**facts.get("closed", {}), **{r["event_date"].isoformat(): version for r in changed}}
+        return report.filter("rows_before > 0")
+
+    def replaced_files(self) -> DataFrame:
+        """Files of this table that no reader needs any more: ``file``, with the
+        newest version in it.  Storage rules may remove them."""
+        _, state = self.log.state()
+        own = self.spark.read.schema(TABLE_SCHEMA).parquet(self.path).withColumn("file", F.input_file_name())
+        files = own.groupBy("event_date", "file").agg(F.max("write_version").alias("newest"))
+        return files.join(self._closed_dates(state["facts"]), "event_date").filter("newest <= _v").select("file", "newest")
+
+    def latest(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The latest version of every event; with dates, of events between
+        them, read from those dates' files alone."""
+        w = self.writes(first, last)
         if w is None:
             raise FileNotFoundError(self.path)
-        return compact_event_store(w)
-
-    def _versions_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_versions"
+        return compact_event_store(w, dated=not self.history).filter("deleted is null or not deleted").drop("deleted")
 
-    def next_version(self) -> int:
-        """One above every version written so far.
-
-        Each append records its version in a small side table, so only the
-        first append after creation scans the history's version column.
-        """
-        if self._exists(f"{self._versions_path()}/_SUCCESS"):
-            top = self.spark.read.parquet(self._versions_path()).agg(F.max("version")).first()[0]
-            return int(top) + 1
-        w = self.writes()
-        if w is None:
+    def _first_version(self) -> int:
+        """One above every version of the history, or 1."""
+        if not self.history:
             return 1
-        top = w.agg(F.max("write_version")).first()[0]
-        return int(top or 0) + 1
-
-    def _reserve_version(self) -> int:
-        """Takes the next version.  It is recorded before any row is written,
-        so a run that stops halfway never shares its version with a later one."""
-        version = self.next_version()
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
-            self._versions_path()
-        )
-        return version
+        tops = [self.spark.read.parquet(p).agg(F.max("write_version")).first()[0] or 0 for p in self.history]
+        return int(max(tops)) + 1
+
+    def _turn(self):
+        return self.log.turn(self.writer, self._first_version)
 
     def append(self, stored: DataFrame, rebalance: bool = True) -> int:
         """Append rows partitioned by event date; returns the version used.
 
-        ``rebalance`` is described at ``write_event_rows``."""
-        with self._only_writer():
-            version = self._reserve_version()
-            rows = with_event_date(stored.select(*STORED_COLUMNS)).withColumn(
+        ``stored`` may have a column ``deleted``.  ``rebalance`` is described
+        at ``write_event_rows``."""
+        deleted = F.col("deleted") if "deleted" in stored.columns else F.lit(None).cast("boolean")
+        with self._turn() as (version, _):
+            rows = with_event_date(stored.select(*STORED_COLUMNS, deleted.alias("deleted"))).withColumn(
                 "write_version", F.lit(version).cast("bigint")
             )
             write_event_rows(rows, self.path, "append", rebalance)
-            return version
+        return version
 
 
 def write_event_rows(rows: DataFrame, path: str, mode: str, rebalance: bool = True) -> None:

@@ -58,6 +58,13 @@ STORED_COLUMNS = [
     "source_url",
 ]
 STORED_KEY = ["region", "time_bucket", "event_time", "event_id"]
+# What the table keeps besides: the partition, the order of writes, deletions.
+TABLE_COLUMNS = [*STORED_COLUMNS, "event_date", "write_version", "deleted"]
+TABLE_SCHEMA = (
+    "region string, time_bucket string, event_time timestamp, event_id string, source string, event_type string, "
+    "title string, raw_text string, lat double, lon double, country_code string, location_name string, "
+    "confidence double, severity int, source_url string, event_date date, write_version bigint, deleted boolean"
+)
 
 RESULT_COLUMNS = [
     "event_id",
