@@ -55,7 +55,7 @@ def test_consumer_run_writes_once_and_counts(spark, data_dir):
     env = jobs.envelopes(spark, base)
     gaz = jobs.gazetteer(spark, base)
     funnel = run_consumer(env, gaz, jobs.AS_OF, table, os.path.join(root, "feed"), "run-1")
-    want = jobs.consumer_funnel_job(spark, base).first().asDict()
+    want = {**jobs.consumer_funnel_job(spark, base).first().asDict(), "failed": 0}
     assert funnel == want
     first = sorted(map(tuple, table.latest().drop("write_version").collect()), key=repr)
     run_consumer(env, gaz, jobs.AS_OF, table, os.path.join(root, "feed"), "run-1")

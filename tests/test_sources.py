@@ -88,6 +88,7 @@ def test_conflict_pages(spark):
         (T0, 5, '{"status": 200, "data": {}}'),
         (T0, 6, '{"status": 200, "data": null}'),
         (T0, 7, '{"status": 200, "data": [' + rec),
+        (T0, 8, '{"status": null, "data": [' + rec + ']}'),
     ]
     df = spark.createDataFrame(pages, "fetched_at timestamp, page_no int, body string")
     rows = scan_conflict_pages(df).collect()
@@ -123,3 +124,16 @@ def test_conflict_numbers_keep_their_text(spark):
                                   "fetched_at timestamp, page_no int, body string")
     row, = scan_conflict_pages(pages).collect()
     assert [row[c] for c in ("latitude", "iso", "fatalities", "notes", "source")] == ["48.10", "-3", "1e3", '5 "of" 7', "0.50"]
+
+
+def test_metadata_keeps_the_text_of_numbers(spark):
+    numbers = ["1.50", "1e3", "-7.0", "0", "12345678.9", "0.00001", "-0", "10", "3.141592653589793238", "-2.5E-7", "12345678901234567890"]
+    members = ", ".join(f'"n{i}": {n}' for i, n in enumerate(numbers))
+    values = ['{"geo": {"lat": 48.250, "lon": 1e1}, "raw_text": "at 1.50, 2", "metadata": {' + members + ', "t": "1.50", "x": null}}',
+              '{"metadata": {"a": 1.5}}', '{"metadata": null, "title": 1.50}']
+    df = spark.createDataFrame([(i, "raw.rss", 0, i, T0, v) for i, v in enumerate(values)],
+                               "message_id long, topic string, kafka_partition int, kafka_offset long, ingest_ts timestamp, value string")
+    first, second, third = read_raw_envelopes(df).orderBy("seq").collect()
+    assert first["metadata"] == {**{f"n{i}": n for i, n in enumerate(numbers)}, "t": "1.50", "x": None}
+    assert (first["geo"]["lat"], first["geo"]["lon"], first["raw_text"]) == (48.25, 10.0, "at 1.50, 2")
+    assert second["metadata"] == {"a": "1.5"} and third["metadata"] is None

@@ -14,7 +14,7 @@ from tidemark.operators.dedup import first_per_key
 from tidemark.operators.places import region_of
 from tidemark.operators.writers import LEASE_SECONDS, WriterLog
 from tidemark.schemas import STORED_COLUMNS, STORED_KEY, TABLE_COLUMNS, TABLE_SCHEMA
-from tidemark.session import materialize
+from tidemark.session import materialize, path_exists
 
 # Ids that are not UUID texts are replaced by a UUID derived from the
 # message coordinates, so a rerun stores the same row again.
@@ -130,11 +130,6 @@ class EventTable:
         self.writer = writer or uuid.uuid4().hex
         self.log = WriterLog(spark, f"{self.path}/_writers", lease_seconds)
 
-    def _written(self) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
-        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath)
-
     def _closed_dates(self, facts: dict) -> DataFrame:
         """event_date and the version of its compacted form, one row per closed date."""
         rows = [(date.fromisoformat(d), v) for d, v in facts.get("closed", {}).items()]
@@ -150,7 +145,7 @@ class EventTable:
         _, state = self.log.state()
         hidden = [*state["void"], *([state["version"]] if state["until"] else [])]
         frames = [between(self.spark.read.parquet(p), F.to_date("event_time")) for p in self.history]
-        if self._written():
+        if path_exists(self.spark, f"{self.path}/_SUCCESS"):
             own = self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
             frames.append(between(own, F.col("event_date")).filter(~F.col("write_version").isin(hidden)) if hidden
                           else between(own, F.col("event_date")))

@@ -2,7 +2,8 @@
 
 No freshness, language or content-duplicate filter applies: every located
 conflict line of every archive in the slot range becomes a stored row, one
-per event id (the latest slot, then the latest line, wins).
+per event id (the latest slot, then the latest line, then the greatest file
+name wins).  Without a range, a backfill covers all landed archives.
 """
 
 from __future__ import annotations
@@ -19,7 +20,30 @@ from tidemark.operators.places import region_of
 from tidemark.operators.store import EventTable
 from tidemark.plans.producers import coded_fields, coded_rows
 from tidemark.schemas import STORED_COLUMNS
-from tidemark.sources.exports import SLOT_SECONDS, decode_archives, export_slots, scan_export_archives
+from tidemark.session import path_exists
+from tidemark.sources.exports import SLOT_SECONDS, decode_archives, export_slots, export_stamp, scan_export_archives
+
+
+def backfill_slots(spark: SparkSession, files: DataFrame, start: datetime | None = None,
+                   end: datetime | None = None) -> DataFrame:
+    """The slots from ``start`` to ``end``, by default from the earliest to
+    the latest archive stamp; none without archives.  Only names are read."""
+    start, end = _range(files, start, end)
+    if start is None:
+        return export_slots(spark, _EPOCH, _EPOCH + timedelta(seconds=1)).limit(0)
+    return export_slots(spark, start, end if end > start else start + timedelta(seconds=1))
+
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _range(files: DataFrame, start: datetime | None, end: datetime | None) -> tuple[datetime | None, datetime | None]:
+    if start is not None and end is not None:
+        return start, end
+    stamp = F.date_format(export_stamp(F.col("file_name")), "yyyyMMddHHmmss")
+    found = [t and datetime.strptime(t, "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
+             for t in files.agg(F.min(stamp), F.max(stamp)).first()]
+    return start or found[0], end or found[1]
 
 
 def _slot_files(files: DataFrame, slots: DataFrame) -> DataFrame:
@@ -35,7 +59,7 @@ def _slot_files(files: DataFrame, slots: DataFrame) -> DataFrame:
 
 def backfill_lines(files: DataFrame, slots: DataFrame) -> DataFrame:
     """Located conflict lines of the archives in the slots, as stored rows
-    plus their ``stamp`` and ``line_no`` (one row per surviving line)."""
+    plus their ``stamp``, ``line_no`` and ``file_name`` (one row per surviving line)."""
     chosen = _slot_files(files, slots).drop("stamp_text")
     rows = coded_fields(coded_rows(scan_export_archives(chosen)))
     t = F.coalesce(stamp_to_timestamp(strip(F.get(F.col("fields"), 59))), F.col("stamp"))
@@ -61,28 +85,30 @@ def backfill_lines(files: DataFrame, slots: DataFrame) -> DataFrame:
         F.col("_url").alias("source_url"),
         "stamp",
         "line_no",
+        "file_name",
     )
 
 
 def latest_per_id(lines: DataFrame) -> DataFrame:
-    """One row per event id: the latest slot, then the latest line."""
-    return first_per_key(lines, ["event_id"], [F.col("stamp").desc(), F.col("line_no").desc()]).select(
-        *STORED_COLUMNS
-    )
+    """One row per event id: the latest slot, the latest line, the greatest file name."""
+    order = [F.col(c).desc() for c in ("stamp", "line_no", "file_name")]
+    return first_per_key(lines, ["event_id"], order).select(*STORED_COLUMNS)
 
 
-def backfill_exports(spark: SparkSession, files: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def backfill_exports(spark: SparkSession, files: DataFrame, start: datetime | None = None,
+                     end: datetime | None = None) -> DataFrame:
     """The stored rows one backfill run over ``start``..``end`` writes."""
-    return latest_per_id(backfill_lines(files, export_slots(spark, start, end)))
+    return latest_per_id(backfill_lines(files, backfill_slots(spark, files, start, end)))
 
 
-def backfill_summary(spark: SparkSession, files: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def backfill_summary(spark: SparkSession, files: DataFrame, start: datetime | None = None,
+                     end: datetime | None = None) -> DataFrame:
     """Slots processed, empty slots and events written (before merging ids).
 
     A slot is empty with no archive, a broken or empty archive, or no line
     surviving the filters.
     """
-    slots = export_slots(spark, start, end)
+    slots = backfill_slots(spark, files, start, end)
     lines = backfill_lines(files, slots)
     per_slot = lines.groupBy(F.date_format("stamp", "yyyyMMddHHmmss").alias("stamp_text")).agg(
         F.count(F.lit(1)).alias("written")
@@ -95,9 +121,10 @@ def backfill_summary(spark: SparkSession, files: DataFrame, start: datetime, end
     )
 
 
-def slot_status(spark: SparkSession, files: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def slot_status(spark: SparkSession, files: DataFrame, start: datetime | None = None,
+                end: datetime | None = None) -> DataFrame:
     """Per slot: archives found, archives decoded and lines written."""
-    slots = export_slots(spark, start, end)
+    slots = backfill_slots(spark, files, start, end)
     chosen = _slot_files(files, slots)
     decoded = decode_archives(chosen.drop("stamp_text")).withColumn(
         "stamp_text", F.regexp_extract("file_name", r"^(\d{14})", 1)
@@ -130,17 +157,12 @@ class ResumableBackfill:
         self.lines_path = f"{state_dir.rstrip('/')}/lines"
         self.done_path = f"{state_dir.rstrip('/')}/done"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath)
-
     def done_slots(self) -> DataFrame:
-        if self._exists(f"{self.done_path}/_SUCCESS"):
+        if path_exists(self.spark, f"{self.done_path}/_SUCCESS"):
             return self.spark.read.parquet(self.done_path)
         return self.spark.createDataFrame([], "stamp_text string")
 
-    def run(self, files: DataFrame, start: datetime, end: datetime, batch_slots: int = 672,
+    def run(self, files: DataFrame, start: datetime | None = None, end: datetime | None = None, batch_slots: int = 672,
             stop_after_batches: int | None = None) -> int:
         """Process the remaining slots; returns the number of batches run.
 
@@ -148,6 +170,9 @@ class ResumableBackfill:
         nothing is collected from the data.  ``stop_after_batches`` stops
         early, as an interrupted run would.
         """
+        start, end = _range(files, start, end)
+        if start is None:
+            return 0
         if start.tzinfo is None:
             start = start.replace(tzinfo=timezone.utc)
         if end.tzinfo is None:
@@ -172,7 +197,7 @@ class ResumableBackfill:
         return ran
 
     def result(self) -> DataFrame:
-        if not self._exists(f"{self.lines_path}/_SUCCESS"):
+        if not path_exists(self.spark, f"{self.lines_path}/_SUCCESS"):
             return self.spark.createDataFrame([], ", ".join(
                 ["region string", "time_bucket string", "event_time timestamp", "event_id string",
                  "source string", "event_type string", "title string", "raw_text string",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import rules
@@ -21,7 +21,7 @@ from tidemark.operators.classify import (
 from tidemark.operators.dedup import ARRIVAL, dedupe_hash
 from tidemark.operators.gates import is_fresh, is_latin, latin_letters, latin_sample, non_latin_letters
 from tidemark.operators.places import located_geo, with_place_mentions
-from tidemark.schemas import ENVELOPE_FIELDS, ENVELOPE_KEY
+from tidemark.schemas import ENRICHED_ENVELOPE, ENVELOPE_FIELDS, ENVELOPE_KEY
 
 ENRICHED_COLUMNS = (
     ENVELOPE_KEY
@@ -171,7 +171,8 @@ def publish_enriched(enriched: DataFrame, topic: str = "enriched.events",
 
 
 def run_consumer(envelopes: DataFrame, gazetteer, as_of: str | datetime, table,
-                 feed_path: str, run_id: str, gates: bool = True) -> dict:
+                 feed_path: str, run_id: str, gates: bool = True, dead_letters=None,
+                 failure: Column | None = None) -> dict:
     """One consumer run: gate, deduplicate and enrich, append the rows to the
     event table, land the enriched records for ``run_id`` and return the
     funnel counts.
@@ -179,16 +180,20 @@ def run_consumer(envelopes: DataFrame, gazetteer, as_of: str | datetime, table,
     ``envelopes`` should be read with the message-level distinct (the
     default of ``read_raw_envelopes``) so the funnel counts each message
     once.  The gate counts are observed while the rows flow through the run
-    (no second pass over the input).  The enriched rows are persisted for the two
-    writes and released afterwards.  Rerunning with the same ``run_id``
+    (no second pass over the input).  The enriched rows are written once and
+    read by both writes.  Rerunning with the same ``run_id``
     overwrites the landed records, and the table's latest-wins read makes
     the repeated append invisible.
+
+    A row whose enrichment fails goes to ``dead_letters`` (by default next to
+    the feed) with the reason, and the run goes on; its story stays taken.
+    ``failure`` is described at ``enrich_apart``.
     """
     from pyspark.sql import Observation
 
-    from tidemark.operators.store import to_stored
-    from tidemark.plans.producers import write_topic
+    from tidemark.plans.failures import DeadLetters, enrich_apart
 
+    dead = dead_letters or DeadLetters(envelopes.sparkSession, f"{feed_path.rstrip('/')}-failed")
     observed = Observation(f"consumer-{run_id}")
     flagged = flag_envelopes(envelopes, as_of, gates).observe(
         observed,
@@ -197,17 +202,52 @@ def run_consumer(envelopes: DataFrame, gazetteer, as_of: str | datetime, table,
         F.count_if(F.col("_fresh") & ~F.col("_latin")).alias("non_latin"),
         F.count_if(F.col("_fresh") & F.col("_latin")).alias("dedup_checked"),
     )
-    enriched = enrich(first_arrivals(flagged), gazetteer, keep=["_t"]).persist()
-    try:
-        table.append(to_stored(enriched))
-        write_topic(publish_enriched(enriched), feed_path, run_id)
-        written = enriched.count()
-    finally:
-        enriched.unpersist()
+    enriched = enrich_apart(first_arrivals(flagged), lambda rows: enrich(rows, gazetteer, keep=["_t"]), dead, run_id, failure)
+    written = store_and_publish(enriched, table, feed_path, run_id)
+    failed = enriched.sparkSession.read.parquet(f"{dead.path}/letters/run_id={run_id}").count()
     counts = observed.get
     checked = int(counts["dedup_checked"])
     return {
         "processed": int(counts["processed"]), "stale": int(counts["stale"]),
         "non_latin": int(counts["non_latin"]), "dedup_checked": checked,
-        "duplicates": checked - written, "distinct_keys": written, "written": written,
+        "duplicates": checked - written - failed, "distinct_keys": written + failed, "written": written, "failed": failed,
     }
+
+
+def store_and_publish(enriched: DataFrame, table, feed_path: str, run_id: str) -> int:
+    """Appends enriched rows to the event table and lands their records, with
+    the coordinates of the raw message (``origin``).  Returns their number."""
+    from tidemark.operators.store import to_stored
+    from tidemark.plans.producers import write_topic
+
+    table.append(to_stored(enriched))
+    origin = F.struct(*ENVELOPE_KEY).alias("origin")
+    write_topic(publish_enriched(enriched, keep=[origin]), feed_path, run_id)
+    return enriched.count()
+
+
+def replay_failed(dead, gazetteer, table, feed_path: str, run_id: str, failure: Column | None = None) -> int:
+    """Enriches, stores and publishes the open dead letters, and marks them as
+    done.  Those that fail again stay.  Returns how many were stored.
+
+    The marks come last: a replay that stops before them runs again in full,
+    which the table's latest-wins read and the run's folder make harmless."""
+    from tidemark.plans.failures import DeadLetters, enrich_apart, written_once
+
+    letters = dead.open()
+    if letters is None or letters.isEmpty():
+        return 0
+    again = DeadLetters(dead.spark, f"{dead.path}/again")
+    letters = written_once(letters.drop("reason"))
+    enriched = enrich_apart(letters, lambda rows: enrich(rows, gazetteer, keep=["_t"]), again, run_id, failure)
+    stored = store_and_publish(enriched, table, feed_path, run_id) if not enriched.isEmpty() else 0
+    dead.mark_done(enriched, run_id)
+    return stored
+
+
+def published_events(spark, feed_path: str) -> DataFrame:
+    """The landed enriched records as rows again, with the coordinates of
+    their raw message and the ``run_id`` that published them."""
+    feed = spark.read.parquet(feed_path)
+    value = F.from_json("value", ENRICHED_ENVELOPE)
+    return feed.select("origin.*", "run_id", F.inline(F.array(value)))

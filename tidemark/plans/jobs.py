@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import rules
@@ -25,6 +25,7 @@ from tidemark.operators import store as S
 from tidemark.plans import backfill as BF
 from tidemark.plans import consumer as K
 from tidemark.plans import producers as PR
+from tidemark.plans.failures import DeadLetters
 from tidemark.schemas import ENVELOPE_KEY
 from tidemark.session import ensure_utc, scratch_dir, spread, stream_source_path, table_path
 from tidemark.sources import conflict as CF
@@ -443,10 +444,6 @@ def latency_percentiles_approx_job(spark: SparkSession, base: str) -> DataFrame:
 
 # -- sources and producers -------------------------------------------------
 
-BACKFILL_START = datetime(2026, 10, 1, 0, 0, tzinfo=timezone.utc)
-BACKFILL_END = datetime(2026, 12, 31, 23, 45, tzinfo=timezone.utc)
-
-
 def _instant(as_of: str) -> datetime:
     return datetime.fromisoformat(as_of.replace("Z", "+00:00")).astimezone(timezone.utc)
 
@@ -516,20 +513,20 @@ def ingest_wiki_changes_job(spark: SparkSession, base: str) -> DataFrame:
     return PR.ingest_wiki_changes(_table(spark, base, "wiki_changes"))
 
 
-def backfill_exports_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
-                         end: datetime = BACKFILL_END) -> DataFrame:
+def backfill_exports_job(spark: SparkSession, base: str, start: datetime | None = None,
+                         end: datetime | None = None) -> DataFrame:
     """Event-table rows one backfill over the slot range writes."""
     return BF.backfill_exports(spark, spread(_table(spark, base, "export_files")), start, end)
 
 
-def backfill_summary_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
-                         end: datetime = BACKFILL_END) -> DataFrame:
+def backfill_summary_job(spark: SparkSession, base: str, start: datetime | None = None,
+                         end: datetime | None = None) -> DataFrame:
     """Slots, empty slots and events written by a backfill."""
     return BF.backfill_summary(spark, spread(_table(spark, base, "export_files")), start, end)
 
 
-def resume_backfill_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
-                        end: datetime = BACKFILL_END, batch_days: int = 30,
+def resume_backfill_job(spark: SparkSession, base: str, start: datetime | None = None,
+                        end: datetime | None = None, batch_days: int = 30,
                         stop_after_batches: int = 1) -> DataFrame:
     """Runs a backfill that stops after some batches, restarts it with the
     same arguments, and returns the finished result."""
@@ -569,13 +566,32 @@ def produce_raw_topic_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sources_to_event_table_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    """The whole system once: source payloads, raw topics, consumer, event table."""
+    """The whole system once: source payloads, raw topics, consumer, enriched
+    topic, event table."""
     messages = R.read_raw_envelopes(produce_raw_topic_job(spark, base), distinct=False)
-    table = S.EventTable(spark, scratch_dir(spark, "event-table"))
-    table.append(S.to_stored(K.process_events(messages, gazetteer(spark, base), as_of, keep_time=True)))
+    root = scratch_dir(spark, "whole-system")
+    table = S.EventTable(spark, f"{root}/events")
+    K.run_consumer(messages, gazetteer(spark, base), as_of, table, f"{root}/enriched", "1")
     return table.latest().drop("write_version")
 
 
+def replay_failed_events_job(spark: SparkSession, base: str, as_of: str = AS_OF,
+                             failure: Column | None = None) -> DataFrame:
+    """A consumer run in which some events fail, and the replay once the cause
+    is mended.  ``failure`` gives the reason per envelope; by default every
+    tenth message fails.  Returns all published events."""
+    if failure is None:
+        failure = F.when(F.col("seq") % 10 == 0, F.lit("made to fail"))
+    root = scratch_dir(spark, "replay")
+    table, dead, places = S.EventTable(spark, f"{root}/events"), DeadLetters(spark, f"{root}/failed"), gazetteer(spark, base)
+    K.run_consumer(envelopes(spark, base, distinct=False), places, as_of, table, f"{root}/enriched", "first", dead_letters=dead,
+                   failure=failure)
+    K.replay_failed(dead, places, table, f"{root}/enriched", "replay")
+    return K.published_events(spark, f"{root}/enriched").select(
+        *ENVELOPE_KEY, "event_id", "source", "geo", "event_type", "confidence", "severity", "entities", "dedupe_hash",
+        (F.col("run_id") == "replay").alias("replayed"))
+
+
 # -- streaming -------------------------------------------------------------
 
 def _run(query) -> None:
@@ -675,8 +691,8 @@ def rejected_feed_documents_job(spark: SparkSession, base: str) -> DataFrame:
     return FD.rejected_documents(_table(spark, base, "feed_documents"))
 
 
-def backfill_slot_status_job(spark: SparkSession, base: str, start: datetime = BACKFILL_START,
-                             end: datetime = BACKFILL_END) -> DataFrame:
+def backfill_slot_status_job(spark: SparkSession, base: str, start: datetime | None = None,
+                             end: datetime | None = None) -> DataFrame:
     """Per backfill slot: archives found, archives decoded and lines written."""
     return BF.slot_status(spark, spread(_table(spark, base, "export_files")), start, end)
 

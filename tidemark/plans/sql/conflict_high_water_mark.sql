@@ -3,7 +3,7 @@
 WITH pages AS (
   SELECT body FROM conflict_pages
   WHERE try(json_type(body)) = 'OBJECT'
-    AND (try(json_type(body, '$.status')) IS NULL OR try(json_type(body, '$.status')) = 'NULL'
+    AND (try(json_type(body, '$.status')) IS NULL
          OR (try(json_type(body, '$.status')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
              AND try(CAST(json_extract(body, '$.status') AS DOUBLE)) = 200)
          OR (try(json_type(body, '$.status')) = 'VARCHAR' AND json_extract_string(body, '$.status') = '200'))

@@ -43,6 +43,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on its file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of one named Parquet table inside a table folder."""
     return os.path.join(base_dir, f"{name}.parquet")

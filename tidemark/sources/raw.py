@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import rules
 from tidemark.functions import is_uuid_text
+from tidemark.functions.text import quote_json_numbers
 from tidemark.schemas import ENRICHED_ENVELOPE, ENVELOPE, MESSAGE_KEY
 
 
@@ -29,6 +30,18 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce((F.size(one) == 1) & F.get(one, 0).isNotNull(), F.lit(False))
 
 
+# Numbers that do not come out as they went in when read and printed again:
+# 1.50, 1e3, 0.0001, 12345678.9, -0 and those with very many decimals.
+_REPRINTED = r"[:,\[{]\s*-?(?:\d+\.\d+0(?!\d)|\d+(?:\.\d+)?[eE]|0\.000|\d{8,}\.|\d+\.\d{15})|-0(?![.\d])"
+
+
+def exact_metadata(value: Column) -> Column:
+    """The metadata map with the JSON text of its numbers, where a plain read
+    of the message could change that text; else null."""
+    quoted = F.from_json(quote_json_numbers(value), "metadata map<string,string>")
+    return F.when(value.rlike(_REPRINTED), quoted["metadata"])
+
+
 def _typed(messages: DataFrame, schema) -> DataFrame:
     return messages.select(
         *MESSAGE_KEY,
@@ -36,9 +49,15 @@ def _typed(messages: DataFrame, schema) -> DataFrame:
         "value",
         is_json_object(F.col("value")).alias("_is_object"),
         F.from_json("value", schema).alias("_env"),
+        exact_metadata(F.col("value")).alias("_exact"),
     )
 
 
+def with_exact_metadata(rows: DataFrame) -> DataFrame:
+    """Puts the metadata of ``exact_metadata`` (``_exact``) in its place."""
+    return rows.withColumn("metadata", F.coalesce("_exact", "metadata")).drop("_exact")
+
+
 def _expanded(typed: DataFrame, keep: list, schema) -> DataFrame:
     """The parsed members as columns, produced by a generator.
 
@@ -46,7 +65,7 @@ def _expanded(typed: DataFrame, keep: list, schema) -> DataFrame:
     optimizer cannot inline the JSON parse into them (which would parse the
     value once per member reference).
     """
-    return typed.filter("_is_object").select(*keep, F.inline(F.array(F.col("_env"))))
+    return with_exact_metadata(typed.filter("_is_object").select(*keep, "_exact", F.inline(F.array(F.col("_env")))))
 
 
 def read_raw_envelopes(messages: DataFrame, distinct: bool = True) -> DataFrame:
