@@ -26,6 +26,7 @@ from tidemark.plans import backfill as BF
 from tidemark.plans import consumer as K
 from tidemark.plans import producers as PR
 from tidemark.plans.failures import DeadLetters
+from tidemark.plans.intake import Intake, Payloads
 from tidemark.schemas import ENVELOPE_KEY
 from tidemark.session import ensure_utc, scratch_dir, spread, stream_source_path, table_path
 from tidemark.sources import conflict as CF
@@ -565,6 +566,18 @@ def produce_raw_topic_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(PR.write_topic(PR.raw_messages(envelopes), scratch_dir(spark, "raw-topics"), "1"))
 
 
+def payloads(spark: SparkSession, base: str) -> Payloads:
+    """Everything the five sources have delivered."""
+    names = ("export_manifests", "export_files", "conflict_pages", "feed_documents", "post_commits", "wiki_changes")
+    return Payloads(*[_table(spark, base, n) for n in names])
+
+
+def ingest_new_payloads_job(spark: SparkSession, base: str, unit: str = "month") -> DataFrame:
+    """The producers run once per month of payloads; the envelopes that each run added."""
+    found = Intake(spark, scratch_dir(spark, "intake")).run_all(payloads(spark, base), unit)
+    return found.select("run_end", *PR.ENVELOPE_OUT)
+
+
 def sources_to_event_table_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """The whole system once: source payloads, raw topics, consumer, enriched
     topic, event table."""

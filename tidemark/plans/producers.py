@@ -162,7 +162,18 @@ def ingest_coded_exports(manifests: DataFrame, files: DataFrame) -> DataFrame:
         F.regexp_extract("url", r"([^/]+)$", 1).alias("file_name")
     ).distinct()
     chosen = files.join(announced, "file_name", "left_semi")
-    rows = coded_fields(coded_rows(scan_export_archives(chosen, keep=["landed_at"])))
+    return coded_envelopes(coded_fields(coded_rows(scan_export_archives(chosen, keep=["landed_at"]))))
+
+
+def first_coded_rows(files: DataFrame) -> DataFrame:
+    """The rows of ``coded_fields`` in some archives, each event once: from the
+    archive that landed first, then the least file name, then the first line."""
+    rows = coded_fields(coded_rows(scan_export_archives(files, keep=["landed_at"])))
+    return first_per_key(rows, ["_id"], [F.col("landed_at"), F.col("file_name"), F.col("line_no")])
+
+
+def coded_envelopes(rows: DataFrame) -> DataFrame:
+    """Envelopes of the rows of ``coded_fields``."""
     return to_envelope(
         rows, "gdelt", F.col("_id"), F.col("_text"), F.lit(None).cast("string"),
         iso_utc(F.col("landed_at")), F.col("_url"),
@@ -304,24 +315,36 @@ def first_n(df: DataFrame, key: list[str], order: list[Column], n: int) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-def ingest_posts(commits: DataFrame, keywords=rules.GATE_KEYWORDS, per_minute: int = 100) -> DataFrame:
-    """Keyword-gated new posts, at most ``per_minute`` per aligned minute.  A
-    post seen again, known by its repo and path, counts at its first arrival."""
+def gated_posts(commits: DataFrame, keywords=rules.GATE_KEYWORDS) -> DataFrame:
+    """New posts that pass the keyword gate, with their ``event_id``.  A post
+    seen again, known by its repo and path, counts at its first arrival."""
     posts = scan_posts_with_path(commits).filter(keyword_gate(F.col("text"), keywords))
-    order = ["received_at", "commit_seq", "op_pos"]
-    once = first_n(posts, ["repo", "path"], [F.col(c) for c in order], 1)
-    capped = cap_per_window(once, "received_at", order, per_minute, 60)
+    once = first_n(posts, ["repo", "path"], [F.col(c) for c in POST_ORDER], 1)
+    return once.withColumn("event_id", uuid5(
+        rules.ENVELOPE_NAMESPACE, F.concat(F.lit("bluesky:"), F.col("repo"), F.lit("/"), F.col("path"))))
+
+
+POST_ORDER = ["received_at", "commit_seq", "op_pos"]
+
+
+def capped_posts(posts: DataFrame, per_minute: int = 100) -> DataFrame:
+    """Envelopes of the rows of ``gated_posts``, at most ``per_minute`` per aligned minute."""
+    capped = cap_per_window(posts, "received_at", POST_ORDER, per_minute, 60)
     rkey_ok = F.col("rkey").isNotNull() & (F.col("rkey") != "") & F.col("repo").isNotNull()
     url = F.when(rkey_ok, F.concat(F.lit(rules.POST_URL_PREFIX), F.col("repo"), F.lit("/post/"),
                                    F.col("rkey")))
     return to_envelope(
-        capped, "bluesky",
-        uuid5(rules.ENVELOPE_NAMESPACE, F.concat(F.lit("bluesky:"), F.col("repo"), F.lit("/"), F.col("path"))),
+        capped, "bluesky", F.col("event_id"),
         F.col("text"), F.lit(None).cast("string"), iso_utc(F.col("received_at")), url, _geo(),
         _metadata(did=F.col("repo"), rkey=F.col("rkey")), F.col("received_at"),
     )
 
 
+def ingest_posts(commits: DataFrame, keywords=rules.GATE_KEYWORDS, per_minute: int = 100) -> DataFrame:
+    """Keyword-gated new posts as envelopes, at most ``per_minute`` per aligned minute."""
+    return capped_posts(gated_posts(commits, keywords), per_minute)
+
+
 # -- wiki changes ----------------------------------------------------------
 
 def ingest_wiki_changes(changes: DataFrame, keywords=rules.GATE_KEYWORDS) -> DataFrame:
