@@ -347,3 +347,28 @@ def region_hour_counts(stored: DataFrame, as_of: str | datetime, hours: int = 16
         "event_date").between((lo - timedelta(days=1)).date().isoformat(),
                               (now + timedelta(days=1)).date().isoformat())
     return stored.filter(cond).groupBy("region", "time_bucket").agg(F.count(F.lit(1)).alias("events"))
+
+
+def unusual_days(stored: DataFrame, days: int = 28) -> DataFrame:
+    """Events per country and day against the ``days`` days before.
+
+    ``usual`` is their mean, days without events counting as 0, ``spread``
+    their population standard deviation, and ``score`` how many spreads (of at
+    least 1) the day lies above.  All three are null on a country's first
+    ``days`` days.  Only one row per country and day meets in a window.
+    """
+    counts = stored.filter(F.col("country_code") != "").groupBy(
+        F.upper("country_code").alias("country"), F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("events"))
+    number = F.unix_date("day")
+    country = Window.partitionBy("country").orderBy(number)
+    before = country.rangeBetween(-days, -1)
+    total = F.coalesce(F.sum("events").over(before), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("events") * F.col("events")).over(before), F.lit(0))
+    staged = counts.withColumns({"_sum": total, "_squares": squares, "_since": number - F.min(number).over(country)})
+    known = F.col("_since") >= days
+    usual = F.col("_sum") / days
+    # In whole numbers up to the root, so that equal counts have a spread of exactly 0.
+    spread = F.sqrt(days * F.col("_squares") - F.col("_sum") * F.col("_sum")) / days
+    staged = staged.withColumns({"usual": F.when(known, usual), "spread": F.when(known, spread)})
+    score = (F.col("events") - F.col("usual")) / F.greatest(F.col("spread"), F.lit(1.0))
+    return staged.select("country", "day", "events", "usual", "spread", F.when(known, score).alias("score"))

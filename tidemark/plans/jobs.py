@@ -25,9 +25,11 @@ from tidemark.operators import store as S
 from tidemark.plans import backfill as BF
 from tidemark.plans import consumer as K
 from tidemark.plans import producers as PR
-from tidemark.plans.failures import DeadLetters
+from tidemark.plans import upkeep as UP
+from tidemark.plans.dashboard import Dashboard
+from tidemark.plans.failures import DeadLetters, written_once
 from tidemark.plans.intake import Intake, Payloads
-from tidemark.schemas import ENVELOPE_KEY
+from tidemark.schemas import ENVELOPE_KEY, STORED_KEY
 from tidemark.session import ensure_utc, scratch_dir, spread, stream_source_path, table_path
 from tidemark.sources import conflict as CF
 from tidemark.sources import exports as EX
@@ -290,6 +292,38 @@ def newest_per_bucket_job(spark: SparkSession, base: str, n: int = 76) -> DataFr
     return S.newest_per_bucket(event_rows(spark, base), n)
 
 
+def unusual_days_job(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a country has far more events than in the weeks before."""
+    return S.unusual_days(event_rows(spark, base))
+
+
+def _own_table(spark: SparkSession, base: str, purpose: str) -> S.EventTable:
+    """An event table that goes on from the stored history without changing it."""
+    return S.EventTable(spark, scratch_dir(spark, purpose), history=[table_path(base, "event_store")])
+
+
+def reenrich_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Enriches stored free-text events again with the places learned since,
+    writes what changed to the event table, and returns the new values."""
+    table = _own_table(spark, base, "reenriched")
+    places = UP.current_gazetteer(_table(spark, base, "places"), _table(spark, base, "place_lookups"))
+    fresh = written_once(UP.reenrich_history(table.latest(), places))
+    table.append(UP.changed_rows(fresh))
+    return fresh.select(*STORED_KEY, *[F.col(f"new_{c}").alias(c if c != "region" else "new_region") for c in UP.FRESH])
+
+
+def repair_event_table_job(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the published events that the event table lacks, and returns them."""
+    return UP.repair(_own_table(spark, base, "repaired"), live_events(spark, base))
+
+
+def refresh_dashboard_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Builds and publishes the live map's tables; the events that it shows."""
+    board = Dashboard(spark, scratch_dir(spark, "dashboard"))
+    board.refresh(live_events(spark, base), event_rows(spark, base), as_of)
+    return board.tables()["events"]
+
+
 # -- live working set ------------------------------------------------------
 
 def live_events(spark: SparkSession, base: str) -> DataFrame:
