@@ -20,6 +20,7 @@ from tidemark.operators import dashboard as DB
 from tidemark.operators import latency as L
 from tidemark.operators import dedup as D
 from tidemark.operators import gates as G
+from tidemark.operators import names as N
 from tidemark.operators import places as P
 from tidemark.operators import store as S
 from tidemark.plans import backfill as BF
@@ -460,6 +461,25 @@ def geocode_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     return P.geocode_coverage(live_events(spark, base), gazetteer(spark, base))
 
 
+def find_unlisted_places_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Place names in free text that the gazetteer does not list.
+
+    A quarter of the listed names is withheld to measure the finder; the
+    measured recall and the finder itself are kept in the shared folder."""
+    free = process_events_job(spark, base, as_of).filter(~F.coalesce(F.col("source").isin(*rules.STRUCTURED_SOURCES), F.lit(False)))
+    texts = written_once(free.select(C.enrichment_text(F.col("raw_text"), F.col("title")).alias("text"), "entities"))
+    keys = gazetteer(spark, base).filter(F.trim("key") != "").withColumn("withheld", F.substring(F.sha2("key", 256), 1, 1).isin(*"0123"))
+    listed = keys.filter(~F.col("withheld"))
+    finder = N.train_names(texts, "text", listed)
+    root = scratch_dir(spark, "place-finder")
+    finder.save(spark, f"{root}/finder")
+    found = written_once(N.find_names(texts, "text", finder, listed))
+    withheld = keys.filter("withheld")
+    N.recall_of(texts.select(F.explode("entities").alias("name")), withheld, found).write.json(f"{root}/recall")
+    return found.join(withheld.select("key", "withheld"), "key", "left").select(
+        "key", "texts", F.coalesce("withheld", F.lit(False)).alias("withheld"))
+
+
 # -- latency probes --------------------------------------------------------
 
 def reconcile_delivery_job(spark: SparkSession, base: str) -> DataFrame:
