@@ -64,6 +64,19 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert fields["WARC-Record-ID"] == "<urn:x-page:5>" and fields["WARC-Target-URI"] == "u%0D%0AX:%20y"
 
 
+def test_archives_keep_large_ids_and_spread(spark, tmp_path):
+    big = 9007199254740993
+    pages = [(big + i, None, "same" * 40) for i in range(3)] + [(None, "u", "same" * 40), (None, "u", "x")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    places = warc.write_archives(table, f"file://{tmp_path}/w")
+    got = {(r["page_id"], r["payload_bytes"]): r["refers_to"] for r in warc.read_archives(places).collect()}
+    assert got == {(big, 160): None, (big + 1, 160): big, (big + 2, 160): big, (None, 160): None, (None, 1): None}
+    many = spark.range(40).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(20000)).alias("html"))
+    read = warc.read_archives(warc.write_archives(many.coalesce(1), f"file://{tmp_path}/m"))
+    assert read.withColumn("task", F.spark_partition_id()).select("task").distinct().count() > 3
+    assert warc.read_archives(warc.write_archives(many.limit(0), f"file://{tmp_path}/e")).collect() == []
+
+
 def test_license_notices(spark):
     filler = " ".join(f"word{i}" for i in range(300))
     rows = [(1, f"{filler} licensed UNDER the Apache License,\nversion 2.0 {filler}"), (2, f"{filler} released under the mit license."),

@@ -14,7 +14,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tidemark.session import materialize, scratch_dir, table_path
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 64 << 20
+FRAMES_PER_TASK = 64
 MIN_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -128,6 +129,11 @@ class BundleReader:
         return parse_record(self.frame(frame), offset)[:2]
 
 
+def _batch(rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.RecordBatch:
+    values = zip(*rows) if rows else [()] * len(columns)
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values())], names=list(columns))
+
+
 def plan_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Adds ``payload_digest`` and ``refers_to`` to (page_id, url, html).
 
@@ -152,43 +158,47 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     in the checkpoint folder, lists those of the attempts that counted, so a
     task that runs again leaves no doubled records."""
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle, places = None, []
         for batch in batches:
-            for page_id, url, html, digest, refers in batch.itertuples(index=False):
+            # Python's own numbers keep ids exact, also next to nulls.
+            for page_id, url, html, digest, refers in zip(*[c.to_pylist() for c in batch.columns]):
                 if bundle is None:
                     bundle = BundleWriter(f"{folder}/{uuid.uuid4().hex}.warc.zst")
-                known = None if pd.isna(page_id) else int(page_id)
-                refers = None if pd.isna(refers) else int(refers)
-                data = record(known, url, html.encode("utf-8", "replace"), digest, refers, date)
-                places.append((known, bundle.uri, *bundle.add(data)))
+                data = record(page_id, url, html.encode("utf-8", "replace"), digest, refers, date)
+                places.append((page_id, bundle.uri, *bundle.add(data)))
                 if bundle.written >= BUNDLE_BYTES:
                     bundle.close()
                     bundle = None
         if bundle is not None:
             bundle.close()
-        found = pd.DataFrame(places, columns=["page_id", "bundle", "frame", "offset"])
-        yield found.astype({"page_id": "Int64"})
+        yield _batch(places, {"page_id": pa.int64(), "bundle": pa.string(), "frame": pa.int32(), "offset": pa.int64()})
 
-    return materialize(plan_records(pages).mapInPandas(write, "page_id long, bundle string, frame int, offset long"))
+    return materialize(plan_records(pages).mapInArrow(write, "page_id long, bundle string, frame int, offset long"))
 
 
 def read_archives(places: DataFrame) -> DataFrame:
     """Reads every record of the bundles named in ``places``: page_id, url,
     record_type, payload_bytes, payload_digest, refers_to and html (null for
     revisits).  A response's size and digest are taken from its payload, a
-    revisit's from its headers.  Frames are the unit of work."""
-    frames = places.select("bundle", "frame").distinct().repartition("bundle", "frame")
+    revisit's from its headers.  Frames are the unit of work: their names are
+    tiny rows, so the number of tasks follows from their count, not their size."""
+    frames = materialize(places.select("bundle", "frame").distinct())
+    tasks = max(frames.count() // FRAMES_PER_TASK, places.sparkSession.sparkContext.defaultParallelism)
+    frames = frames.repartition(tasks, "bundle", "frame")
 
     def page(name: str | None) -> int | None:
         digits = (name or "").removeprefix("<urn:x-page:").removesuffix(">")
         return int(digits) if digits else None
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, group in batch.groupby("bundle"):
+            wanted: dict[str, list[int]] = {}
+            for r in batch.to_pylist():
+                wanted.setdefault(r["bundle"], []).append(r["frame"])
+            for uri, numbers in wanted.items():
                 reader = BundleReader(uri)
-                for number in group["frame"]:
+                for number in numbers:
                     data, at, rows = reader.frame(number), 0, []
                     while at < len(data):
                         fields, block, at = parse_record(data, at)
@@ -201,10 +211,12 @@ def read_archives(places: DataFrame) -> DataFrame:
                             digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
                         rows.append((page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, size, digest,
                                      page(fields.get("WARC-Refers-To")), payload.decode() if kind == "response" else None))
-                    yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    yield _batch(rows, columns)
 
-    columns = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "html"]
-    return frames.mapInPandas(read, "page_id long, url string, record_type string, payload_bytes long, "
+    text, number = pa.string(), pa.int64()
+    columns = {"page_id": number, "url": text, "record_type": text, "payload_bytes": number, "payload_digest": text,
+               "refers_to": number, "html": text}
+    return frames.mapInArrow(read, "page_id long, url string, record_type string, payload_bytes long, "
                                     "payload_digest string, refers_to long, html string")
 
 
