@@ -15,36 +15,46 @@ from tidemark.llm import mixing, personal, pieces, quality, simhash
 from tidemark.session import scratch_dir, table_path
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents (``doc``, with all their columns) next to a number
+    (``row``), written once so that the numbers hold.
+
+    Stages tell rows apart by it, so missing and repeated ids do no harm, and
+    whatever the documents' columns are called, none is taken for a result."""
+    path = scratch_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keeps the documents that the quality model accepts."""
     model = quality.train_quality(docs, spark.read.parquet(table_path(base_dir, "labels")))
-    return quality.score_quality(docs, model).filter("quality_ok").select(docs.columns)
+    held = docs.select(F.struct("*").alias("doc"), "text")
+    return quality.score_quality(held, model).filter("quality_ok").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group.
-
-    Rows that repeat an id count as one document; rows without an id cannot
-    be told apart and go."""
-    groups = simhash.simhash_groups(docs, shingle=4, max_bits=4)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the first row of each group of near-duplicate texts."""
+    rows = numbered(spark, docs)
+    groups = simhash.simhash_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=4, max_bits=4)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind, and counts characters anew."""
     tagger = personal.train_tagger(personal.labelled_windows(docs))
-    found = personal.find_personal_data(docs, tagger)
-    return found.withColumns({
-        "text": F.col("masked_text"), "n_chars": F.length("masked_text").cast(docs.schema["n_chars"].dataType),
-    }).select(docs.columns)
+    found = personal.find_personal_data(docs.select(F.struct("*").alias("doc"), "text"), tagger)
+    new = {"text": F.col("masked_text"), "n_chars": F.length("masked_text").cast(docs.schema["n_chars"].dataType)}
+    return found.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources meet their target sizes."""
-    taken = mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
-    copies = taken.filter("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = numbered(spark, docs)
+    taken = mixing.mix_sources(rows.select(F.col("row").alias("doc_id"), "doc.source", mixing.word_count(F.col("doc.text")).alias("size")))
+    copies = taken.filter("copies > 0").select(F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(copies, "row").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 All names, addresses and numbers here are made up for the tests."""
 
 import os
+import re
 
 import numpy as np
 
@@ -34,6 +35,40 @@ def test_patterns():
     assert find("x" * 200_000 + " @ 5") == []
 
 
+PLAIN = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(len(p.lstrip("0")) < 4 and int("0" + p[-3:]) < 256 for p in t.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", personal._luhn),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= sum(c.isdigit() for c in t) <= 15),
+}
+
+
+def test_patterns_equal_their_plain_reading():
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list(signs), rng.integers(1, 60))) for signs in ("a@.-1", "0125. ", "+1 2(3)-", "4 1-1") for _ in range(3000)]
+    texts += ["1.2.3." + "0" * 5000, "1.2.3." + "9" * 5000, "4111 1111 1111 1111", "0" * 5000, "+" + "1" * 5000]
+    for text in texts:
+        want = {(k, m.start(), m.end()) for k, (p, ok) in PLAIN.items() for m in re.finditer(p, text) if ok(m[0])}
+        assert set(personal.pattern_spans(text)) == want
+
+
+def test_tagger_finds_what_the_patterns_miss(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet"))
+    labelled = personal.labelled_windows(docs)
+    held = labelled[::4]
+    model = personal.train_tagger([x for i, x in enumerate(labelled) if i % 4])
+    total = hits = 0
+    for turn in range(3):
+        shown = [personal.disguised(text, spans, turn) for text, spans in held]
+        for (text, spans), found in zip(shown, personal.find_spans([t for t, _ in shown], model)):
+            missed = set(spans) - set(personal.pattern_spans(text))
+            total, hits = total + len(missed), hits + len(missed & set(found))
+    assert total > 150 and hits / total > 0.85
+    # It leaves texts without such data alone.
+    plain = [t for t, spans in held if not spans]
+    assert sum(map(bool, personal.find_spans(plain, model))) <= len(plain) / 50
+
+
 def test_tagger_gradients_match_differences():
     model = tagger.SpanTagger(hidden=3)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
@@ -60,6 +95,8 @@ def test_spans_survive_tagging_and_masking(spark):
         assert set(personal.pattern_spans(text or "")) <= set(spans)
     assert found[20:23] == [[], [], []]
     assert personal.mask("mail a@b.cc!", [("email", 5, 11)]) == "mail [EMAIL]!"
-    docs = spark.createDataFrame([(1, texts[0]), (2, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, texts[0], "mine"), (2, None, "mine")], "doc_id long, text string, _found string")
+    assert personal.find_personal_data(docs.limit(0), model).collect() == []
     rows = personal.find_personal_data(docs, model).orderBy("doc_id").collect()
+    assert [r["_found"] for r in rows] == ["mine", "mine"]
     assert "@" not in rows[0]["masked_text"] and rows[1]["masked_text"] is None and rows[1]["spans"] == ""

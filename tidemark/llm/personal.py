@@ -21,7 +21,9 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?P<hit>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)
 IP = re.compile(r"[0-9]++(?P<hit>\.[0-9]+\.[0-9]+\.[0-9]+)?")
 CARD = re.compile(r"(?P<hit>[0-9](?:[\x20-]?[0-9])+)")
 PHONE = re.compile(r"(?P<hit>\+[0-9][\x20().0-9-]+[0-9])")
-EVIDENCE = re.compile(r"[0-9@]")
+# What every span holds: a digit, an at sign, or one of them spelled out.
+EVIDENCE = re.compile(r"[0-9@]|(?i:[\[(]at[\])]|\bdot\b)")
+SPELLED = ((re.compile(r"(?i)\s*[\[(]at[\])]\s*|\s+at\s+|\s*@\s*"), "@"), (re.compile(r"(?i)\s*[\[(]dot[\])]\s*|\s+dot\s+|\s*\[\.\]\s*"), "."))
 STEP = 64
 MARGIN = 32
 MAX_TRAINING_WINDOWS = 3000
@@ -38,7 +40,11 @@ def _luhn(s: str) -> bool:
 
 def _low_parts(s: str) -> bool:
     parts = s.split(".")
-    return len(parts) == 4 and all(p.isascii() and p.isdigit() and (len(p.lstrip("0")) < 4 and int(p) <= 255) for p in parts)
+    return len(parts) == 4 and all(p.isascii() and p.isdigit() and _small(p.lstrip("0")) for p in parts)
+
+
+def _small(digits: str) -> bool:
+    return len(digits) < 4 and int(digits or 0) <= 255
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -58,26 +64,30 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _plausible(kind: str, s: str) -> bool:
-    """Whether a tagged string can be what the tagger says."""
+    """Whether a tagged string is what the tagger says, once signs that are
+    spelled out are written as such and odd separators are left out."""
+    for pattern, sign in SPELLED:
+        s = pattern.sub(sign, s)
     if kind == "email":
-        return "." in s.partition("@")[2].strip(".")
+        found = EMAIL.fullmatch(s)
+        return bool(found and found["hit"])
     if kind == "ip":
-        return _low_parts(s)
+        return _low_parts(re.sub(r"\s", "", s))
     if kind == "card":
-        return _luhn(s)
-    return 9 <= len(_digits(s)) <= 15 and len(_digits(s)) < len(s)
+        return _luhn(s) and not re.search(r"[^0-9\s./_-]", s)
+    digits = _digits(s)
+    return 9 <= len(digits) <= 15 and len(re.findall(r"[0-9]+", s)) > 2 and not re.search(r"[^0-9\s+()./_-]", s)
 
 
 def _windows(text: str, evidence: list[int], skip: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows and the numbers of the steps that they stand for.
 
-    A span that the tagger may add holds a digit or an '@' and is at most STEP
-    characters long, so it lies within one step of such a character; with
-    ``skip``, windows further away are not decoded, as nothing can come of them."""
+    With ``skip``, stretches of text more than two steps from any EVIDENCE are
+    not decoded: a span holds some, so nothing could come of them."""
     steps = np.arange(-(-len(text) // STEP))
     if skip:
         near = np.unique(np.array(evidence) // STEP)
-        steps = np.intersect1d(steps, np.concatenate([near - 1, near, near + 1]))
+        steps = np.intersect1d(steps, (near[:, None] + np.arange(-2, 3)).ravel())
     coded = np.concatenate([np.zeros(MARGIN, np.int64), signs(text), np.zeros(STEP + MARGIN, np.int64)])
     return coded[steps[:, None] * STEP + np.arange(STEP + 2 * MARGIN)], steps
 
@@ -108,7 +118,7 @@ def find_spans(texts: list[str | None], tagger: SpanTagger, skip: bool = True) -
             for kind, a, b in spans_of(whole.ravel()[:len(text)]):
                 piece = text[a:b]
                 a, b = a + len(piece) - len(piece.lstrip()), b - len(piece) + len(piece.rstrip())
-                free = b - a <= STEP and not any(x < b and a < y for _, x, y in base)
+                free = not any(x < b and a < y for _, x, y in base)
                 if free and EVIDENCE.search(text, a, b) and _plausible(kind, text[a:b]):
                     out[n] = [*out[n], (kind, a, b)]
     return [sorted(s, key=lambda x: (x[1], KINDS.index(x[0]), x[2])) for s in out]
@@ -148,18 +158,43 @@ def labelled_windows(docs: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS) -
     return [(p, pattern_spans(p)) for p in chosen]
 
 
-def train_tagger(labelled: list[tuple[str, list[Span]]], steps: int = 220) -> SpanTagger:
-    """Fits the tagger to labelled pieces of text.  Phone numbers are also
-    shown without their leading plus sign, which the patterns would miss."""
-    width = STEP + STEP // 2
-    x, tags = np.zeros((2 * len(labelled), width), np.int64), np.zeros((2 * len(labelled), width), np.int64)
+DISGUISES = {
+    "email": (lambda t: t.replace("@", " (at) "), lambda t: t.replace("@", " at ").replace(".", " dot "), lambda t: t.replace("@", "[at]").replace(".", "[dot]")),
+    "ip": (lambda t: t.replace(".", "[.]"), lambda t: t.replace(".", " . ")),
+    "card": (lambda t: ".".join(_fours(t)), lambda t: " / ".join(_fours(t))),
+    "phone": (lambda t: t[1:], lambda t: re.sub(r"[\x20().-]+", "/", t), lambda t: t[1:].replace(" ", ".")),
+}
+
+
+def _fours(text: str) -> list[str]:
+    digits = "".join(map(str, _digits(text)))
+    return [digits[i:i + 4] for i in range(0, len(digits), 4)]
+
+
+def disguised(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]]:
+    """The text with its personal data written in ways that the patterns miss,
+    and where it then is.  ``turn`` picks the ways."""
+    out, found, at = "", [], 0
+    for kind, a, b in sorted(spans, key=lambda s: s[1]):
+        if a >= at:
+            ways = DISGUISES[kind]
+            changed = ways[turn % len(ways)](text[a:b])
+            out += text[at:a]
+            found.append((kind, len(out), len(out) + len(changed)))
+            out, at = out + changed, b
+    return out + text[at:], found
+
+
+def train_tagger(labelled: list[tuple[str, list[Span]]], steps: int = 200) -> SpanTagger:
+    """Fits the tagger to labelled pieces of text, each also shown with its
+    data disguised, as the tagger is there for what the patterns miss."""
+    width = 2 * STEP
+    x, tags = np.zeros((3 * len(labelled), width), np.int64), np.zeros((3 * len(labelled), width), np.int64)
     for n, (text, spans) in enumerate(labelled):
         single = [s for i, s in enumerate(spans) if not any(a < s[2] and s[1] < b for _, a, b in spans[:i])]
-        plain = [(k, a + (k == "phone"), b) for k, a, b in single]
-        bare = "".join(" " if c == "+" and any(k == "phone" and a == i for k, a, _ in single) else c for i, c in enumerate(text))
-        for row, (t, s) in enumerate([(text, single), (bare, plain)]):
-            x[2 * n + row, :len(t)] = signs(t[:width])
-            tags[2 * n + row, :len(t)] = tags_of(len(t), s)[:width]
+        for row, (t, own) in enumerate([(text, single), disguised(text, single, n), disguised(text, single, n // 3 + 1)]):
+            x[3 * n + row, :min(len(t), width)] = signs(t[:width])
+            tags[3 * n + row, :min(len(t), width)] = tags_of(len(t), own)[:width]
     return SpanTagger().fit(x, tags, steps)
 
 
@@ -183,8 +218,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
         base = [_code(sorted(pattern_spans(t), key=lambda x: (x[1], KINDS.index(x[0])))) if s else "" for t, s in zip(values, found)]
         return pd.DataFrame({"all": map(_code, found), "base": base, "masked": [mask(t, s) for t, s in zip(values, found)]})
 
-    out = docs.withColumn("_found", search("text"))
-    return out.withColumns(dict(zip(free, map(F.col, ("_found.all", "_found.base", "_found.masked"))))).drop("_found")
+    out = docs.select(F.struct("*").alias("_row"), search("text").alias("_found"))
+    added = [F.col(f"_found.{part}").alias(name) for part, name in zip(("all", "base", "masked"), free)]
+    return out.select("_row.*", *added)
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
