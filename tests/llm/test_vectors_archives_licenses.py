@@ -1,6 +1,7 @@
 """Vectors against brute force, archives by round trip, notices by hand."""
 
 import hashlib
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -85,3 +86,40 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"], r["first_word"]) for r in got.collect()} == {(1, "Apache-2.0", 300), (2, "MIT", 300), (7, "MIT", 0)}
     plan = got._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def _plain_scan(text):
+    """Licenses of the notices that some run of words contains for 80%."""
+    def shingles(t):
+        words = re.sub("[^a-z0-9]+", " ", t.lower()).split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    own, found = shingles(text), set()
+    for name, notice in licenses.NOTICES:
+        want = set(shingles(notice))
+        size = len(shingles(notice))
+        at = [i for i, s in enumerate(own) if s in want]
+        if any(len(want & set(own[max(0, i - size):i + size + 2])) >= 0.8 * len(want) for i in at):
+            found.add(name)
+    return found
+
+
+def test_license_scan_equals_brute_force(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(400):
+        parts = [" ".join(f"w{n}" for n in rng.integers(0, 500, rng.integers(0, 900)))]
+        for k in rng.integers(0, len(licenses.NOTICES), rng.integers(0, 3)):
+            words = licenses.NOTICES[k][1].split()
+            if rng.random() < 0.5:  # one word changed, near the end or anywhere
+                words[rng.integers(0, len(words))] = "else"
+            parts += [" ".join(words), "and more words follow " * int(rng.integers(0, 9))]
+        rows.append((i, " ".join(parts)))
+    # One very long text that ends in a notice.
+    rows.append((1000, "so it goes on " * 250_000 + licenses.NOTICES[2][1]))
+    got = {}
+    for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect():
+        got.setdefault(r["doc_id"], set()).add(r["license"])
+    assert got.pop(1000) == {"GPL"}
+    assert got == {i: w for i, t in rows[:-1] if (w := _plain_scan(t))}

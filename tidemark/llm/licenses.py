@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,21 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("MIT", "Released under the MIT License"),
+    ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS"),
 ]
 WORDS = 5
-WINDOW = 4
-BANDS = 26
+BANDS = 10
+STRETCH = 512
 CONTAINED = 0.8
 
 
@@ -41,21 +54,25 @@ def _shingles(text: Column) -> Column:
     return F.get(F.transform(F.array(words), hashes), F.lit(0))
 
 
-def _bands(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per window of ``WINDOW`` shingles, half overlapping, and band:
-    the window's smallest hash under the band's hash function.
+def _band_masks() -> list[int]:
+    """One random mask of 63 bits per band, from the hash of its number."""
+    return [int.from_bytes(hashlib.sha256(str(b).encode()).digest()[:8], "big") >> 1 for b in range(BANDS)]
+
+
+def _bands(shingles: Column) -> Column:
+    """Per window of two neighbouring shingles, the smallest of them in every
+    band: each band compares the hashes after flipping bits of its own.
+
+    Two sets that share one of two shingles agree in a band with probability
+    1/2.  So a text with a notice of a single shingle, which lies in two
+    windows, misses all bands with probability 2 ** -(2 * BANDS), one in a
+    million; longer notices have whole windows in common and cannot be missed."""
+
+    def window(h: Column, i: Column) -> Column:
+        after = F.coalesce(F.get(shingles, i + 1), h)
+        return F.array(*[F.least(h.bitwiseXOR(F.lit(m)), after.bitwiseXOR(F.lit(m))) for m in _band_masks()])
 
-    A notice and a text that has it have windows with a similarity of at least
-    1/4 (a notice of one shingle; longer ones have more in common), so with
-    bands of one value each they miss each other with a probability of at most
-    0.75 ** BANDS, below one in a thousand."""
-    step = WINDOW // 2
-    starts = F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(step))
-    windows = rows.filter(F.size("shingles") > 0).select(*keep, "shingles", F.explode(starts).alias("start"))
-    window = F.slice("shingles", F.col("start") + 1, F.lit(WINDOW))
-    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
-        b, F.array_min(F.transform(window, lambda h: F.xxhash64(h, b)))))
-    return windows.select(*keep, "shingles", "start", F.explode(band).alias("band"))
+    return F.transform(shingles, window)
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -63,25 +80,34 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     (share of the notice's five-word shingles, at least 0.8) and first_word
     (where it begins, about).
 
-    Windows of the text retrieve notices by MinHash bands; the exact share of
-    shingles around the window decides.  A text with none of the shingles of
-    any notice can agree in no band and is passed over after one look.  The
-    table of notices is given by the caller and broadcast; it does not grow
-    with the documents.  Null, empty and very short texts have no notices,
-    and repeated rows give one row per document and license.
+    Texts are cut into stretches that overlap by the longest notice, so a row
+    stays small however long its text is.  Windows of a stretch retrieve
+    notices by MinHash bands; the exact share of shingles around the window
+    decides.  The table of notices is given by the caller and broadcast; it
+    does not grow with the documents.  Null, empty and very short texts have no
+    notices, and repeated rows give one row per document and license.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(notices, "license string, notice string")
-    known = known.select("license", _shingles(F.col("notice")).alias("shingles")).filter(F.size("shingles") > 0)
-    wanted = sorted({h for r in known.collect() for h in r["shingles"]})
-    lookup = _bands(known, "license").select("license", F.col("shingles").alias("notice"), "band").distinct()
-    rows = docs.select("doc_id", _shingles(F.col("text")).alias("shingles"))
-    rows = rows.filter(F.arrays_overlap("shingles", F.lit(wanted).cast("array<bigint>")))
-    met = _bands(rows, "doc_id").join(F.broadcast(lookup), "band")
+    known = known.select("license", _shingles(F.col("notice")).alias("notice")).filter(F.size("notice") > 0)
+    lookup = known.select("license", "notice", F.explode(F.array_distinct(F.flatten(_bands(F.col("notice"))))).alias("band"))
+    held = lookup.agg(F.max(F.size("notice")).alias("most"), F.collect_set("band").alias("bands")).first()
+    most, bands = held["most"] or 1, F.lit(held["bands"]).cast("array<bigint>")
+
+    def stretch(begin: Column) -> Column:
+        first = F.greatest(begin - most, F.lit(0))
+        return F.struct(first.alias("first"), F.slice(F.col("shingles"), first + 1, F.lit(STRETCH + 2 * most)).alias("part"))
+
+    rows = docs.select("doc_id", _shingles(F.col("text")).alias("shingles")).filter(F.size("shingles") > 0)
+    cuts = F.transform(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(STRETCH)), stretch)
+    parts = rows.select("doc_id", F.explode(cuts).alias("s")).select("doc_id", "s.first", "s.part")
+    parts = parts.withColumn("windows", _bands(F.col("part"))).filter(F.arrays_overlap(F.flatten("windows"), bands))
+    each = parts.select("doc_id", "first", "part", F.posexplode("windows").alias("start", "window")).filter(F.arrays_overlap("window", bands))
+    met = each.select("doc_id", "first", "part", "start", F.explode("window").alias("band")).join(F.broadcast(lookup), "band")
     begin = F.greatest(F.col("start") - F.size("notice"), F.lit(0))
-    around = F.slice("shingles", begin + 1, 2 * F.size("notice") + WINDOW)
+    around = F.slice("part", begin + 1, 2 * F.size("notice") + 2)
     share = F.size(F.array_intersect("notice", around)) / F.size(F.array_distinct("notice"))
-    place = begin + F.array_min(F.transform("notice", lambda h: F.when(
+    place = F.col("first") + begin + F.array_min(F.transform("notice", lambda h: F.when(
         F.array_position(around, h) > 0, F.array_position(around, h)).cast("int"))) - 1
     found = met.select("doc_id", "license", share.alias("containment"), place.alias("first_word"))
     return found.filter(F.col("containment") >= CONTAINED).groupBy("doc_id", "license").agg(
