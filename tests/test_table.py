@@ -58,7 +58,7 @@ def test_payloads_reach_the_event_table(spark, data_dir):
         own = sorted((r for r in rows if r["topic"] == topic), key=lambda r: (r["ingest_ts"], r["event_id"]))
         assert [r["kafka_offset"] for r in own] == list(range(len(own)))
     assert read_raw_envelopes(messages).count() == len(rows) > 0
-    assert validate_envelopes(messages).count() >= 0
+    assert validate_envelopes(messages).filter("not valid").isEmpty()
     stored = jobs.sources_to_event_table_job(spark, base)
     ids = [r["event_id"] for r in stored.select("event_id").collect()]
     assert 0 < len(ids) == len(set(ids)) and set(ids) <= {r["event_id"] for r in rows}
@@ -105,7 +105,7 @@ def test_serving_arguments_are_validated(spark, data_dir):
             recent_events(rows, jobs.AS_OF, **bad)
     with pytest.raises(ValueError):
         region_hour_counts(rows, jobs.AS_OF, hours=0)
-    assert recent_events(rows, jobs.AS_OF, hours=8760, limit=20000).count() >= 0
+    assert recent_events(rows, jobs.AS_OF, hours=8760, limit=20000).count() > 0
     assert _unknown_bucket_rows(spark, rows) == 0
 
 
