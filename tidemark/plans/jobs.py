@@ -20,6 +20,7 @@ from tidemark.operators import dashboard as DB
 from tidemark.operators import latency as L
 from tidemark.operators import dedup as D
 from tidemark.operators import gates as G
+from tidemark.operators import incidents as IN
 from tidemark.operators import names as N
 from tidemark.operators import places as P
 from tidemark.operators import store as S
@@ -298,6 +299,11 @@ def unusual_days_job(spark: SparkSession, base: str) -> DataFrame:
     return S.unusual_days(event_rows(spark, base))
 
 
+def group_incidents_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stored reports grouped into incidents, with the sources that confirm each."""
+    return IN.group_incidents(event_rows(spark, base))
+
+
 def _own_table(spark: SparkSession, base: str, purpose: str) -> S.EventTable:
     """An event table that goes on from the stored history without changing it."""
     return S.EventTable(spark, scratch_dir(spark, purpose), history=[table_path(base, "event_store")])
