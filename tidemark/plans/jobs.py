@@ -22,6 +22,7 @@ from tidemark.operators import dedup as D
 from tidemark.operators import gates as G
 from tidemark.operators import incidents as IN
 from tidemark.operators import names as N
+from tidemark.operators import nearest as NE
 from tidemark.operators import places as P
 from tidemark.operators import store as S
 from tidemark.plans import backfill as BF
@@ -304,6 +305,12 @@ def group_incidents_job(spark: SparkSession, base: str) -> DataFrame:
     return IN.group_incidents(event_rows(spark, base))
 
 
+def name_located_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stored events with a position but no place name, and the nearest known place."""
+    places = GZ.load_gazetteer(_table(spark, base, "places"), spelled=True)
+    return NE.name_located_events(event_rows(spark, base), places, STORED_KEY)
+
+
 def _own_table(spark: SparkSession, base: str, purpose: str) -> S.EventTable:
     """An event table that goes on from the stored history without changing it."""
     return S.EventTable(spark, scratch_dir(spark, purpose), history=[table_path(base, "event_store")])

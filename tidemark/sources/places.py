@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 LAYER_RANK = {"base": 0, "learned": 1}
 
 
-def load_gazetteer(places: DataFrame) -> DataFrame:
+def load_gazetteer(places: DataFrame, spelled: bool = False) -> DataFrame:
     """One lookup row per lower-cased name.
 
     The learned layer beats the base layer; within a layer the highest
-    ``pos`` wins.  Columns: key, lat, lon, country_code, layer.
+    ``pos`` wins.  Columns: key, lat, lon, country_code, layer, and with
+    ``spelled`` also name, as the winning entry spells it.
     """
+    name = ["name"] if spelled else []
     rank = F.when(F.col("layer") == "learned", 1).when(F.col("layer") == "base", 0)
     ranked = places.filter(rank.isNotNull()).select(
         F.lower("name").alias("key"),
         F.struct(rank.alias("rank"), F.col("pos")).alias("_order"),
-        F.struct("lat", "lon", "country_code", "layer").alias("_entry"),
+        F.struct("lat", "lon", "country_code", "layer", *name).alias("_entry"),
     )
     return (
         ranked.groupBy("key")
         .agg(F.max_by("_entry", "_order").alias("_e"))
-        .select("key", "_e.lat", "_e.lon", "_e.country_code", "_e.layer")
+        .select("key", "_e.*")
     )
 
 
