@@ -159,3 +159,25 @@ def test_stream_minutes_and_frames_match_batch(spark, data_dir):
     keys = [(e["event_id"]) for f in frames for e in json.loads(f["value"])["events"]]
     assert len(keys) == jobs.live_events(spark, base).count()
     assert all(1 <= f["size"] <= 50 for f in frames)
+
+
+def test_minute_batches_write_only_their_events(spark):
+    t0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    src = tempfile.mkdtemp(prefix="minutes-")
+    schema = "topic string, kafka_partition int, kafka_offset long, ingest_ts timestamp, value string"
+
+    def arrive(rows):
+        # Made-up live events, all at one place.
+        value = '{"event_id": "%s", "geo": {"lat": 1.0, "lon": 2.0}}'
+        made = [("enriched.events", 0, offset, t0 + dt.timedelta(minutes=minute), value % name) for name, offset, minute in rows]
+        spark.createDataFrame(made, schema).coalesce(1).write.mode("append").parquet(os.path.join(src, "in"))
+        stream = spark.readStream.schema(schema).parquet(os.path.join(src, "in"))
+        SL.start_events_per_minute(spark, stream, os.path.join(src, "out"), os.path.join(src, "state")).awaitTermination()
+        counts = SL.minute_counts(spark, os.path.join(src, "out")).collect()
+        return {int((r["minute_start"].astimezone(dt.timezone.utc) - t0).total_seconds()) // 60: r["events"] for r in counts}
+
+    assert arrive([("a", 0, 5), ("b", 1, 5), ("c", 2, 7), ("a", 3, 9)]) == {5: 2, 7: 1}
+    before = spark.read.parquet(os.path.join(src, "out")).count()
+    # "c" turns out to have arrived earlier, "a" comes once more, "d" is new.
+    assert arrive([("c", 4, 6), ("a", 5, 8), ("d", 6, 5)]) == {5: 3, 6: 1}
+    assert spark.read.parquet(os.path.join(src, "out")).count() == before + 3

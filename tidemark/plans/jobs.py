@@ -436,13 +436,14 @@ def live_frames_job(spark: SparkSession, base: str, size: int = 50) -> DataFrame
 
 def cap_rate_job(spark: SparkSession, base: str) -> DataFrame:
     """Social and wiki envelopes kept by the per-period rate cap."""
-    return DB.cap_rate(envelopes(spark, base)).select(*ENVELOPE_KEY, "source", "window_start")
+    arrivals = envelopes(spark, base, distinct=False).select(*ENVELOPE_KEY, "source", "ingest_ts").distinct()
+    return DB.cap_rate(arrivals).select(*ENVELOPE_KEY, "source", "window_start")
 
 
 def distinct_stories_approx_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Approximate distinct stories per source and day."""
-    flagged = K.flag_envelopes(envelopes(spark, base), as_of)
-    checked = flagged.filter(F.col("_fresh") & F.col("_latin"))
+    flagged = K.flag_envelopes(envelopes(spark, base, distinct=False), as_of)
+    checked = flagged.filter(F.col("_fresh") & F.col("_latin")).select(*ENVELOPE_KEY, "source", "ingest_ts", "dedupe_hash").distinct()
     # An HLL sketch per group: exact while a group is small (list and set
     # modes), about 0.8% relative error once it is large, a fixed-size
     # buffer per group either way, and mergeable into weekly or monthly
@@ -783,8 +784,7 @@ def stream_events_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_dir(spark, "stream-per-minute")
     msgs = SC.read_message_stream(spark, stream_source_path(base, "enriched_messages"))
     _run(SL.start_events_per_minute(spark, msgs, f"{root}/out", f"{root}/checkpoint"))
-    counts = spark.read.parquet(f"{root}/out")
-    return DB.with_idle_minutes(counts)
+    return DB.with_idle_minutes(SL.minute_counts(spark, f"{root}/out"))
 
 
 def stream_live_frames_job(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
