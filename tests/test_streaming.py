@@ -97,6 +97,24 @@ def test_spaced_stories_do_not_depend_on_batches(spark):
         assert (first["geo"]["lat"], first["geo"]["lon"], first["metadata"]) == (48.25, None, {"feed_name": "a", "note": None})
 
 
+def test_many_stories_share_few_parts_of_the_state(spark):
+    start = dt.datetime(2026, 11, 1, 12, tzinfo=dt.timezone.utc)
+    # Made-up posts: 40 stories, each told twice, the second time within a day for every other one.
+    rows = [(i, "raw.rss", 0, i, start + dt.timedelta(minutes=i, hours=(10 if i % 2 else 30) * (i // 40)), json.dumps({
+        "event_id": f"e{i}", "source": "rss", "title": f"Flood near the bridge {i % 40}", "raw_text": "Water rises",
+        "timestamp": "2026-11-01T10:00:00Z"})) for i in range(80)]
+    root = tempfile.mkdtemp(prefix="parts-")
+    spark.createDataFrame(rows, SC.RAW_MESSAGES).coalesce(1).write.parquet(f"{root}/in/0")
+    SC.use_rocksdb_state(spark)
+    stories = SC.stream_spaced_stories(SC.stream_envelopes(
+        SC.read_message_stream(spark, f"{root}/in/*/*.parquet"), distinct=False), "2026-11-01T12:00:00Z", parts=3)
+    query = (stories.writeStream.format("parquet").option("path", f"{root}/out").trigger(availableNow=True)
+             .option("checkpointLocation", f"{root}/state").start())
+    query.awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{root}/out").collect()) == [*range(40), *range(40, 80, 2)]
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 3
+
+
 def test_shared_table_shows_all_writers(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     flagged = flag_envelopes(jobs.envelopes(spark, base), jobs.AS_OF)
