@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import dashboard as DB
 from tidemark.operators.store import EventTable, recent_events, to_stored
 from tidemark.plans import jobs
 from tidemark.plans.consumer import enrich, flag_envelopes
@@ -168,6 +169,25 @@ def test_stream_cap_rate_drops_excess(spark):
     assert got == [("bluesky", 0), ("bluesky", 1), ("bluesky", 2), ("rss", 20), ("wikipedia", 10)]
 
 
+def test_rate_cap_counts_neighbouring_windows_together(spark):
+    t0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    # Made-up envelopes: one every 10 seconds in turn from two sources, landed in two parts that cut a window.
+    rows = [("raw.x", 0, i, t0 + dt.timedelta(seconds=10 * i), ("bluesky", "wikipedia")[i % 2]) for i in range(363)]
+    schema = "topic string, kafka_partition int, seq long, ingest_ts timestamp, source string"
+    root, caps = tempfile.mkdtemp(prefix="windows-"), {"bluesky": (2, 60), "wikipedia": (1, 30)}
+    for part in (rows[:200], rows[200:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        SC.use_rocksdb_state(spark)
+        stream = spark.readStream.schema(schema).parquet(f"{root}/in").withWatermark("ingest_ts", "1 day")
+        query = (SL.stream_cap_rate(stream, caps).writeStream.format("parquet").option("path", f"{root}/out")
+                 .option("checkpointLocation", f"{root}/state").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 4
+    want = DB.cap_rate(spark.createDataFrame(rows, schema), caps).select("seq", "window_start").collect()
+    assert len(want) < len(rows)
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/out").select("seq", "window_start").collect())) == sorted(map(tuple, want))
+
+
 def test_stream_minutes_and_frames_match_batch(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     streamed = sorted(map(tuple, jobs.stream_events_per_minute_job(spark, base).collect()))
