@@ -62,6 +62,29 @@ def test_texts_with_a_run_in_common_choose_a_common_seed():
         assert set(key[first]) & set(key[~first])
 
 
+def test_near_copies_around_a_seed_are_found_like_by_brute_force():
+    rng = np.random.default_rng(6)
+    before, after = passages._sides(46)
+    key, doc, marks = [], [], []
+    for k in range(400):
+        passage = rng.integers(1, 256, 50)
+        for d in range(3):  # the same passage with another word in the middle, or half of it, in other surroundings
+            row = rng.integers(1, 256, before + after + passages.SHINGLE - 1)
+            row[before - 3:before + 47] = passage
+            row[before + 20] = rng.integers(1, 256) if d else passage[23]
+            if (k + d) % 3 == 0:
+                row[before + 24:] = rng.integers(1, 256, len(row) - before - 24)
+            key.append(k), doc.append(d), marks.append(row)
+    part = passages.marked_shingles(np.array(marks, np.uint8))
+    row, other = passages.nearest_holders(np.array(key), np.array(doc), part, 46)
+    want = {}
+    for i in range(len(key)):
+        for j in range(i - doc[i], i):
+            if passages._alike(part[i:i + 1], part[j:j + 1], 46)[0]:
+                want[i] = j
+    assert len(want) > 200 and dict(zip(row.tolist(), other.tolist())) == want
+
+
 def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     rng = np.random.default_rng(3)
     shared = words(rng, 60)

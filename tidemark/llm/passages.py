@@ -1,4 +1,4 @@
-"""Near-duplicate passages by compact windows over min-hashes."""
+"""Near-duplicate passages by compact windows over min-hashes, compared around common seeds."""
 
 from __future__ import annotations
 
@@ -18,8 +18,7 @@ SIMILAR = 0.8
 CHUNK = 1 << 20
 GROUP_ROWS = 50_000
 PAIRS = 2000
-FUNCTIONS = 12
-STEP = 6
+PIECE = 10_000
 WEIGHTS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 ROW = ["key", "doc", "at", "part", "other", "other_at"]
@@ -245,48 +244,82 @@ def _before(label: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return found
 
 
+def _meeting_shingles(group: np.ndarray, part: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and labels of the shingles by which the rows of a group meet, in
+    the order of the labels: each row's own without those that most rows have.
+
+    Rows with a passage in common share ``SIMILAR * least`` places or more.
+    As each leaves out fewer shingles than that, and both leave them out in
+    the same order, the rarest common one stays in both."""
+    row, column = np.nonzero(part)
+    code = np.unique(row << 16 | part[row, column])
+    row = code >> 16
+    _, label, often = np.unique(group[row] << 16 | code & 0xFFFF, return_inverse=True, return_counts=True)
+    size = np.bincount(row, minlength=len(part))
+    repeats = np.count_nonzero(part, axis=1) - size
+    common = np.maximum(int(np.ceil(SIMILAR * least)) - repeats, 1)
+    order = np.lexsort((label, often[label], row))
+    rank = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+    kept = order[rank <= (size - common)[row]]
+    kept = kept[often[label[kept]] > 1]
+    kept = kept[np.lexsort((row[kept], label[kept]))]
+    return row[kept], label[kept]
+
+
+def _nearest_similar(group: np.ndarray, doc: np.ndarray, part: np.ndarray, best: np.ndarray, least: int) -> None:
+    """Fills ``best`` where it is -1 with the nearest row of an earlier document
+    of the group that has a passage in common.  Every earlier row that can have
+    one is compared, the nearest first, until one has it."""
+    row, label = _meeting_shingles(group, part, least)
+    entry = np.flatnonzero(best[row] < 0)
+    entry = entry[np.argsort(row[entry], kind="stable")]
+    own, wanted, at = row[entry], label[entry], entry - 1
+    while True:
+        left = (best[own] < 0) & (at >= 0) & (label[at] == wanted)
+        own, wanted, at = own[left], wanted[left], at[left]
+        if not len(own):
+            return
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        here, there = own[first], np.maximum.reduceat(row[at], first)
+        apart = np.flatnonzero(doc[here] != doc[there])
+        good = apart[_alike(part[here[apart]], part[there[apart]], least)]
+        best[here[good]] = there[good]
+        at = at - (row[at] == np.repeat(there, np.diff(np.append(first, len(own)))))
+
+
 def nearest_holders(key: np.ndarray, doc: np.ndarray, part: np.ndarray, least: int, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Rows and the nearest row of an earlier document that has the same key
     and a passage in common around it.  Rows are sorted by key and document.
 
     Every stretch of ``least`` shingles around the seed is a label of its own,
-    so an exact repeat is found whatever stands between.  Rows without one
-    meet by several sets of min-hashes of such stretches, and are compared with
-    the rows they meet until one has the passage.  With ``same``, only rows that are equal as far as any
+    so an exact repeat is found whatever stands between.  Rows without one are
+    compared with all earlier rows that share enough shingles, until one has
+    the passage.  With ``same``, only rows that are equal as far as any
     stretch reaches count."""
     spare = int(least * (1 / SIMILAR - 1))
-    draw = np.random.default_rng(7)
-    weight = draw.integers(1, 2**63, part.shape[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    weight = np.random.default_rng(7).integers(1, 2**63, part.shape[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     total, zeros = np.zeros((part.shape[1] + 1, len(key)), np.uint64), np.zeros((part.shape[1] + 1, len(key)), np.int16)
     for i, w in enumerate(weight):
         total[i + 1], zeros[i + 1] = total[i] + part[:, i] * w, zeros[i] + (part[:, i] == 0)
     own = key.view(np.uint64)
-    starts = range(spare, part.shape[1] - spare - least + 1)
     if same:
         other = _before(own ^ (total[-1 - spare] - total[spare]), doc)
         return np.flatnonzero(other >= 0), other[other >= 0]
     best = np.full(len(key), -1)
-    for i in starts:
+    for i in range(spare, part.shape[1] - spare - least + 1):
         inside = np.flatnonzero(zeros[i + least] == zeros[i])
         other = _before((own ^ (total[i + least] - total[i]))[inside], doc[inside])
         best[inside] = np.maximum(best[inside], np.where(other >= 0, inside[other], -1))
-    mixed = [draw.permutation(2**16).astype(np.uint16)[part] for _ in range(FUNCTIONS)]
-    pairs = []
-    for i in starts[::STEP]:
-        inside = np.flatnonzero(zeros[i + least] == zeros[i])
-        low = [m[inside, i:i + least].min(axis=1).astype(np.uint64) for m in mixed]
-        for f in range(FUNCTIONS):
-            label = low[f] | low[(f + 1) % FUNCTIONS] << np.uint64(16) | low[(f + 4) % FUNCTIONS] << np.uint64(32)
-            other = _before(own[inside] ^ (label * np.uint64(0x9E3779B97F4A7C15)), doc[inside])
-            met = (other >= 0) & (best[inside] < 0)
-            pairs.append(inside[met] * len(key) + inside[other[met]])
-    row, other = np.divmod(np.unique(np.concatenate(pairs)), max(len(key), 1))
-    while len(row):  # the nearest first; a row that fails goes on to the next earlier one
-        last = np.append(row[1:] != row[:-1], True)
-        good = _alike(part[row[last]], part[other[last]], least)
-        best[row[last][good]] = other[last][good]
-        left = ~last & (best[row] < 0)
-        row, other = row[left], other[left]
+    del total, zeros
+    start = np.searchsorted(key, key)
+    open_ = np.bincount(start, (best < 0) & (doc != doc[start]), len(key))[start] > 0
+    rows = np.flatnonzero(open_)  # of the keys where a row may still find one
+    piece = np.searchsorted(start[rows], start[rows]) // PIECE
+    for some in np.split(rows, np.flatnonzero(np.diff(piece)) + 1) if len(rows) else []:
+        found = np.where(best[some] < 0, -1, 0)
+        _nearest_similar(start[some], doc[some], part[some], found, least)
+        new = (best[some] < 0) & (found >= 0)
+        best[some[new]] = some[found[new]]
     return np.flatnonzero(best >= 0), best[best >= 0]
 
 
@@ -399,9 +432,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     end_word (exclusive) of the passage, of_doc_id with its first_word, and
     the similarity.  Each document is linked with a smaller one that has the
     passage, so a passage in very many documents gives one row for each, not
-    one per pair; the document with the smallest id keeps it.  Exact repeats
-    are found whatever stands between them; of near copies a few of the
-    shortest can be missed, because they meet by min-hashes.
+    one per pair; the document with the smallest id keeps it.  Repeats and near
+    copies are found whatever stands between them.
     Null, empty and short texts and rows without an id have no passages; an
     empty table gives no rows.  Rows that repeat an id are one document, so
     nothing is reported between them.  Other columns are not read.
