@@ -85,6 +85,30 @@ def test_near_copies_around_a_seed_are_found_like_by_brute_force():
     assert len(want) > 200 and dict(zip(row.tolist(), other.tolist())) == want
 
 
+def test_texts_that_repeat_a_few_words_are_compared_only_where_most_are_common(monkeypatch):
+    rng = np.random.default_rng(7)
+    before, after = passages._sides(46)
+    width, seed = before + after + passages.SHINGLE - 1, rng.integers(1, 256, 11)
+    marks = []
+    for k in range(240):  # the same words around the seed, then a few of its own or of an earlier row, again and again
+        own = rng.integers(1, 256, 14)
+        if k % 8 == 7:
+            own = marks[k - 5][before + 11:before + 25].copy()
+            own[3] = rng.integers(1, 256) if k % 16 == 7 else own[3]
+        marks.append(np.resize(np.concatenate([seed, own]), 25 * 8)[-before % 25:][:width])
+    part = passages.marked_shingles(np.array(marks, np.uint8))
+    want = {}
+    for i in range(1, len(part)):
+        good = np.flatnonzero(passages._alike(np.repeat(part[i:i + 1], i, axis=0), part[:i], 46))
+        if len(good):
+            want[i] = good[-1]
+    compared, alike = [], passages._alike
+    monkeypatch.setattr(passages, "_alike", lambda a, b, least: compared.append(len(a)) or alike(a, b, least))
+    row, other = passages.nearest_holders(np.zeros(len(part), np.int64), np.arange(len(part)), part, 46)
+    assert len(want) >= 15 and dict(zip(row.tolist(), other.tolist())) == want
+    assert sum(compared) < 4 * len(part)
+
+
 def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     rng = np.random.default_rng(3)
     shared = words(rng, 60)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ CHUNK = 1 << 20
 GROUP_ROWS = 50_000
 PAIRS = 2000
 PIECE = 10_000
+NEAR = 500
 WEIGHTS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 ROW = ["key", "doc", "at", "part", "other", "other_at"]
@@ -93,10 +95,12 @@ def _sides(least: int) -> tuple[int, int]:
 def word_marks(text: str) -> np.ndarray:
     """Two bytes for each word of a text, neither of them zero."""
     data = np.frombuffer(b" ".join(text.encode("utf-8", "replace").lower().split()), np.uint8)
-    space = data == 32
-    start = np.concatenate(([0], np.flatnonzero(space) + 1))
-    place = np.arange(len(data)) - np.repeat(start, np.diff(np.append(start, len(data))))
-    value = np.add.reduceat(np.where(space, 0, data) * WEIGHTS[place % len(WEIGHTS)], start)
+    start = np.concatenate(([0], np.flatnonzero(data == 32) + 1))
+    first = np.zeros(len(data), np.int64)
+    first[start] = start
+    weight = WEIGHTS[(np.arange(len(data)) - np.maximum.accumulate(first)) % len(WEIGHTS)]
+    weight[start[1:] - 1] = 0
+    value = np.add.reduceat(weight * data, start)
     return ((value * WEIGHTS[0]) >> np.uint64(48)).astype(np.uint16) | np.uint16(0x0101)
 
 
@@ -137,23 +141,27 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-DIGEST = "doc long, marks binary, at binary, keys binary"
+DIGEST = "doc long, marks binary, rest binary, at binary, keys binary"
 
 
 def digests(docs: DataFrame, least: int) -> DataFrame:
     """What the search needs of every text that is long enough: its word marks,
     and the places and keys of its seeds.  Texts are read once; all later steps
-    move these digests, which are a fraction of their size."""
+    move these digests, which are a fraction of their size.  The second bytes
+    of the marks are apart, as the search around seeds does without them, and
+    a place is given by its distance from the one before."""
 
-    def per_piece(ids: list[int], found: list[np.ndarray], marks: list[bytes]) -> pa.RecordBatch:
+    def per_piece(ids: list[int], found: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
         size = np.array([len(f) for f in found])
         at, key = seeds(np.concatenate(found), size, least)
         ends = np.cumsum(size)
         cuts = np.searchsorted(at, ends)
-        places = np.split((at - np.repeat(ends - size, np.diff(cuts, prepend=0))).astype(np.int32), cuts[:-1])
+        places = np.split(at - np.repeat(ends - size, np.diff(cuts, prepend=0)), cuts[:-1])
         return pa.RecordBatch.from_arrays([
-            pa.array(ids, pa.int64()), pa.array(marks, pa.binary()), pa.array([p.tobytes() for p in places], pa.binary()),
-            pa.array([k.tobytes() for k in np.split(key, cuts[:-1])], pa.binary())], ["doc", "marks", "at", "keys"])
+            pa.array(ids, pa.int64()), pa.array([(m >> 8).astype(np.uint8).tobytes() for m in marks], pa.binary()),
+            pa.array([m.astype(np.uint8).tobytes() for m in marks], pa.binary()),
+            pa.array([np.diff(p, prepend=0).astype(np.uint16).tobytes() for p in places], pa.binary()),
+            pa.array([k.tobytes() for k in np.split(key, cuts[:-1])], pa.binary())], ["doc", "marks", "rest", "at", "keys"])
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, marks, held = [], [], [], 0
@@ -163,7 +171,7 @@ def digests(docs: DataFrame, least: int) -> DataFrame:
                 if len(hashes) >= least:
                     ids.append(doc)
                     found.append(hashes)
-                    marks.append(word_marks(text.as_py()).tobytes())
+                    marks.append(word_marks(text.as_py()))
                     held += len(hashes)
                 if held >= CHUNK:
                     yield per_piece(ids, found, marks)
@@ -174,6 +182,11 @@ def digests(docs: DataFrame, least: int) -> DataFrame:
     return materialize(docs.mapInArrow(per_batch, DIGEST))
 
 
+def _places(steps: bytes) -> np.ndarray:
+    """The places of the seeds of a digest."""
+    return np.cumsum(np.frombuffer(steps, np.uint16), dtype=np.int32)
+
+
 def _shared_seeds(texts: DataFrame) -> DataFrame:
     """(``doc``, ``at``) of the seeds that two documents or more have.  Of the
     documents that meet within one piece of a task only the first is looked
@@ -199,7 +212,7 @@ def _shared_seeds(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for doc, at, keys in zip(*(c.to_pylist() for c in batch.columns)):
                 own = np.frombuffer(keys, np.int64)
-                held.append((own, np.full(len(own), doc), np.frombuffer(at, np.int32)))
+                held.append((own, np.full(len(own), doc), _places(at)))
                 rows += len(own)
                 if rows >= 6 * GROUP_ROWS:
                     yield per_piece(held)
@@ -244,47 +257,76 @@ def _before(label: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return found
 
 
-def _meeting_shingles(group: np.ndarray, part: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and labels of the shingles by which the rows of a group meet, in
-    the order of the labels: each row's own without those that most rows have.
-
-    Rows with a passage in common share ``SIMILAR * least`` places or more.
-    As each leaves out fewer shingles than that, and both leave them out in
-    the same order, the rarest common one stays in both."""
-    row, column = np.nonzero(part)
-    code = np.unique(row << 16 | part[row, column])
-    row = code >> 16
-    _, label, often = np.unique(group[row] << 16 | code & 0xFFFF, return_inverse=True, return_counts=True)
-    size = np.bincount(row, minlength=len(part))
-    repeats = np.count_nonzero(part, axis=1) - size
-    common = np.maximum(int(np.ceil(SIMILAR * least)) - repeats, 1)
-    order = np.lexsort((label, often[label], row))
-    rank = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    kept = order[rank <= (size - common)[row]]
-    kept = kept[often[label[kept]] > 1]
-    kept = kept[np.lexsort((row[kept], label[kept]))]
-    return row[kept], label[kept]
+def _last_places(part: np.ndarray) -> np.ndarray:
+    """For each shingle the column of its row where it stood before, or -1."""
+    order = np.argsort(part, axis=1, kind="stable")
+    value = np.take_along_axis(part, order, 1)
+    again = (value[:, 1:] == value[:, :-1]) & (value[:, 1:] != 0)
+    last = np.full(part.shape, -1, np.int16)
+    np.put_along_axis(last, order[:, 1:], np.where(again, order[:, :-1], -1).astype(np.int16), 1)
+    return last
+
+
+def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``size`` of them, one after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 def _nearest_similar(group: np.ndarray, doc: np.ndarray, part: np.ndarray, best: np.ndarray, least: int) -> None:
     """Fills ``best`` where it is -1 with the nearest row of an earlier document
-    of the group that has a passage in common.  Every earlier row that can have
-    one is compared, the nearest first, until one has it."""
-    row, label = _meeting_shingles(group, part, least)
-    entry = np.flatnonzero(best[row] < 0)
-    entry = entry[np.argsort(row[entry], kind="stable")]
-    own, wanted, at = row[entry], label[entry], entry - 1
-    while True:
-        left = (best[own] < 0) & (at >= 0) & (label[at] == wanted)
-        own, wanted, at = own[left], wanted[left], at[left]
-        if not len(own):
-            return
-        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        here, there = own[first], np.maximum.reduceat(row[at], first)
-        apart = np.flatnonzero(doc[here] != doc[there])
-        good = apart[_alike(part[here[apart]], part[there[apart]], least)]
-        best[here[good]] = there[good]
-        at = at - (row[at] == np.repeat(there, np.diff(np.append(first, len(own)))))
+    of the group that has a passage in common.
+
+    The different shingles that two rows share are counted.  A passage has at
+    least as many as the poorest stretch of its row, and most of them are
+    common; so texts that repeat a few words need few, but nearly all of their
+    own.  Only rows that share enough are compared, the nearest first, until
+    one has the passage; equal rows are compared once.  Rows further off are
+    looked at only where the near ones have none."""
+    rows, last = len(part), _last_places(part)
+    kinds = np.full(rows, part.shape[1])
+    for i in range(part.shape[1] - least + 1):  # missing shingles count one by one
+        kinds = np.minimum(kinds, np.count_nonzero(last[:, i:i + least] < i, axis=1))
+    spare = least - int(np.ceil(SIMILAR * least))
+    row, column = np.nonzero((last < 0) & (part != 0))
+    _, label, often = np.unique(group[row] << 16 | part[row, column], return_inverse=True, return_counts=True)
+    row, label = row[often[label] > 1], label[often[label] > 1]
+    holders = np.sort(label * rows + row)
+    begin = np.searchsorted(row, np.arange(rows + 1))
+    equal = np.unique(np.ascontiguousarray(part).view(f"V{part.itemsize * part.shape[1]}")[:, 0], return_inverse=True)[1]
+    start = np.searchsorted(group, group)
+
+    def compare(own: np.ndarray, since: np.ndarray, until: np.ndarray) -> None:
+        """Looks for each of the rows ``own`` at those from ``since`` to ``until``."""
+        size, width = begin[own + 1] - begin[own], until - since
+        cell = np.cumsum(width) - width - since
+        item, mine = label[_spans(begin[own], size)] * rows, np.repeat(np.arange(len(own)), size)
+        low = np.searchsorted(holders, item + since[mine])
+        count = np.searchsorted(holders, item + until[mine]) - low
+        there = holders[_spans(low, count)] - np.repeat(item, count)
+        shared = np.bincount(there + np.repeat(cell[mine], count), minlength=width.sum())
+        here, there = np.repeat(own, width), _spans(since, width)
+        able = (shared / kinds[here] >= SIMILAR) & (shared >= kinds[there] - spare) & (doc[here] != doc[there])
+        here, there = here[able][::-1], there[able][::-1]
+        nearest = np.sort(np.unique(here * rows + equal[there], return_index=True)[1])
+        here, there = here[nearest], there[nearest]
+        while len(here):
+            first = np.concatenate(([True], here[1:] != here[:-1]))
+            a, b = here[first], there[first]
+            _, one, which = np.unique(equal[a] * rows + equal[b], return_index=True, return_inverse=True)
+            good = _alike(part[a[one]], part[b[one]], least)[which]
+            best[a[good]] = b[good]
+            left = ~first & (best[here] < 0)
+            here, there = here[left], there[left]
+
+    own, reach = np.flatnonzero(best < 0), NEAR
+    until = own
+    while len(own):
+        since = np.maximum(until - reach, start[own])
+        work = np.cumsum((until - since) * part.shape[1]) // (4 * CHUNK)
+        for some in np.split(np.arange(len(own)), np.flatnonzero(np.diff(work)) + 1):
+            compare(own[some], since[some], until[some])
+        left = (best[own] < 0) & (since > start[own])
+        own, until, reach = own[left], since[left], 2 * reach
 
 
 def nearest_holders(key: np.ndarray, doc: np.ndarray, part: np.ndarray, least: int, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -352,10 +394,10 @@ def _candidates(texts: DataFrame, least: int) -> DataFrame:
         held, rows = [], 0
         for batch in batches:
             for doc, marks, at, keys, places in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4)):
-                at, key = np.frombuffer(at, np.int32), np.frombuffer(keys, np.int64)
+                at, key = _places(at), np.frombuffer(keys, np.int64)
                 wanted = np.isin(at, places.values.to_numpy())
                 at, key = at[wanted], key[wanted]
-                marks = np.pad((np.frombuffer(marks, np.uint16) >> 8).astype(np.uint8), (before, after))
+                marks = np.pad(np.frombuffer(marks, np.uint8), (before, after))
                 around = np.lib.stride_tricks.sliding_window_view(marks, before + after + SHINGLE - 1)[at]
                 held.append((key, np.full(len(at), doc), at, around))
                 rows += len(at)
@@ -412,14 +454,16 @@ def verified(a: np.ndarray, b: np.ndarray, least: int, similar: float = SIMILAR)
         if share >= similar:
             found.append((run[0], run[-1] + 1, there[0], there[-1] + 1, share))
             continue
-        gap, cut = max(((y - x, -i) for i, (x, y) in enumerate(zip(run, run[1:]), 1)), default=(1, 0))
-        beyond, split = max(((y - x, -i) for i, (x, y) in enumerate(zip(there, there[1:]), 1)), default=(1, 0))
-        if max(gap, beyond) == 1:
+        gaps, beyond = list(map(sub, run[1:], run)) or [1], list(map(sub, there[1:], there)) or [1]
+        gap, split = max(gaps), max(beyond)
+        if max(gap, split) == 1:
             continue
-        if gap >= beyond:
-            halves = [(run[:-cut], there), (run[-cut:], there)]
+        if gap >= split:
+            cut = gaps.index(gap) + 1
+            halves = [(run[:cut], there), (run[cut:], there)]
         else:
-            halves = [(run, there[:-split]), (run, there[-split:])]
+            cut = beyond.index(split) + 1
+            halves = [(run, there[:cut]), (run, there[cut:])]
         open_ += sorted(halves, key=lambda h: (len(h[0]), len(h[1])))
     return found
 
@@ -447,13 +491,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for marks, parts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                marks, parts = np.frombuffer(marks, np.uint16), parts.as_py()
+            for marks, rest, parts in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
+                marks, parts = np.frombuffer(marks, np.uint8).astype(np.uint16) << 8 | np.frombuffer(rest, np.uint8), parts.as_py()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([p["pair"] for p in parts], pa.int64()), pa.array([p["side"] for p in parts], pa.int32()),
                     pa.array([marks[p["start"]:p["stop"] + SHINGLE - 1].tobytes() for p in parts], pa.binary())], ["pair", "side", "part"])
 
-    parts = texts.select("doc", "marks").join(wanted, "doc").select("marks", "parts").mapInArrow(cut, "pair long, side int, part binary")
+    parts = texts.select("doc", "marks", "rest").join(wanted, "doc").select("marks", "rest", "parts").mapInArrow(cut, "pair long, side int, part binary")
     both = parts.groupBy("pair").agg(F.max(F.when(F.col("side") == 0, F.col("part"))).alias("a"),
                                      F.max(F.when(F.col("side") == 1, F.col("part"))).alias("b"))
     ready = both.join(pairs, "pair").select("doc", "other", "start", "other_start", "a", "b")
